@@ -1,0 +1,16 @@
+-- Calendar of the five years up to the reporting day.
+with days as (
+    select unnest(generate_series(date '2026-02-10' - interval '5 years', date '2026-02-10', interval '1 day'))::date as full_date
+)
+select
+    cast(strftime(full_date, '%Y%m%d') as integer) as date_id,
+    full_date,
+    year(full_date)::bigint as year,
+    month(full_date)::bigint as month,
+    weekofyear(full_date)::bigint as week_of_year,
+    dayofweek(full_date)::bigint as day_of_week,
+    strftime(full_date, '%A') as day_name,
+    strftime(full_date, '%B') as month_name,
+    dayofweek(full_date) in (0, 6) as is_weekend,
+    quarter(full_date)::bigint as quarter
+from days
