@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repopulse.session import checkpoint_root
+
 RECENT_DAYS = 30
 BUCKETS = 10
 # Above this many repositories the ten-bucket splits run distributed.
@@ -229,6 +231,7 @@ def decile_ranks(
         return _window_ranks(metrics, orderings)
     if strategy == "distributed":
         spark = metrics.sparkSession
+        checkpoint_root(spark)
         n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         return _distributed_ranks(metrics, orderings, n_parts)
     raise ValueError(f"unknown strategy {strategy!r}")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import models
+from repopulse.plans import checks, models
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,4 +27,16 @@ JOBS: dict[str, Job] = {
     "scoring_repositories": models.scoring_repositories,
     "scoring_repositories_all": models.scoring_repositories_all,
     "scoring_higher_is_better": models.scoring_higher_is_better,
+    "check_unique": checks.check_unique,
+    "check_unique_composite": checks.check_unique_composite,
+    "check_not_null": checks.check_not_null,
+    "check_accepted_values": checks.check_accepted_values,
+    "check_relationship": checks.check_relationship,
+    "check_chronology": checks.check_chronology,
+    "check_merge_rate": checks.check_merge_rate,
+    "check_ranking": checks.check_ranking,
+    "check_scoring_completeness": checks.check_scoring_completeness,
+    "quality_report": checks.quality_report,
+    "build_silver": checks.build_silver,
+    "build_gold": checks.build_gold,
 }
