@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import checks, models
+from repopulse.plans import checks, landing, models
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,4 +39,19 @@ JOBS: dict[str, Job] = {
     "quality_report": checks.quality_report,
     "build_silver": checks.build_silver,
     "build_gold": checks.build_gold,
+    "flatten_repositories": landing.flatten_repositories,
+    "flatten_commits": landing.flatten_commits,
+    "flatten_pull_requests": landing.flatten_pull_requests,
+    "flatten_issues": landing.flatten_issues,
+    "invalid_payloads": landing.invalid_payloads,
+    "select_repositories": landing.select_repositories,
+    "filter_date_range": landing.filter_date_range,
+    "split_history_daily": landing.split_history_daily,
+    "write_daily": landing.write_daily,
+    "extract_landing": landing.extract_landing,
+    "daily_manifest": landing.daily_manifest,
+    "csv_glob_scan": landing.csv_glob_scan,
+    "csv_union_by_name": landing.csv_union_by_name,
+    "resolve_columns": landing.resolve_columns,
+    "csv_round_trip": landing.csv_round_trip,
 }
