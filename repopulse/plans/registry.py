@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import checks, landing, models
+from repopulse.plans import checks, landing, loads, models
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -54,4 +54,14 @@ JOBS: dict[str, Job] = {
     "csv_union_by_name": landing.csv_union_by_name,
     "resolve_columns": landing.resolve_columns,
     "csv_round_trip": landing.csv_round_trip,
+    "load_replace": loads.load_replace,
+    "load_append_new": loads.load_append_new,
+    "load_upsert": loads.load_upsert,
+    "load_bronze": loads.load_bronze,
+    "load_bronze_full_refresh": loads.load_bronze_full_refresh,
+    "incremental_commits": loads.incremental_commits,
+    "incremental_pull_requests": loads.incremental_pull_requests,
+    "merge_pull_requests_latest": loads.merge_pull_requests_latest,
+    "high_water_rejects": loads.high_water_rejects,
+    "fact_repo_activity_incremental": loads.fact_repo_activity_incremental,
 }

@@ -1,15 +1,17 @@
 """Parquet tables of one warehouse folder, with safe replace and append.
 
 Plain Parquet has no transactions, and overwriting a path while reading it
-destroys the data.  So:
-
-- ``replace`` writes the new state to a fresh version folder and only then
-  points readers at it: a failed write leaves the previous version in place
-  and the swap is the last step.
-- ``append`` adds one ``run`` partition per call.  Spark's file commit
-  makes a job's files visible only when the job commits, so a run is either
-  fully stored or absent; ``committed_runs`` reads back which runs are
-  stored, which is how an interrupted job resumes.
+destroys the data.  A table is a folder of versions, each a folder of runs:
+``<root>/<table>/version=N/_run=K/``.
+
+- ``replace`` writes the new state as a fresh version and only then points
+  readers at it: a failed write leaves the previous version in place.
+- ``append`` writes one run folder into the current version.  Spark's file
+  commit makes a job's files visible only when the job commits, so a run is
+  either stored whole or has no data files; a redone run overwrites only its
+  own folder.
+- Versions and committed runs are read back with Spark's partition
+  discovery, which is how a restarted job finds where to resume.
 """
 
 from __future__ import annotations
@@ -19,66 +21,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RUN_COLUMN = "_run"
+VERSION_COLUMN = "version"
 
 
 class TableStore:
     """Tables kept as Parquet folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, existing: bool = False):
+        """A store under ``root``; ``existing=True`` reopens one written
+        before (versions and runs are then discovered from storage)."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, str] = {}
-        self._versions: dict[str, int] = {}
-        self._schemas: dict[str, object] = {}
+        self.existing = existing
+        self._version: dict[str, int] = {}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _version_dir(self, name: str, version: int) -> str:
+        return f"{self.table_dir(name)}/{VERSION_COLUMN}={version}"
+
+    def _run_dir(self, name: str, version: int, run: int) -> str:
+        return f"{self._version_dir(name, version)}/{RUN_COLUMN}={run}"
+
+    def current_version(self, name: str) -> int | None:
+        """The newest version with data, discovered from storage once."""
+        if name not in self._version:
+            if not self.existing:
+                return None
+            try:
+                versions = self.spark.read.parquet(self.table_dir(name)).select(VERSION_COLUMN)
+                latest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
+            except AnalysisException:
+                latest = None
+            if latest is None:
+                return None
+            self._version[name] = int(latest)
+        return self._version[name]
+
+    def version_dir(self, name: str) -> str:
+        """Folder of the current version, runs as ``_run=K`` partitions."""
+        version = self.current_version(name)
+        if version is None:
+            raise KeyError(f"table {name!r} has not been written")
+        return self._version_dir(name, version)
+
     def exists(self, name: str) -> bool:
-        return name in self._current
+        return self.current_version(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
-        path = self._current[name]
-        try:
-            df = self.spark.read.parquet(path)
-        except AnalysisException:
-            # An append-only table whose runs so far added no rows.
-            return self.spark.createDataFrame([], self._schemas[name])
-        return df.drop(RUN_COLUMN) if RUN_COLUMN in df.columns else df
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        version = self.current_version(name)
+        if version is None:
+            raise KeyError(f"table {name!r} has not been written")
+        return self.spark.read.parquet(self._version_dir(name, version)).drop(RUN_COLUMN)
+
+    def replace(self, name: str, df: DataFrame, run: int = 0) -> DataFrame:
         """Write ``df`` as the table's next version, then swap it in."""
-        version = self._versions.get(name, 0) + 1
-        path = f"{self.table_dir(name)}/v{version:05d}"
-        df.write.mode("errorifexists").parquet(path)
-        self._versions[name] = version
-        self._current[name] = path
+        version = (self.current_version(name) or 0) + 1
+        df.write.mode("overwrite").parquet(self._run_dir(name, version, run))
+        self._version[name] = version
         return self.read(name)
 
-    def runs_dir(self, name: str) -> str:
-        return f"{self.table_dir(name)}/runs"
-
     def append(self, name: str, df: DataFrame, run: int) -> None:
-        """Add ``df`` as run ``run`` of an append-only table (one atomic job)."""
-        self._schemas.setdefault(name, df.schema)
-        (
-            df.withColumn(RUN_COLUMN, F.lit(run))
-            .write.mode("append")
-            .partitionBy(RUN_COLUMN)
-            .parquet(self.runs_dir(name))
-        )
-        self._current[name] = self.runs_dir(name)
+        """Add ``df`` as run ``run`` of the current version (one atomic job).
+
+        Redoing a run replaces only that run's folder, so an interrupted and
+        repeated run is stored once.
+        """
+        version = self.current_version(name)
+        if version is None:
+            self.replace(name, df, run)
+            return
+        df.write.mode("overwrite").parquet(self._run_dir(name, version, run))
 
     def committed_runs(self, name: str) -> list[int]:
-        """Runs whose append committed, read back from storage."""
-        try:
-            df = self.spark.read.parquet(self.runs_dir(name))
-        except AnalysisException:
+        """Runs of the current version whose write committed."""
+        version = self.current_version(name)
+        if version is None:
             return []
-        self._current[name] = self.runs_dir(name)
-        return sorted(r[0] for r in df.select(RUN_COLUMN).distinct().collect())
-
-    def attach(self, name: str) -> bool:
-        """Point readers at an existing run-partitioned table, if any."""
-        return bool(self.committed_runs(name)) or self.exists(name)
+        runs = self.spark.read.parquet(self._version_dir(name, version)).select(RUN_COLUMN)
+        return sorted(r[0] for r in runs.distinct().collect())
