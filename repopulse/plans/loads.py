@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions import file_folder
-from repopulse.operators import loading, marts, staging
+from repopulse.operators import history, loading, marts, staging
 from repopulse.operators.incremental import IncrementalMerge
 from repopulse.schemas import BRONZE_KEYS, BRONZE_STRATEGIES
 from repopulse.session import work_dir
@@ -262,3 +262,11 @@ def fact_repo_activity_incremental(spark: SparkSession, data_dir: str) -> DataFr
     commits = incremental_commits(spark, data_dir)
     prs = incremental_pull_requests(spark, data_dir)
     return marts.fact_repo_activity(commits, prs)
+
+
+def snapshot_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 repository history from every landed snapshot file, processed
+    in file order in one pass, written as the snapshot table."""
+    store = TableStore(spark, work_dir(spark, "snapshot_repositories"))
+    versions = history.backfill_versions(read_table(spark, data_dir, "raw_repositories"))
+    return store.replace("snap_repositories", versions)

@@ -64,4 +64,5 @@ JOBS: dict[str, Job] = {
     "merge_pull_requests_latest": loads.merge_pull_requests_latest,
     "high_water_rejects": loads.high_water_rejects,
     "fact_repo_activity_incremental": loads.fact_repo_activity_incremental,
+    "snapshot_repositories": loads.snapshot_repositories,
 }

@@ -76,6 +76,18 @@ class TableStore:
             raise KeyError(f"table {name!r} has not been written")
         return self.spark.read.parquet(self._version_dir(name, version)).drop(RUN_COLUMN)
 
+    def read_before(self, name: str, run: int) -> DataFrame | None:
+        """Rows of the current version written by runs before ``run``.
+
+        A replayed run computes its input against this, so redoing it gives
+        the same rows as the first attempt.  ``None`` when nothing is stored.
+        """
+        version = self.current_version(name)
+        if version is None:
+            return None
+        runs = self.spark.read.parquet(self._version_dir(name, version))
+        return runs.where(F.col(RUN_COLUMN) < run).drop(RUN_COLUMN)
+
     def replace(self, name: str, df: DataFrame, run: int = 0) -> DataFrame:
         """Write ``df`` as the table's next version, then swap it in."""
         version = (self.current_version(name) or 0) + 1

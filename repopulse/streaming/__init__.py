@@ -1,0 +1 @@
+"""Structured Streaming jobs that follow arriving landing files."""
