@@ -60,3 +60,36 @@ def iso_day(text: Column | str) -> Column:
     c = _col(text)
     day_text = F.regexp_extract(c, ISO_DAY_PATTERN, 1)
     return F.when(day_text != "", F.try_to_date(day_text, "yyyy-MM-dd"))
+
+
+# ISO-8601 date, optional time and optional zone designator, in groups.
+ISO_TIMESTAMP_PATTERN = (
+    r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|([+-])(\d{2}):?(\d{2}))?)?$"
+)
+
+
+def iso_timestamp_utc(text: Column | str) -> Column:
+    """Lenient ISO-8601 text to a ``timestamp_ntz`` holding the UTC wall time.
+
+    ``...Z`` is taken as UTC, an offset such as ``+02:00`` is converted to
+    UTC, a date alone is midnight, and zone-less times are taken as UTC.
+    Anything else, impossible days included, gives NULL.
+    """
+    c = _col(text)
+    day = F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, 1)
+    hm = F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, 2)
+    sec = F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, 3)
+    frac = F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, 4)
+    sign = F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, 6)
+    off_h = F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, 7)
+    off_m = F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, 8)
+    clock = F.when(hm == "", F.lit("00:00:00")).otherwise(
+        F.concat(hm, F.when(sec == "", F.lit(":00")).otherwise(sec), frac)
+    )
+    wall = F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz")
+    valid_day = F.try_to_date(day, "yyyy-MM-dd").isNotNull()
+    offset = F.when(
+        sign != "",
+        (off_h.cast("int") * 60 + off_m.cast("int")) * F.when(sign == "-", -1).otherwise(1),
+    ).otherwise(F.lit(0))
+    return F.when((day != "") & valid_day, F.timestamp_add("MINUTE", -offset, wall))

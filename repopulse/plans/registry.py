@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import checks, landing, loads, models
+from repopulse.plans import checks, landing, loads, models, pipeline
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -65,4 +65,6 @@ JOBS: dict[str, Job] = {
     "high_water_rejects": loads.high_water_rejects,
     "fact_repo_activity_incremental": loads.fact_repo_activity_incremental,
     "snapshot_repositories": loads.snapshot_repositories,
+    "json_to_ranking": pipeline.json_to_ranking,
+    "daily_refresh": pipeline.daily_refresh,
 }
