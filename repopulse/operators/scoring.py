@@ -189,7 +189,11 @@ def _distributed_ranks(
         )
         .checkpoint(eager=True)
     )
-    counts = tagged.groupBy("metric", "pid").agg(F.count(F.lit(1)).alias("cnt"))
+    # Rows are sorted by metric first, so one metric's rows in a partition
+    # are contiguous, starting at that metric's smallest local position.
+    counts = tagged.groupBy("metric", "pid").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("local_pos").alias("first_pos")
+    )
     before = Window.partitionBy("metric").orderBy("pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -197,6 +201,7 @@ def _distributed_ranks(
     offsets = counts.select(
         "metric",
         "pid",
+        "first_pos",
         F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"),
         F.sum("cnt").over(whole).alias("n"),
     )
@@ -204,13 +209,21 @@ def _distributed_ranks(
     positioned = tagged.join(F.broadcast(offsets), ["metric", "pid"]).select(
         "repo_id",
         "metric",
-        bucket_of(F.col("offset") + F.col("local_pos") + 1, F.col("n")).alias("bucket"),
+        bucket_of(
+            F.col("offset") + F.col("local_pos") - F.col("first_pos") + 1, F.col("n")
+        ).alias("bucket"),
     )
     return positioned.groupBy("repo_id").agg(
         *[F.max(F.when(F.col("metric") == i, F.col("bucket"))).alias(n) for i, n in enumerate(names)]
     )
 
 
+def choose_strategy(repositories: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> str:
+    """``'window'`` up to ``window_row_limit`` repositories, else
+    ``'distributed'``; counts the (narrow) repository table given."""
+    return "window" if repositories.count() <= window_row_limit else "distributed"
+
+
 def decile_ranks(
     metrics: DataFrame,
     polarity: str = "reference",
@@ -226,7 +239,7 @@ def decile_ranks(
     """
     orderings = POLARITIES[polarity]
     if strategy == "auto":
-        strategy = "window" if metrics.count() <= window_row_limit else "distributed"
+        strategy = choose_strategy(metrics, window_row_limit)
     if strategy == "window":
         return _window_ranks(metrics, orderings)
     if strategy == "distributed":
@@ -270,12 +283,21 @@ def weighted_scores(ranks: DataFrame, with_points: bool = False) -> DataFrame:
     return ranks.select(*cols)
 
 
-def rank_scores(scores: DataFrame) -> DataFrame:
+def rank_scores(scores: DataFrame, strategy: str = "distributed") -> DataFrame:
     """Add ``repo_rank`` = 1 + repositories with strictly more points.
 
-    Ties share a rank and leave gaps.  Points take a few hundred values at
-    most, so the counts per value are a small table joined back by value.
+    Ties share a rank and leave gaps.  After window ranks the rows already
+    sit in one partition, so ``rank()`` over points costs no exchange.
+    Otherwise the counts per point value (a few hundred values at most) are
+    a small table joined back by value; the scores are checkpointed first
+    so the two branches read one computed table.
     """
+    if strategy == "window":
+        return scores.withColumn(
+            "repo_rank", F.rank().over(Window.orderBy(F.col("points").desc())).cast("long")
+        )
+    checkpoint_root(scores.sparkSession)
+    scores = scores.checkpoint(eager=True)
     per_value = scores.groupBy("points").agg(F.count(F.lit(1)).alias("cnt"))
     higher = Window.orderBy(F.col("points").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_value.select(
@@ -299,10 +321,13 @@ def score_repositories(
     """The repository ranking: scores, rank and, with ``top_n``, the best rows.
 
     The cut orders by score, then ``repo_id`` ascending, so ties at the cut
-    resolve the same way every run.
+    resolve the same way every run.  Pass the strategy chosen from the
+    repository dimension (``choose_strategy``) to avoid counting the metrics.
     """
+    if strategy == "auto":
+        strategy = choose_strategy(metrics)
     ranks = decile_ranks(metrics, polarity=polarity, strategy=strategy)
-    ranked = rank_scores(weighted_scores(ranks, with_points=True))
+    ranked = rank_scores(weighted_scores(ranks, with_points=True), strategy=strategy)
     if top_n is not None:
         ranked = ranked.orderBy(F.col("points").desc(), F.col("repo_id").asc()).limit(top_n)
     return ranked.select(*SCORE_COLUMNS)

@@ -69,8 +69,17 @@ def repository_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     )
 
 
+def _metrics_and_strategy(spark: SparkSession, data_dir: str, as_of: dt.date):
+    """Ranking inputs plus the ten-bucket strategy for their size, decided
+    from the repository dimension (cheaper to count than the metrics)."""
+    dim = dim_repository(spark, data_dir, as_of)
+    metrics = scoring.repository_metrics(dim, fact_repo_activity(spark, data_dir), as_of)
+    return metrics, scoring.choose_strategy(dim.select("repo_id"))
+
+
 def decile_ranks(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return scoring.decile_ranks(repository_metrics(spark, data_dir, as_of))
+    metrics, strategy = _metrics_and_strategy(spark, data_dir, as_of)
+    return scoring.decile_ranks(metrics, strategy=strategy)
 
 
 def weighted_scores(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -79,18 +88,21 @@ def weighted_scores(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def scoring_repositories(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The flagship ranking: the ten best-scored active repositories."""
-    return scoring.score_repositories(repository_metrics(spark, data_dir, as_of), top_n=10)
+    metrics, strategy = _metrics_and_strategy(spark, data_dir, as_of)
+    return scoring.score_repositories(metrics, top_n=10, strategy=strategy)
 
 
 def scoring_repositories_all(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 ) -> DataFrame:
-    return scoring.score_repositories(repository_metrics(spark, data_dir, as_of), top_n=None)
+    metrics, strategy = _metrics_and_strategy(spark, data_dir, as_of)
+    return scoring.score_repositories(metrics, top_n=None, strategy=strategy)
 
 
 def scoring_higher_is_better(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 ) -> DataFrame:
+    metrics, strategy = _metrics_and_strategy(spark, data_dir, as_of)
     return scoring.score_repositories(
-        repository_metrics(spark, data_dir, as_of), top_n=10, polarity="higher_is_better"
+        metrics, top_n=10, polarity="higher_is_better", strategy=strategy
     )

@@ -52,7 +52,8 @@ def gold_dimensions(
 
 def score_table(gold: Mapping[str, DataFrame], as_of: dt.date, top_n: int | None = 10) -> DataFrame:
     metrics = scoring.repository_metrics(gold["dim_repository"], gold["fact_repo_activity"], as_of)
-    return scoring.score_repositories(metrics, top_n=top_n)
+    strategy = scoring.choose_strategy(gold["dim_repository"].select("repo_id"))
+    return scoring.score_repositories(metrics, top_n=top_n, strategy=strategy)
 
 
 def warehouse_tables(
