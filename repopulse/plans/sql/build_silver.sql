@@ -8,9 +8,12 @@ with stg_repositories as (
         from raw_repositories
     ),
     latest as (
-        select distinct * exclude (source_file, file_rank, latest_rank)
-        from (select *, max(file_rank) over (partition by full_name) as latest_rank from ranked)
-        where file_rank = latest_rank
+        select * exclude (source_file, file_rank, pick) from (
+            select *, row_number() over (
+                partition by full_name order by file_rank desc, name desc nulls last, owner_login desc nulls last, description desc nulls last, language desc nulls last, created_at desc nulls last, updated_at desc nulls last, pushed_at desc nulls last, stargazers_count desc nulls last, watchers_count desc nulls last, forks_count desc nulls last, open_issues_count desc nulls last, size desc nulls last, default_branch desc nulls last, has_wiki desc nulls last, has_pages desc nulls last, archived desc nulls last, disabled desc nulls last, license_name desc nulls last, topics desc nulls last, network_count desc nulls last, subscribers_count desc nulls last, snapshot_date desc nulls last
+            ) as pick
+            from ranked
+        ) where pick = 1
     )
     select
         full_name as repo_id,

@@ -26,7 +26,7 @@ with repos as (
              else (payload->'$.topics')::varchar end as topics,
         case when list_contains(json_keys(payload), 'network_count') then (payload->'$.network_count')::bigint else 0 end as network_count,
         case when list_contains(json_keys(payload), 'subscribers_count') then (payload->'$.subscribers_count')::bigint else 0 end as subscribers_count
-    from api_payloads
+    from (select * replace (case when json_valid(payload) then payload end as payload) from api_payloads)
     where endpoint = 'repos' and json_valid(payload) and json_type(payload) = 'OBJECT'
 ),
 commits as (
@@ -39,7 +39,7 @@ commits as (
         coalesce(payload->>'$.committer.login', 'unknown') as committer_login,
         payload->>'$.commit.committer.date' as committer_date,
         replace(substring(coalesce(payload->>'$.commit.message', ''), 1, 300), chr(10), ' ') as message
-    from api_payloads
+    from (select * replace (case when json_valid(payload) then payload end as payload) from api_payloads)
     where endpoint = 'commits' and json_valid(payload) and json_type(payload) = 'OBJECT'
 ),
 pulls as (
@@ -58,7 +58,7 @@ pulls as (
         case when list_contains(json_keys(payload), 'comments') then (payload->'$.comments')::bigint else 0 end as comments,
         case when list_contains(json_keys(payload), 'review_comments') then (payload->'$.review_comments')::bigint else 0 end as review_comments,
         case when list_contains(json_keys(payload), 'labels') and json_type(payload, '$.labels') = 'ARRAY' then to_json(list_transform(cast(payload->'$.labels' as json[]), lambda x: coalesce(x->>'name', '')))::varchar else '[]' end as labels
-    from api_payloads
+    from (select * replace (case when json_valid(payload) then payload end as payload) from api_payloads)
     where endpoint = 'pulls' and json_valid(payload) and json_type(payload) = 'OBJECT'
 ),
 issues as (
@@ -75,7 +75,7 @@ issues as (
         case when list_contains(json_keys(payload), 'comments') then (payload->'$.comments')::bigint else 0 end as comments,
         case when list_contains(json_keys(payload), 'labels') and json_type(payload, '$.labels') = 'ARRAY' then to_json(list_transform(cast(payload->'$.labels' as json[]), lambda x: coalesce(x->>'name', '')))::varchar else '[]' end as labels,
         list_contains(json_keys(payload), 'pull_request') as is_pull_request
-    from api_payloads
+    from (select * replace (case when json_valid(payload) then payload end as payload) from api_payloads)
     where endpoint = 'issues' and json_valid(payload) and json_type(payload) = 'OBJECT'
 ),
 tracked as (select distinct full_name from tracked_repositories where full_name is not null),

@@ -8,5 +8,5 @@ select
     coalesce(payload->>'$.committer.login', 'unknown') as committer_login,
     payload->>'$.commit.committer.date' as committer_date,
     replace(substring(coalesce(payload->>'$.commit.message', ''), 1, 300), chr(10), ' ') as message
-from api_payloads
+from (select * replace (case when json_valid(payload) then payload end as payload) from api_payloads)
 where endpoint = 'commits' and json_valid(payload) and json_type(payload) = 'OBJECT'

@@ -12,5 +12,5 @@ select
     case when list_contains(json_keys(payload), 'comments') then (payload->'$.comments')::bigint else 0 end as comments,
     case when list_contains(json_keys(payload), 'labels') and json_type(payload, '$.labels') = 'ARRAY' then to_json(list_transform(cast(payload->'$.labels' as json[]), lambda x: coalesce(x->>'name', '')))::varchar else '[]' end as labels,
     list_contains(json_keys(payload), 'pull_request') as is_pull_request
-from api_payloads
+from (select * replace (case when json_valid(payload) then payload end as payload) from api_payloads)
 where endpoint = 'issues' and json_valid(payload) and json_type(payload) = 'OBJECT'

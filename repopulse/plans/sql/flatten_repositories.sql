@@ -25,5 +25,5 @@ select
          else (payload->'$.topics')::varchar end as topics,
     case when list_contains(json_keys(payload), 'network_count') then (payload->'$.network_count')::bigint else 0 end as network_count,
     case when list_contains(json_keys(payload), 'subscribers_count') then (payload->'$.subscribers_count')::bigint else 0 end as subscribers_count
-from api_payloads
+from (select * replace (case when json_valid(payload) then payload end as payload) from api_payloads)
 where endpoint = 'repos' and json_valid(payload) and json_type(payload) = 'OBJECT'

@@ -15,7 +15,7 @@ with pulls as (
         case when list_contains(json_keys(payload), 'comments') then (payload->'$.comments')::bigint else 0 end as comments,
         case when list_contains(json_keys(payload), 'review_comments') then (payload->'$.review_comments')::bigint else 0 end as review_comments,
         case when list_contains(json_keys(payload), 'labels') and json_type(payload, '$.labels') = 'ARRAY' then to_json(list_transform(cast(payload->'$.labels' as json[]), lambda x: coalesce(x->>'name', '')))::varchar else '[]' end as labels
-    from api_payloads
+    from (select * replace (case when json_valid(payload) then payload end as payload) from api_payloads)
     where endpoint = 'pulls' and json_valid(payload) and json_type(payload) = 'OBJECT'
 ),
 dated as (select *, case when regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?') then try_cast(substring(created_at, 1, 10) as date) end as d from pulls),
