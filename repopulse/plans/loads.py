@@ -204,8 +204,12 @@ def _merge_files(
     root = work_dir(spark, job)
     files = LandedFiles(spark, read_table(spark, data_dir, table), f"{root}/landing")
     merge = IncrementalMerge(TableStore(spark, f"{root}/silver"), job, tuple(keys), ts_col)
+    # Silver rows need the table's number or sha; a file's greatest
+    # timestamp over those rows tells whether it can pass the mark.
+    required = "sha" if table == "raw_commits" else "pr_number"
+    latest = files.latest_per_file(required, ts_col) if ts_col else {}
     for run, name in enumerate(files.files()):
-        merge.merge(clean(files.file(name)), run, name)
+        merge.merge(clean(files.file(name)), run, name, latest.get(name), summarized=bool(ts_col))
     return merge
 
 
