@@ -141,11 +141,13 @@ def _sort_column(o: Ordering) -> Column:
 
 
 def _window_ranks(metrics: DataFrame, orderings: Mapping[str, Ordering]) -> DataFrame:
-    ranked = metrics
-    for name, o in orderings.items():
-        w = Window.orderBy(_sort_column(o), F.col("repo_id").asc())
-        ranked = ranked.withColumn(name, F.ntile(BUCKETS).over(w).cast("int"))
-    return ranked.select("repo_id", *orderings)
+    # One select for all seven windows: one analysis of the plan, and Spark
+    # stacks the windows over a single exchange into one partition.
+    ranks = [
+        F.ntile(BUCKETS).over(Window.orderBy(_sort_column(o), F.col("repo_id").asc())).cast("int").alias(name)
+        for name, o in orderings.items()
+    ]
+    return metrics.select("repo_id", *ranks)
 
 
 def _distributed_ranks(
