@@ -14,12 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _stored_keys(existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _complete(keys: Sequence[str]):
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
-    return existing.select(*keys).where(cond).distinct()
+    return cond
+
+
+def _stored_keys(existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return existing.select(*keys).where(_complete(keys)).distinct()
+
+
+def _unmatched(rows: DataFrame, other_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key matches none of ``other_keys``.
+
+    Rows with a NULL key part never match, so they bypass the join: a large
+    share of NULL keys would otherwise all hash into one join partition.
+    """
+    complete = _complete(keys)
+    joined = rows.where(complete).join(other_keys, list(keys), "left_anti")
+    return joined.unionByName(rows.where(~complete))
 
 
 def new_rows(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,7 +43,7 @@ def new_rows(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> D
     A left anti join against the distinct stored keys: the incoming side is
     never deduplicated, and stored rows are untouched.
     """
-    return incoming.join(_stored_keys(existing, keys), list(keys), "left_anti")
+    return _unmatched(incoming, _stored_keys(existing, keys), keys)
 
 
 def append_new(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,5 +54,5 @@ def append_new(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
 def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after an upsert: stored rows whose key is not incoming, then
     every incoming row.  A stored row with a NULL key part always survives."""
-    survivors = existing.join(_stored_keys(incoming, keys), list(keys), "left_anti")
+    survivors = _unmatched(existing, _stored_keys(incoming, keys), keys)
     return survivors.unionByName(incoming.select(*existing.columns))
