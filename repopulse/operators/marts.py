@@ -148,3 +148,39 @@ def fact_repo_activity(stg_commits: DataFrame, stg_prs: DataFrame) -> DataFrame:
         ],
         F.when(dated, F.col("avg_pr_close_hours")).cast("double").alias("avg_pr_close_hours"),
     )
+
+
+def contributor_daily_activity(
+    stg_commits: DataFrame,
+    stg_prs: DataFrame,
+    exclude_logins: Sequence[str] = EXCLUDED_LOGINS,
+) -> DataFrame:
+    """Per login and day: commits authored, pull requests opened and the
+    distinct repositories touched that day.
+
+    The same authorship as the contributor dimension (``exclude_logins``
+    dropped, other placeholders kept), stacked and aggregated once on
+    (login, day); rows without a time are left out, since they have no day.
+    """
+    commits = stg_commits.select(
+        F.col("author_login").alias("login"),
+        F.to_date("author_date").alias("activity_date"),
+        F.col("repo_id").alias("repo"),
+        F.lit(True).alias("is_commit"),
+    )
+    prs = stg_prs.select(
+        F.col("user_login").alias("login"),
+        F.to_date("created_at").alias("activity_date"),
+        F.col("repo_full_name").alias("repo"),
+        F.lit(False).alias("is_commit"),
+    )
+    stacked = commits.unionByName(prs).where(
+        F.col("login").isNotNull()
+        & ~F.col("login").isin(*exclude_logins)
+        & F.col("activity_date").isNotNull()
+    )
+    return stacked.groupBy("login", "activity_date").agg(
+        F.count_if("is_commit").cast("long").alias("commits"),
+        F.count_if(~F.col("is_commit")).cast("long").alias("prs_opened"),
+        F.countDistinct("repo").cast("long").alias("repositories"),
+    )

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.operators import marts, scoring, staging
+from repopulse.operators import history, marts, scoring, staging
 from repopulse.sources.tables import read_table
 
 # Reporting day of the warehouse: the last day of the daily extract window.
@@ -106,3 +106,15 @@ def scoring_higher_is_better(
     return scoring.score_repositories(
         metrics, top_n=10, polarity="higher_is_better", strategy=strategy
     )
+
+
+def contributor_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per login and day: commits, pull requests opened, repositories touched."""
+    return marts.contributor_daily_activity(
+        stg_commits(spark, data_dir), stg_pull_requests(spark, data_dir)
+    )
+
+
+def repository_snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository and snapshot file: stars, forks, open issues and their changes."""
+    return history.snapshot_trend(_raw(spark, data_dir, "raw_repositories"))

@@ -67,4 +67,6 @@ JOBS: dict[str, Job] = {
     "snapshot_repositories": loads.snapshot_repositories,
     "json_to_ranking": pipeline.json_to_ranking,
     "daily_refresh": pipeline.daily_refresh,
+    "contributor_daily_activity": models.contributor_daily_activity,
+    "repository_snapshot_trend": models.repository_snapshot_trend,
 }
