@@ -135,12 +135,9 @@ def check_merge_rate(fact: DataFrame) -> DataFrame:
 
 def check_ranking(scores: DataFrame) -> DataFrame:
     """Rank-one rows scoring below the table's best score."""
-    best = scores.agg(F.max("score_global").alias("best"))
-    return (
-        scores.where(F.col("repo_rank") == 1)
-        .crossJoin(F.broadcast(best))
-        .where(F.col("score_global") < F.col("best"))
-        .select("repo_id", "score_global", "repo_rank")
+    best = scores.select(F.max("score_global")).scalar()
+    return scores.where((F.col("repo_rank") == 1) & (F.col("score_global") < best)).select(
+        "repo_id", "score_global", "repo_rank"
     )
 
 
