@@ -63,7 +63,22 @@ class BronzeLoader:
             self.store.replace(name, observed, run)
         return int(obs.get["rows"])
 
-    def load(self, name: str, seen: DataFrame | None, run: int, full_refresh: bool = False) -> LoadReport:
+    def load(
+        self,
+        name: str,
+        seen: DataFrame | None,
+        run: int,
+        full_refresh: bool = False,
+        candidates: DataFrame | None = None,
+    ) -> LoadReport:
+        """Load the rows ``seen`` by this run into table ``name``.
+
+        ``candidates`` may narrow what an APPEND compares with the stored
+        keys: the rows of files first seen by this run plus the rows whose
+        key has a NULL part.  Any other seen row was compared in an earlier
+        run, after which its key was stored, so it can never be added; the
+        result is the same and each run joins only its new files.
+        """
         store = self.store
         if seen is None:
             return LoadReport(run, name, "SKIP", self.counts.get(name, 0))
@@ -76,7 +91,8 @@ class BronzeLoader:
             self.counts[name] = self._write(name, seen, run, append=False)
         elif strategy == "append_new":
             mode = "APPEND"
-            added = loading.new_rows(store.read(name), seen, BRONZE_KEYS[name])
+            incoming = seen if candidates is None else candidates
+            added = loading.new_rows(store.read(name), incoming, BRONZE_KEYS[name])
             self.counts[name] = self.counts.get(name, 0) + self._write(name, added, run, append=True)
         elif strategy == "upsert":
             mode = "UPSERT"
@@ -123,7 +139,18 @@ def replay_daily_loads(
         for name, df in landed.items():
             has_files = any(r <= run for r in with_files[name])
             seen = df.where(F.col("_seen_by") <= run).drop("_seen_by") if has_files else None
-            reports.append(loader.load(name, seen, run, full_refresh=full_refresh))
+            candidates = None
+            if seen is not None and run > 0:
+                null_key = None
+                for k in BRONZE_KEYS[name]:
+                    c = F.col(k).isNull()
+                    null_key = c if null_key is None else null_key | c
+                candidates = df.where(
+                    (F.col("_seen_by") == run) | ((F.col("_seen_by") < run) & null_key)
+                ).drop("_seen_by")
+            reports.append(
+                loader.load(name, seen, run, full_refresh=full_refresh, candidates=candidates)
+            )
     return reports
 
 
