@@ -220,9 +220,18 @@ def _distributed_ranks(
     )
 
 
+# Session option pinning the ten-bucket strategy ('window' or 'distributed');
+# unset or 'auto' sizes the repository table instead.
+STRATEGY_CONF = "spark.repopulse.ranks.strategy"
+
+
 def choose_strategy(repositories: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> str:
-    """``'window'`` up to ``window_row_limit`` repositories, else
-    ``'distributed'``; counts the (narrow) repository table given."""
+    """The session's pinned strategy, else ``'window'`` up to
+    ``window_row_limit`` repositories and ``'distributed'`` beyond (one count
+    of the narrow repository table given)."""
+    pinned = repositories.sparkSession.conf.get(STRATEGY_CONF, "auto")
+    if pinned in ("window", "distributed"):
+        return pinned
     return "window" if repositories.count() <= window_row_limit else "distributed"
 
 

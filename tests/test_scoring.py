@@ -48,3 +48,13 @@ def test_bucket_sizes_follow_ntile(spark):
 def test_flagship_plan_has_no_python_udf(spark, sf_dir):
     plan = models.scoring_repositories(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pinned_distributed_strategy_gives_the_same_ranking(spark, sf_dir):
+    window = sorted(models.scoring_repositories_all(spark, sf_dir).collect())
+    spark.conf.set(scoring.STRATEGY_CONF, "distributed")
+    try:
+        distributed = sorted(models.scoring_repositories_all(spark, sf_dir).collect())
+    finally:
+        spark.conf.unset(scoring.STRATEGY_CONF)
+    assert window == distributed
