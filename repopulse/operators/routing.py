@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from repopulse.functions import file_batch, iso_day
 from repopulse.functions.files import HISTORY_BATCH
 
-# The extract windows: history up to the reference day, then one file per day.
+# The extract windows: history up to the cut-off day, then one file per day.
 HISTORY_START = dt.date(2025, 10, 1)
 HISTORY_END = dt.date(2025, 12, 31)
 HISTORY_DAYS = 91

@@ -45,10 +45,10 @@ class Ordering:
     nulls_last: bool
 
 
-# The reference ranking: every metric descending, so the largest value gets
+# The published ranking: every metric descending, so the largest value gets
 # bucket 1 and, since higher buckets score more, low values score high.
 # Only the close time points the intended way; NULLs sort last there.
-REFERENCE_ORDERINGS: Mapping[str, Ordering] = {
+DESCENDING_ORDERINGS: Mapping[str, Ordering] = {
     "rank_stars": Ordering("stargazers_count", True, True),
     "rank_forks": Ordering("forks_count", True, True),
     "rank_watchers": Ordering("watchers_count", True, True),
@@ -70,8 +70,8 @@ HIGHER_IS_BETTER_ORDERINGS: Mapping[str, Ordering] = {
     "rank_pr_ratio": Ordering("pr_merge_ratio", False, True),
 }
 
-POLARITIES = {"reference": REFERENCE_ORDERINGS, "higher_is_better": HIGHER_IS_BETTER_ORDERINGS}
-RANK_COLUMNS = tuple(REFERENCE_ORDERINGS)
+POLARITIES = {"descending": DESCENDING_ORDERINGS, "higher_is_better": HIGHER_IS_BETTER_ORDERINGS}
+RANK_COLUMNS = tuple(DESCENDING_ORDERINGS)
 
 
 def repository_metrics(
@@ -237,7 +237,7 @@ def choose_strategy(repositories: DataFrame, window_row_limit: int = WINDOW_ROW_
 
 def decile_ranks(
     metrics: DataFrame,
-    polarity: str = "reference",
+    polarity: str = "descending",
     strategy: str = "auto",
     window_row_limit: int = WINDOW_ROW_LIMIT,
     partitions: int | None = None,
@@ -326,7 +326,7 @@ SCORE_COLUMNS = (
 def score_repositories(
     metrics: DataFrame,
     top_n: int | None = 10,
-    polarity: str = "reference",
+    polarity: str = "descending",
     strategy: str = "auto",
 ) -> DataFrame:
     """The repository ranking: scores, rank and, with ``top_n``, the best rows.

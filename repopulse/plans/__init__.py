@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that ship reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that ship expected-result SQL."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL of job ``name``."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

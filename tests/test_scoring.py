@@ -23,7 +23,7 @@ row = st.tuples(small, small, small, small, small, st.one_of(st.none(), st.sampl
 def test_distributed_ranks_equal_window(spark, rows):
     data = [(f"r{i:03d}",) + r for i, r in enumerate(rows)]
     metrics = spark.createDataFrame(data, METRIC_SCHEMA)
-    for polarity in ("reference", "higher_is_better"):
+    for polarity in ("descending", "higher_is_better"):
         window = sorted(scoring.decile_ranks(metrics, polarity, strategy="window").collect())
         dist = sorted(scoring.decile_ranks(metrics, polarity, strategy="distributed", partitions=3).collect())
         assert window == dist
