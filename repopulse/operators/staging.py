@@ -28,11 +28,12 @@ MISSING_AUTHOR = "Unknown"
 COMMIT_MESSAGE_LENGTH = 200
 
 
-def clean_commits(raw: DataFrame) -> DataFrame:
+def clean_commits(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver commits: one row per bronze commit with a sha.
 
     ``author_login`` defaults to ``'Unknown'``; weekday (Sunday = 0) and hour
     come from ``author_date``; the message keeps its first 200 characters.
+    ``keep`` names bronze columns carried through after the silver ones.
     """
     return raw.where(F.col("sha").isNotNull()).select(
         F.col("sha").alias("commit_sha"),
@@ -43,6 +44,7 @@ def clean_commits(raw: DataFrame) -> DataFrame:
         weekday_sunday_zero("author_date").alias("day_of_week"),
         F.hour("author_date").cast("long").alias("hour_of_day"),
         cut("message", COMMIT_MESSAGE_LENGTH).alias("message"),
+        *keep,
     )
 
 
@@ -55,7 +57,7 @@ def pull_request_close_hours(created: Column, merged: Column, closed: Column) ->
     )
 
 
-def clean_pull_requests(raw: DataFrame) -> DataFrame:
+def clean_pull_requests(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver pull requests: one row per bronze row with a number.
 
     ``pr_state`` comes from ``closed_at`` (the source state is ignored),
@@ -74,6 +76,7 @@ def clean_pull_requests(raw: DataFrame) -> DataFrame:
         pull_request_close_hours(created, merged, closed).alias("time_to_close_hours"),
         F.col("user_login"),
         F.col("repo_full_name"),
+        *keep,
     )
 
 

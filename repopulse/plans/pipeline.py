@@ -25,7 +25,7 @@ from repopulse.plans.models import AS_OF
 from repopulse.schemas import BRONZE_TYPES, LANDING_COLUMNS
 from repopulse.session import work_dir
 from repopulse.sources import csv as csvio
-from repopulse.sources.landing import FIRST_DAILY_DAY, LandedFiles, daily_run
+from repopulse.sources.landing import FIRST_DAILY_DAY, LANDING_FILE, LandedFiles, daily_run
 from repopulse.sources.store import TableStore
 from repopulse.sources.tables import read_table
 
@@ -125,14 +125,22 @@ def daily_refresh(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) -> D
         for t in ("raw_commits", "raw_pull_requests", "raw_repositories")
     }
 
-    # Catch up to the day before: one bronze load, file-by-file silver
-    # merges and the snapshot backfill.
+    # Catch up to the day before: one bronze load, the silver merges of
+    # every earlier file and the snapshot backfill.
     for t, df in seen.items():
         loader.load(t, df.where(F.col("_seen_by") < today).drop("_seen_by"), run=0)
     for merge, table, clean in merges.values():
-        for name, run in landed[table].file_runs():
-            if run < today:
-                merge.merge(clean(landed[table].file(name)), len(merge.log), name)
+        # Catch-up in one job per table: the same table as one merge per
+        # earlier file, from the per-file greatest timestamps.
+        required = "sha" if table == "raw_commits" else "pr_number"
+        latest = landed[table].latest_per_file(required, merge.ts_col)
+        earlier = [
+            (name, pos, latest[name])
+            for pos, (name, run) in enumerate(landed[table].file_runs())
+            if run < today and name in latest
+        ]
+        rows = clean(landed[table].all_rows_with_file(), keep=(LANDING_FILE,))
+        merge.backfill(rows, LANDING_FILE, earlier)
     earlier = [n for n, run in landed["raw_repositories"].file_runs() if run < today]
     store.replace(
         "snap_repositories",
@@ -146,8 +154,9 @@ def daily_refresh(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) -> D
         report.append(("load", t, r.mode, r.row_count))
     # Silver merges of the day's files, in file order.
     for silver, (merge, table, clean) in merges.items():
+        positions = {name: pos for pos, (name, _) in enumerate(landed[table].file_runs())}
         todays = [n for n, run in landed[table].file_runs() if run == today]
-        merged = sum(merge.merge(clean(landed[table].file(n)), len(merge.log), n).accepted for n in todays)
+        merged = sum(merge.merge(clean(landed[table].file(n)), positions[n], n).accepted for n in todays)
         report.append(("merge", silver, f"{len(todays)} files", merged))
     bronze = {t: store.read(t) for t in ENTITY_TABLES.values()}
     silver = warehouse.silver_models(bronze, day)

@@ -107,6 +107,15 @@ class TableStore:
             return
         df.write.mode("overwrite").parquet(self._run_dir(name, version, run))
 
+    def append_runs(self, name: str, df: DataFrame) -> None:
+        """Add several runs in one job: ``df`` carries the run number in its
+        ``_run`` column, and each run lands in its own run folder."""
+        version = self.current_version(name)
+        if version is None:
+            version = 1
+            self._version[name] = version
+        df.write.mode("append").partitionBy(RUN_COLUMN).parquet(self._version_dir(name, version))
+
     def committed_runs(self, name: str) -> list[int]:
         """Runs of the current version whose write committed."""
         version = self.current_version(name)

@@ -71,3 +71,35 @@ def test_history_day_by_day_equals_backfill(spark):
     daily = sorted(tuple(r) for r in state.select(*history.VERSION_COLUMNS[:4], *values).collect())
     assert backfill == daily
     assert [(r[0], r[1], r[5]) for r in backfill] == [("a/x", 1, 1), ("a/x", 2, 3), ("b/y", 1, 5), ("b/y", 2, 7)]
+
+
+def _merged(spark, data_dir, tmp_path, table, clean, keys, ts_col, backfill):
+    from repopulse.sources.landing import LANDING_FILE, LandedFiles
+    from repopulse.sources.tables import read_table
+
+    files = LandedFiles(spark, read_table(spark, data_dir, table), str(tmp_path / f"land-{backfill}"))
+    merge = IncrementalMerge(TableStore(spark, str(tmp_path / f"store-{backfill}")), "t", keys, ts_col)
+    required = "sha" if table == "raw_commits" else "pr_number"
+    latest = files.latest_per_file(required, ts_col or "created_at")
+    ordered = [(name, run) for run, (name, _) in enumerate(files.file_runs()) if name in latest]
+    if backfill:
+        rows = clean(files.all_rows_with_file(), keep=(LANDING_FILE,))
+        merge.backfill(rows, LANDING_FILE, [(name, run, latest[name]) for name, run in ordered])
+    else:
+        for name, run in ordered:
+            merge.merge(clean(files.file(name)), run, name, latest[name], summarized=ts_col is not None)
+    return sorted(tuple(r) for r in merge.read().collect()), merge.mark
+
+
+def test_backfill_equals_file_by_file_merges(spark, sf_dir, tmp_path):
+    from repopulse.operators import staging
+
+    cases = [
+        ("raw_commits", staging.clean_commits, ("commit_sha",), "author_date"),
+        ("raw_pull_requests", staging.clean_pull_requests, ("repo_full_name", "pr_number"), "created_at"),
+        ("raw_pull_requests", staging.clean_pull_requests, ("repo_full_name", "pr_number"), None),
+    ]
+    for table, clean, keys, ts_col in cases:
+        loop = _merged(spark, sf_dir, tmp_path / f"{table}-{ts_col}", table, clean, keys, ts_col, False)
+        once = _merged(spark, sf_dir, tmp_path / f"{table}-{ts_col}", table, clean, keys, ts_col, True)
+        assert loop == once
