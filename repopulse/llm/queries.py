@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import token_files, web_archive
+from repopulse.llm import quality_rules, token_files, web_archive
 from repopulse.session import work_dir
 
 END_OF_TEXT = 2
@@ -33,3 +33,8 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_dir(spark, "page-archive")
     web_archive.write_archive(_table(spark, sf_dir, "pages"), path)
     return web_archive.archive_index(spark, path)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it."""
+    return quality_rules.quality_signals(_table(spark, sf_dir, "documents"))
