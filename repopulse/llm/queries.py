@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import quality_rules, token_files, web_archive
+from repopulse.llm import decontamination, quality_rules, token_files, web_archive
 from repopulse.session import work_dir
 
 END_OF_TEXT = 2
@@ -38,3 +38,8 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
     return quality_rules.quality_signals(_table(spark, sf_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is taken from the benchmark."""
+    return decontamination.find_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
