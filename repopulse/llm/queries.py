@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import decontamination, quality_rules, token_files, web_archive
+from repopulse.llm import decontamination, near_duplicates, quality_rules, token_files, web_archive
 from repopulse.session import work_dir
 
 END_OF_TEXT = 2
@@ -43,3 +43,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document is taken from the benchmark."""
     return decontamination.find_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(_table(spark, sf_dir, "documents"))
