@@ -10,7 +10,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.llm import decontamination, near_duplicates, quality_rules, token_files, web_archive
+from repopulse.llm import (
+    decontamination,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    token_files,
+    web_archive,
+)
 from repopulse.session import work_dir
 
 END_OF_TEXT = 2
@@ -48,3 +55,8 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, sf_dir, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document repeats of earlier ones, and what stays of it."""
+    return repeated_passages.repeated_passages(_table(spark, sf_dir, "documents"))
