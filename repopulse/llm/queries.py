@@ -9,18 +9,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repopulse.llm import (
     decontamination,
     near_duplicates,
+    pieces,
     quality_rules,
     repeated_passages,
+    sharding,
     token_files,
     web_archive,
 )
 from repopulse.session import work_dir
 
 END_OF_TEXT = 2
+SHARDS = 40
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -60,3 +64,18 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document repeats of earlier ones, and what stays of it."""
     return repeated_passages.repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.decode_documents(pieces.encode_documents(_table(spark, sf_dir, "documents"), model), model)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents in shards whose row counts differ by one at most."""
+    placed = sharding.balanced_shards(_table(spark, sf_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
