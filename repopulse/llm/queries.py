@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from repopulse.llm import (
     decontamination,
     near_duplicates,
+    page_text,
     pieces,
     quality_rules,
     repeated_passages,
@@ -79,3 +80,8 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every crawled page."""
+    return page_text.main_text(_table(spark, sf_dir, "pages"))
