@@ -15,6 +15,7 @@ from repopulse.llm import (
     decontamination,
     near_duplicates,
     page_text,
+    perplexity,
     pieces,
     quality_rules,
     repeated_passages,
@@ -85,3 +86,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every crawled page."""
     return page_text.main_text(_table(spark, sf_dir, "pages"))
+
+
+def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well every document fits a model of the documents labelled good and not toxic."""
+    trusted = _table(spark, sf_dir, "labels").where("quality = 1 AND toxic = 0")
+    return perplexity.judge_documents(_table(spark, sf_dir, "documents"), trusted)
