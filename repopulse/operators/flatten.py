@@ -5,7 +5,7 @@ the ones used.  ``from_json`` with a declared schema parses only those
 fields (the rest are skipped by the streaming parser), and
 ``json_object_keys`` tells a key that is absent from one that is null,
 since the extractor's defaults apply only to absent keys.  Payloads that
-are not one valid JSON object are set aside by ``split_payloads``.
+are not one valid JSON object are set aside by ``invalid_payloads``.
 """
 
 from __future__ import annotations
@@ -65,40 +65,36 @@ _PARSE_OPTIONS = {
 }
 
 
-def _parsed(schema: str) -> Column:
-    return F.from_json(F.col("payload"), f"{schema}, {_CORRUPT} string", _PARSE_OPTIONS)
+def _is_object() -> Column:
+    """The payload is one complete JSON object.
 
-
-def _is_object(parsed: Column, keys: Column) -> Column:
-    """One complete JSON object: it parses, its outer value is an object and
-    nothing but white space follows the closing brace."""
-    return (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & keys.isNotNull()
-        & F.col("payload").rlike(r"\}\s*$")
-    )
+    It parses strictly and has keys, also where text after it would show: as a
+    value of an object and as an element of an array.
+    """
+    text = F.col("payload")
+    strict = F.from_json(text, f"{_CORRUPT} string", _PARSE_OPTIONS)
+    as_value = F.concat(F.lit('{"p":'), text, F.lit("}"))
+    as_element = F.concat(F.lit('{"p":['), text, F.lit("]}"))
+    keys = [F.json_object_keys(t).isNotNull() for t in (text, as_value, as_element)]
+    return F.coalesce(strict[_CORRUPT].isNull() & keys[0] & keys[1] & keys[2], F.lit(False))
 
 
 def parse_payloads(payloads: DataFrame, endpoint: str) -> DataFrame:
     """Rows of one endpoint with the parsed object ``j``, its top-level key
     list ``keys`` and a ``valid`` flag."""
-    parsed = _parsed(PAYLOAD_SCHEMAS[endpoint])
+    # A field of another type than declared becomes NULL, its row stays.
+    parsed = F.from_json("payload", PAYLOAD_SCHEMAS[endpoint], _PARSE_OPTIONS)
     keys = F.json_object_keys(F.col("payload"))
     return (
         payloads.where(F.col("endpoint") == endpoint)
         .select("payload_id", "endpoint", "repo_full_name", "fetched_at", "payload",
-                parsed.alias("j"), keys.alias("keys"))
-        .withColumn("valid", F.coalesce(_is_object(F.col("j"), F.col("keys")), F.lit(False)))
+                parsed.alias("j"), keys.alias("keys"), _is_object().alias("valid"))
     )
 
 
 def invalid_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads that are not one valid JSON object, with their length."""
-    keys = F.json_object_keys(F.col("payload"))
-    strict = F.from_json(F.col("payload"), f"{_CORRUPT} string", _PARSE_OPTIONS)
-    valid = F.coalesce(_is_object(strict, keys), F.lit(False))
-    return payloads.where(~valid).select(
+    return payloads.where(~_is_object()).select(
         "payload_id",
         "endpoint",
         "repo_full_name",

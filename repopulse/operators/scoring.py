@@ -7,13 +7,10 @@ Scale notes:
 
 - Metrics fold the trailing-window sums and the all-time sums into one
   aggregate over the fact, so the fact is scanned once.
-- Ten-bucket splits need each row's exact position in a total order.
-  Spark's ``ntile`` window runs unpartitioned, on one task; that is the
-  fastest plan for one narrow row per repository up to a few million rows.
-  Beyond ``window_row_limit`` rows the splits run distributed: the seven
-  orderings are stacked into one long table, range-partitioned and sorted
-  once, positions come from per-partition counts, and the buckets are
-  pivoted back with one aggregation.
+- Ten-bucket splits need each row's exact position in a total order.  The
+  seven orderings are stacked into one long table, range-partitioned and
+  sorted once, positions come from per-partition counts, and the buckets are
+  pivoted back with one aggregation, so no task sees all repositories.
 - The weighted total is an integer number of points with a small range, so
   the rank comes from counts per distinct point value (a table of at most a
   few hundred rows) instead of another unpartitioned window.
@@ -32,8 +29,9 @@ from repopulse.session import checkpoint_root
 
 RECENT_DAYS = 30
 BUCKETS = 10
-# Above this many repositories the ten-bucket splits run distributed.
-WINDOW_ROW_LIMIT = 2_000_000
+# Digits kept of averages that rank repositories: sums of doubles depend on the
+# order of their parts in the last digits, and equal repositories must stay equal.
+AVERAGE_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -133,23 +131,6 @@ def bucket_of(position: Column, n: Column, buckets: int = BUCKETS) -> Column:
     return F.when(position <= c, big).otherwise(small).cast("int")
 
 
-def _sort_column(o: Ordering) -> Column:
-    c = F.col(o.column)
-    if o.descending:
-        return c.desc_nulls_last() if o.nulls_last else c.desc_nulls_first()
-    return c.asc_nulls_last() if o.nulls_last else c.asc_nulls_first()
-
-
-def _window_ranks(metrics: DataFrame, orderings: Mapping[str, Ordering]) -> DataFrame:
-    # One select for all seven windows: one analysis of the plan, and Spark
-    # stacks the windows over a single exchange into one partition.
-    ranks = [
-        F.ntile(BUCKETS).over(Window.orderBy(_sort_column(o), F.col("repo_id").asc())).cast("int").alias(name)
-        for name, o in orderings.items()
-    ]
-    return metrics.select("repo_id", *ranks)
-
-
 def _distributed_ranks(
     metrics: DataFrame, orderings: Mapping[str, Ordering], partitions: int
 ) -> DataFrame:
@@ -166,7 +147,7 @@ def _distributed_ranks(
     stacked_rows = []
     for i, name in enumerate(names):
         o = orderings[name]
-        value = F.col(o.column).cast("double")
+        value = F.round(F.col(o.column).cast("double"), AVERAGE_DIGITS)
         null_first = not o.nulls_last
         null_flag = F.when(value.isNull(), 0 if null_first else 1).otherwise(1 if null_first else 0)
         signed = -value if o.descending else value
@@ -220,45 +201,14 @@ def _distributed_ranks(
     )
 
 
-# Session option pinning the ten-bucket strategy ('window' or 'distributed');
-# unset or 'auto' sizes the repository table instead.
-STRATEGY_CONF = "spark.repopulse.ranks.strategy"
-
-
-def choose_strategy(repositories: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> str:
-    """The session's pinned strategy, else ``'window'`` up to
-    ``window_row_limit`` repositories and ``'distributed'`` beyond (one count
-    of the narrow repository table given)."""
-    pinned = repositories.sparkSession.conf.get(STRATEGY_CONF, "auto")
-    if pinned in ("window", "distributed"):
-        return pinned
-    return "window" if repositories.count() <= window_row_limit else "distributed"
-
-
 def decile_ranks(
-    metrics: DataFrame,
-    polarity: str = "descending",
-    strategy: str = "auto",
-    window_row_limit: int = WINDOW_ROW_LIMIT,
-    partitions: int | None = None,
+    metrics: DataFrame, polarity: str = "descending", partitions: int | None = None
 ) -> DataFrame:
-    """Seven independent ten-bucket ranks per repository.
-
-    Ties break by ``repo_id`` ascending.  ``strategy`` is ``'window'``
-    (Spark's ``ntile``), ``'distributed'`` or ``'auto'``, which counts the
-    metrics rows and takes the window up to ``window_row_limit`` rows.
-    """
-    orderings = POLARITIES[polarity]
-    if strategy == "auto":
-        strategy = choose_strategy(metrics, window_row_limit)
-    if strategy == "window":
-        return _window_ranks(metrics, orderings)
-    if strategy == "distributed":
-        spark = metrics.sparkSession
-        checkpoint_root(spark)
-        n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return _distributed_ranks(metrics, orderings, n_parts)
-    raise ValueError(f"unknown strategy {strategy!r}")
+    """Seven independent ten-bucket ranks per repository, ties by ``repo_id``."""
+    spark = metrics.sparkSession
+    checkpoint_root(spark)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _distributed_ranks(metrics, POLARITIES[polarity], partitions)
 
 
 def _component_sums() -> dict[str, Column]:
@@ -294,19 +244,13 @@ def weighted_scores(ranks: DataFrame, with_points: bool = False) -> DataFrame:
     return ranks.select(*cols)
 
 
-def rank_scores(scores: DataFrame, strategy: str = "distributed") -> DataFrame:
+def rank_scores(scores: DataFrame) -> DataFrame:
     """Add ``repo_rank`` = 1 + repositories with strictly more points.
 
-    Ties share a rank and leave gaps.  After window ranks the rows already
-    sit in one partition, so ``rank()`` over points costs no exchange.
-    Otherwise the counts per point value (a few hundred values at most) are
-    a small table joined back by value; the scores are checkpointed first
-    so the two branches read one computed table.
+    Ties share a rank and leave gaps.  The counts per point value (a few
+    hundred values at most) are a small table joined back by value; the scores
+    are checkpointed first so the two branches read one computed table.
     """
-    if strategy == "window":
-        return scores.withColumn(
-            "repo_rank", F.rank().over(Window.orderBy(F.col("points").desc())).cast("long")
-        )
     checkpoint_root(scores.sparkSession)
     scores = scores.checkpoint(eager=True)
     per_value = scores.groupBy("points").agg(F.count(F.lit(1)).alias("cnt"))
@@ -327,18 +271,14 @@ def score_repositories(
     metrics: DataFrame,
     top_n: int | None = 10,
     polarity: str = "descending",
-    strategy: str = "auto",
 ) -> DataFrame:
     """The repository ranking: scores, rank and, with ``top_n``, the best rows.
 
     The cut orders by score, then ``repo_id`` ascending, so ties at the cut
-    resolve the same way every run.  Pass the strategy chosen from the
-    repository dimension (``choose_strategy``) to avoid counting the metrics.
+    resolve the same way every run.
     """
-    if strategy == "auto":
-        strategy = choose_strategy(metrics)
-    ranks = decile_ranks(metrics, polarity=polarity, strategy=strategy)
-    ranked = rank_scores(weighted_scores(ranks, with_points=True), strategy=strategy)
+    ranks = decile_ranks(metrics, polarity=polarity)
+    ranked = rank_scores(weighted_scores(ranks, with_points=True))
     if top_n is not None:
         ranked = ranked.orderBy(F.col("points").desc(), F.col("repo_id").asc()).limit(top_n)
     return ranked.select(*SCORE_COLUMNS)

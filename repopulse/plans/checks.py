@@ -8,13 +8,12 @@ is computed once and every check reads stored tables.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import quality, staging
-from repopulse.plans import warehouse
+from repopulse.plans import models, warehouse
 from repopulse.plans.models import AS_OF
 from repopulse.session import work_dir
 from repopulse.sources.store import TableStore
@@ -25,8 +24,8 @@ def _bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in warehouse.BRONZE}
 
 
-def _tables(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
-    return warehouse.warehouse_tables(spark, _bronze(spark, data_dir), as_of)
+def _tables(spark: SparkSession, data_dir: str, scores: bool = False) -> dict[str, DataFrame]:
+    return warehouse.warehouse_tables(spark, _bronze(spark, data_dir), AS_OF, scores)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -89,15 +88,15 @@ def check_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_merge_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_merge_rate(_tables(spark, data_dir)["fact_repo_activity"])
+    return quality.check_merge_rate(models.compose_fact(spark, data_dir))
 
 
 def check_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_ranking(_tables(spark, data_dir)["scoring_repositories"])
+    return quality.check_ranking(_tables(spark, data_dir, scores=True)["scoring_repositories"])
 
 
 def check_scoring_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, scores=True)
     return quality.check_scoring_completeness(t["dim_repository"], t["scoring_repositories"])
 
 

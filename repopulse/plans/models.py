@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import history, marts, scoring, staging
+from repopulse.session import work_dir
+from repopulse.sources.store import TableStore
 from repopulse.sources.tables import read_table
 
 # Reporting day of the warehouse: the last day of the daily extract window.
@@ -23,14 +25,33 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def stg_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as table ``name`` and return what was stored."""
+    return TableStore(spark, work_dir(spark, name)).replace(name, rows)
+
+
+def compose_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.clean_commits(_raw(spark, data_dir, "raw_commits"))
 
 
-def stg_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def compose_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.clean_pull_requests(_raw(spark, data_dir, "raw_pull_requests"))
 
 
+def compose_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.fact_repo_activity(
+        compose_commits(spark, data_dir), compose_pull_requests(spark, data_dir)
+    )
+
+
+def stg_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, "stg_commits", compose_commits(spark, data_dir))
+
+
+def stg_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, "stg_pull_requests", compose_pull_requests(spark, data_dir))
+
+
 def stg_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.clean_issues(_raw(spark, data_dir, "raw_issues"))
 
@@ -48,38 +69,27 @@ def stg_repositories(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 
 def dim_repository(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return marts.dim_repository(stg_repositories(spark, data_dir, as_of))
+    return _stored(spark, "dim_repository", marts.dim_repository(stg_repositories(spark, data_dir, as_of)))
 
 
 def dim_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.dim_contributor(stg_commits(spark, data_dir), stg_pull_requests(spark, data_dir))
-
-
-def dim_date(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return marts.dim_date(spark, as_of)
+    contributors = marts.dim_contributor(
+        compose_commits(spark, data_dir), compose_pull_requests(spark, data_dir)
+    )
+    return _stored(spark, "dim_contributor", contributors)
 
 
 def fact_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fact_repo_activity(stg_commits(spark, data_dir), stg_pull_requests(spark, data_dir))
+    return _stored(spark, "fact_repo_activity", compose_fact(spark, data_dir))
 
 
 def repository_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return scoring.repository_metrics(
-        dim_repository(spark, data_dir, as_of), fact_repo_activity(spark, data_dir), as_of
-    )
-
-
-def _metrics_and_strategy(spark: SparkSession, data_dir: str, as_of: dt.date):
-    """Ranking inputs plus the ten-bucket strategy for their size, decided
-    from the repository dimension (cheaper to count than the metrics)."""
-    dim = dim_repository(spark, data_dir, as_of)
-    metrics = scoring.repository_metrics(dim, fact_repo_activity(spark, data_dir), as_of)
-    return metrics, scoring.choose_strategy(dim.select("repo_id"))
+    repositories = marts.dim_repository(stg_repositories(spark, data_dir, as_of))
+    return scoring.repository_metrics(repositories, compose_fact(spark, data_dir), as_of)
 
 
 def decile_ranks(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    metrics, strategy = _metrics_and_strategy(spark, data_dir, as_of)
-    return scoring.decile_ranks(metrics, strategy=strategy)
+    return scoring.decile_ranks(repository_metrics(spark, data_dir, as_of))
 
 
 def weighted_scores(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -88,30 +98,28 @@ def weighted_scores(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def scoring_repositories(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The flagship ranking: the ten best-scored active repositories."""
-    metrics, strategy = _metrics_and_strategy(spark, data_dir, as_of)
-    return scoring.score_repositories(metrics, top_n=10, strategy=strategy)
+    best = scoring.score_repositories(repository_metrics(spark, data_dir, as_of), top_n=10)
+    return _stored(spark, "scoring_repositories", best)
 
 
 def scoring_repositories_all(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 ) -> DataFrame:
-    metrics, strategy = _metrics_and_strategy(spark, data_dir, as_of)
-    return scoring.score_repositories(metrics, top_n=None, strategy=strategy)
+    return scoring.score_repositories(repository_metrics(spark, data_dir, as_of), top_n=None)
 
 
 def scoring_higher_is_better(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 ) -> DataFrame:
-    metrics, strategy = _metrics_and_strategy(spark, data_dir, as_of)
     return scoring.score_repositories(
-        metrics, top_n=10, polarity="higher_is_better", strategy=strategy
+        repository_metrics(spark, data_dir, as_of), top_n=10, polarity="higher_is_better"
     )
 
 
 def contributor_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per login and day: commits, pull requests opened, repositories touched."""
     return marts.contributor_daily_activity(
-        stg_commits(spark, data_dir), stg_pull_requests(spark, data_dir)
+        compose_commits(spark, data_dir), compose_pull_requests(spark, data_dir)
     )
 
 

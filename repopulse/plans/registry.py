@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,63 +11,15 @@ from repopulse.plans import checks, landing, loads, models, pipeline
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+
+def _takes_a_folder(function: Callable) -> bool:
+    return function.__code__.co_varnames[:2] == ("spark", "data_dir")
+
+
+# Every public function of these modules that takes (spark, data_dir).
 JOBS: dict[str, Job] = {
-    "stg_commits": models.stg_commits,
-    "stg_pull_requests": models.stg_pull_requests,
-    "stg_issues": models.stg_issues,
-    "stg_issues_with_repo": models.stg_issues_with_repo,
-    "latest_repository_snapshot": models.latest_repository_snapshot,
-    "stg_repositories": models.stg_repositories,
-    "dim_repository": models.dim_repository,
-    "dim_contributor": models.dim_contributor,
-    "dim_date": models.dim_date,
-    "fact_repo_activity": models.fact_repo_activity,
-    "repository_metrics": models.repository_metrics,
-    "decile_ranks": models.decile_ranks,
-    "weighted_scores": models.weighted_scores,
-    "scoring_repositories": models.scoring_repositories,
-    "scoring_repositories_all": models.scoring_repositories_all,
-    "scoring_higher_is_better": models.scoring_higher_is_better,
-    "check_unique": checks.check_unique,
-    "check_unique_composite": checks.check_unique_composite,
-    "check_not_null": checks.check_not_null,
-    "check_accepted_values": checks.check_accepted_values,
-    "check_relationship": checks.check_relationship,
-    "check_chronology": checks.check_chronology,
-    "check_merge_rate": checks.check_merge_rate,
-    "check_ranking": checks.check_ranking,
-    "check_scoring_completeness": checks.check_scoring_completeness,
-    "quality_report": checks.quality_report,
-    "build_silver": checks.build_silver,
-    "build_gold": checks.build_gold,
-    "flatten_repositories": landing.flatten_repositories,
-    "flatten_commits": landing.flatten_commits,
-    "flatten_pull_requests": landing.flatten_pull_requests,
-    "flatten_issues": landing.flatten_issues,
-    "invalid_payloads": landing.invalid_payloads,
-    "select_repositories": landing.select_repositories,
-    "filter_date_range": landing.filter_date_range,
-    "split_history_daily": landing.split_history_daily,
-    "write_daily": landing.write_daily,
-    "extract_landing": landing.extract_landing,
-    "daily_manifest": landing.daily_manifest,
-    "csv_glob_scan": landing.csv_glob_scan,
-    "csv_union_by_name": landing.csv_union_by_name,
-    "resolve_columns": landing.resolve_columns,
-    "csv_round_trip": landing.csv_round_trip,
-    "load_replace": loads.load_replace,
-    "load_append_new": loads.load_append_new,
-    "load_upsert": loads.load_upsert,
-    "load_bronze": loads.load_bronze,
-    "load_bronze_full_refresh": loads.load_bronze_full_refresh,
-    "incremental_commits": loads.incremental_commits,
-    "incremental_pull_requests": loads.incremental_pull_requests,
-    "merge_pull_requests_latest": loads.merge_pull_requests_latest,
-    "high_water_rejects": loads.high_water_rejects,
-    "fact_repo_activity_incremental": loads.fact_repo_activity_incremental,
-    "snapshot_repositories": loads.snapshot_repositories,
-    "json_to_ranking": pipeline.json_to_ranking,
-    "daily_refresh": pipeline.daily_refresh,
-    "contributor_daily_activity": models.contributor_daily_activity,
-    "repository_snapshot_trend": models.repository_snapshot_trend,
+    name: function
+    for module in (checks, landing, loads, models, pipeline)
+    for name, function in getmembers(module, isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_") and _takes_a_folder(function)
 }

@@ -52,18 +52,21 @@ def gold_dimensions(
 
 def score_table(gold: Mapping[str, DataFrame], as_of: dt.date, top_n: int | None = 10) -> DataFrame:
     metrics = scoring.repository_metrics(gold["dim_repository"], gold["fact_repo_activity"], as_of)
-    strategy = scoring.choose_strategy(gold["dim_repository"].select("repo_id"))
-    return scoring.score_repositories(metrics, top_n=top_n, strategy=strategy)
+    return scoring.score_repositories(metrics, top_n=top_n)
 
 
 def warehouse_tables(
-    spark: SparkSession, bronze: Mapping[str, DataFrame], as_of: dt.date
+    spark: SparkSession, bronze: Mapping[str, DataFrame], as_of: dt.date, scores: bool = False
 ) -> dict[str, DataFrame]:
-    """Every bronze, silver and gold table, composed lazily."""
+    """Every bronze, silver and gold table, composed lazily.
+
+    The score table is left out unless asked for: ranking runs at once.
+    """
     tables = dict(bronze)
     tables.update(silver_models(bronze, as_of))
     tables.update(gold_dimensions(spark, tables, as_of))
-    tables["scoring_repositories"] = score_table(tables, as_of)
+    if scores:
+        tables["scoring_repositories"] = score_table(tables, as_of)
     return tables
 
 

@@ -82,3 +82,25 @@ def test_checks_find_planted_violations(spark):
     assert [(r.value, r.n) for r in rel] == [("b", 1)]
     scores = spark.createDataFrame([("x", 10.0, 1), ("y", 20.0, 1)], "repo_id string, score_global double, repo_rank long")
     assert [r.repo_id for r in quality.check_ranking(scores).collect()] == ["x"]
+
+
+def test_long_fields_are_read_whole(spark):
+    # A made-up file whose title is longer than common parser limits.
+    content = 'pr_number,title\n1,"' + "x, " * 70_000 + '"\n'
+    files = spark.createDataFrame([("landing/a.csv", content)], "path string, content string")
+    [record] = csvio.parse_csv_text(files).collect()
+    assert record.fields == ["1", "x, " * 70_000]
+
+
+def test_union_by_name_and_glob_scan_read_every_record(spark, sf_dir):
+    files = spark.read.parquet(os.path.join(sf_dir, "landing_files.parquet")).collect()
+    lines = {
+        entity: sum(
+            len(brute_force_records(f.content)[1])
+            for f in files if f.path.endswith(".csv") and f"/{entity}/" in f.path
+        )
+        for entity in ("commits", "pull_requests")
+    }
+    assert landing.csv_glob_scan(spark, sf_dir).count() == lines["commits"]
+    assert landing.csv_union_by_name(spark, sf_dir).count() == lines["pull_requests"]
+    assert landing.resolve_columns(spark, sf_dir).count() == lines["pull_requests"]

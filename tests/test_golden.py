@@ -91,10 +91,9 @@ def test_contributors(example):
     }
 
 
-@pytest.mark.parametrize("strategy", ["window", "distributed"])
-def test_ranking(example, strategy):
+def test_ranking(example):
     metrics = scoring.repository_metrics(example["dim_repo"], example["fact"], AS_OF)
-    scores = scoring.score_repositories(metrics, top_n=None, strategy=strategy)
+    scores = scoring.score_repositories(metrics, top_n=None)
     got = {
         r.repo_id: (r.score_popularity, r.score_activity, r.score_responsiveness, r.score_community,
                     round(r.score_global, 9), r.repo_rank)

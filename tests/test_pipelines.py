@@ -54,7 +54,7 @@ def _plan(df) -> str:
 
 
 def test_fact_plan_prunes_and_pushes_down(spark, sf_dir):
-    plan = _plan(models.fact_repo_activity(spark, sf_dir))
+    plan = _plan(models.compose_fact(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(sha)]" in plan
     assert "PushedFilters: [IsNotNull(pr_number)]" in plan
     assert "message" not in plan.split("ReadSchema")[1].split("\n")[0]

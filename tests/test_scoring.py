@@ -1,9 +1,11 @@
-"""Ten-bucket ranks: the distributed form equals Spark's ntile window."""
+"""Ten-bucket ranks are those of Spark's ntile window."""
 
 from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from repopulse.operators import scoring
 from repopulse.plans import models
@@ -18,21 +20,35 @@ row = st.tuples(small, small, small, small, small, st.one_of(st.none(), st.sampl
                 st.sampled_from([0.0, 0.5, 1.0]))
 
 
+def ntile_ranks(metrics, polarity="descending"):
+    def order(o):
+        column = F.col(o.column)
+        if o.descending:
+            return column.desc_nulls_last() if o.nulls_last else column.desc_nulls_first()
+        return column.asc_nulls_last() if o.nulls_last else column.asc_nulls_first()
+
+    ranks = [
+        F.ntile(10).over(Window.orderBy(order(o), "repo_id")).alias(name)
+        for name, o in scoring.POLARITIES[polarity].items()
+    ]
+    return sorted(metrics.select("repo_id", *ranks).collect())
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(row, min_size=1, max_size=37))
 def test_distributed_ranks_equal_window(spark, rows):
     data = [(f"r{i:03d}",) + r for i, r in enumerate(rows)]
     metrics = spark.createDataFrame(data, METRIC_SCHEMA)
     for polarity in ("descending", "higher_is_better"):
-        window = sorted(scoring.decile_ranks(metrics, polarity, strategy="window").collect())
-        dist = sorted(scoring.decile_ranks(metrics, polarity, strategy="distributed", partitions=3).collect())
+        window = ntile_ranks(metrics, polarity)
+        dist = sorted(scoring.decile_ranks(metrics, polarity, partitions=3).collect())
         assert window == dist
 
 
 def test_distributed_ranks_on_landed_data(spark, sf_dir):
     metrics = models.repository_metrics(spark, sf_dir)
-    window = sorted(scoring.decile_ranks(metrics, strategy="window").collect())
-    dist = sorted(scoring.decile_ranks(metrics, strategy="distributed", partitions=5).collect())
+    window = ntile_ranks(metrics)
+    dist = sorted(scoring.decile_ranks(metrics, partitions=5).collect())
     assert window == dist
 
 
@@ -40,7 +56,7 @@ def test_bucket_sizes_follow_ntile(spark):
     # 23 rows: the first three buckets take 3 rows, the other seven take 2.
     data = [(f"r{i:02d}", i, 0, 0, 0, 0, None, 0.0) for i in range(23)]
     metrics = spark.createDataFrame(data, METRIC_SCHEMA)
-    ranks = scoring.decile_ranks(metrics, strategy="distributed", partitions=4)
+    ranks = scoring.decile_ranks(metrics, partitions=4)
     sizes = sorted(r["count"] for r in ranks.groupBy("rank_stars").count().collect())
     assert sizes == [2] * 7 + [3] * 3
 
@@ -48,13 +64,3 @@ def test_bucket_sizes_follow_ntile(spark):
 def test_flagship_plan_has_no_python_udf(spark, sf_dir):
     plan = models.scoring_repositories(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_pinned_distributed_strategy_gives_the_same_ranking(spark, sf_dir):
-    window = sorted(models.scoring_repositories_all(spark, sf_dir).collect())
-    spark.conf.set(scoring.STRATEGY_CONF, "distributed")
-    try:
-        distributed = sorted(models.scoring_repositories_all(spark, sf_dir).collect())
-    finally:
-        spark.conf.unset(scoring.STRATEGY_CONF)
-    assert window == distributed
