@@ -164,8 +164,7 @@ class _Encoder:
     sides of a space are encoded whole.
     """
 
-    MOST_WORDS = 600_000
-    LONGEST_WORD = 40
+    MOST_WORDS = 1_200_000
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -173,32 +172,42 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.after_space = _Remembered(lambda word: self._ids(" " + word), self)
+        self.after_space: dict[str, bytes] = {}
         self.joined = re.compile(r"\s (?:\s|$)")
+        # Tokens that begin with a space; the vocabulary writes it as this letter.
+        space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
+        self.begins_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
 
     def encode(self, text: str) -> bytes:
         if self.joined.search(text):
             return self._ids(text)
         first, *words = text.split(" ")
-        return self._ids(first) + b"".join(map(self.after_space.__getitem__, words))
+        found = list(map(self.after_space.get, words))
+        if None in found:
+            self._learn([word for word, ids in zip(words, found) if ids is None])
+            found = map(self.after_space.__getitem__, words)
+        coded = self._ids(first) + b"".join(found)
+        if len(self.after_space) > self.MOST_WORDS:
+            self.after_space.clear()
+        return coded
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, all in one call, and tell them apart by their spaces."""
+        plain = [word for word in dict.fromkeys(words) if word and word.strip() == word]
+        ids = np.frombuffer(self._ids("".join(" " + word for word in plain)), "<u4")
+        starts = np.flatnonzero(self.begins_word[ids])
+        if len(starts) == len(plain):
+            data, bounds = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+            self.after_space.update(zip(plain, map(data.__getitem__, map(slice, bounds, bounds[1:]))))
+        for word in words:
+            if word not in self.after_space:
+                self.after_space[word] = self._ids(" " + word)
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-class _Remembered(dict):
-    def __init__(self, encode, limits: _Encoder):
-        self.encode, self.limits = encode, limits
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= self.limits.LONGEST_WORD:
-            if len(self) >= self.limits.MOST_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 _ENCODERS: dict[str, _Encoder] = {}
 
 
