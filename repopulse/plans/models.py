@@ -44,6 +44,12 @@ def compose_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compose_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.dim_contributor(
+        compose_commits(spark, data_dir), compose_pull_requests(spark, data_dir)
+    )
+
+
 def stg_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, "stg_commits", compose_commits(spark, data_dir))
 
@@ -73,10 +79,7 @@ def dim_repository(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -
 
 
 def dim_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
-    contributors = marts.dim_contributor(
-        compose_commits(spark, data_dir), compose_pull_requests(spark, data_dir)
-    )
-    return _stored(spark, "dim_contributor", contributors)
+    return _stored(spark, "dim_contributor", compose_contributors(spark, data_dir))
 
 
 def fact_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:

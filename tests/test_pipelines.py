@@ -62,7 +62,7 @@ def test_fact_plan_prunes_and_pushes_down(spark, sf_dir):
 
 
 def test_contributor_plan_combines_before_shuffle(spark, sf_dir):
-    plan = _plan(models.dim_contributor(spark, sf_dir))
+    plan = _plan(models.compose_contributors(spark, sf_dir))
     # Partial aggregation on (login, repository) runs before the first exchange.
     assert plan.count("HashAggregate") >= 4
     assert "SinglePartition" not in plan
