@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 LENGTH = 50
 GRAM = 16
+NO_ID = 2**63 - 1  # stands for a null id
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 REPORT = (
@@ -59,9 +60,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 + [("kept_sha256", pa.string())]
             ))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return _with_spans(rows, "doc_id", "text").select(
-        "doc_id", _data(F.col("text")).alias("data"), "starts", "ends"
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *_keys(id_col, text_col))
+    # Only the text and its keys, so that one shuffle of the texts serves both joins.
+    doc_id = F.when(F.col("id_key") < NO_ID, F.col("id_key"))
+    return _with_spans(rows.select("text_key", "id_key", "text")).select(
+        doc_id.alias("doc_id"), _data(F.col("text")).alias("data"), "starts", "ends"
     ).mapInArrow(report, REPORT)
 
 
@@ -81,8 +84,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.when(F.col("starts").isNull(), F.col("doc")[text_col]).otherwise(
         without(F.coalesce(F.col("doc")[text_col], F.lit("")), F.coalesce("starts", F.array()), F.coalesce("ends", F.array()))
     )
-    packed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _with_spans(packed, "id", "text").select(
+    packed = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), *_keys(id_col, text_col))
+    return _with_spans(packed).select(
         *[text.alias(name) if name == text_col else F.col("doc")[name].alias(name) for name in docs.columns]
     )
 
@@ -102,17 +105,19 @@ def _data(text: Column) -> Column:
     return F.encode(F.coalesce(text, F.lit("")), "UTF-8")
 
 
-def _with_spans(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``rows`` with the ``starts`` and ``ends`` of what is to be cut, or nulls."""
-    keys = {
-        "text_key": F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))),
-        "id_key": F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)),
-    }
-    texts = rows.select(*[value.alias(name) for name, value in keys.items()], _data(F.col(text_col)).alias("data"))
-    texts = texts.where(F.octet_length("data") >= LENGTH)
-    firsts = texts.groupBy("text_key").agg(F.min("id_key").alias("id_key"))
+def _keys(id_col: str, text_col: str) -> list[Column]:
+    return [
+        F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id_key"),
+    ]
+
 
+def _with_spans(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``starts`` and ``ends`` of what is to be cut, or nulls."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.repartition(n, "text_key", "id_key")
+    texts = rows.select("text_key", "id_key", _data(F.col("text")).alias("data")).where(F.octet_length("data") >= LENGTH)
+    firsts = texts.groupBy("text_key").agg(F.min("id_key").alias("id_key"))
     shared = (
         texts.select("text_key", "data").mapInArrow(_fingerprints(n), "part int, text_keys binary, prints binary")
         .repartition(n, "part").mapInArrow(_shared, "text_key bigint, prints binary")
@@ -120,9 +125,12 @@ def _with_spans(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .join(firsts, "text_key")
     )
     # Copies have other ids than the first, so a text with many copies is no hot key.
-    stretches = texts.join(shared, ["text_key", "id_key"]).dropDuplicates(["text_key", "id_key"])
+    stretches = (
+        spread.join(shared, ["text_key", "id_key"]).dropDuplicates(["text_key", "id_key"])
+        .select("text_key", "id_key", "prints", _data(F.col("text")).alias("data"))
+    )
     spans = (
-        stretches.mapInArrow(_stretches, "print bigint, text_key bigint, id_key bigint, start int, data binary")
+        stretches.mapInArrow(_stretches(n), "print bigint, text_key bigint, id_key bigint, start int, data binary")
         .repartition(n, "print").mapInArrow(_repeats, "text_key bigint, id_key bigint, start int, end int")
         .groupBy("text_key", "id_key")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -133,8 +141,7 @@ def _with_spans(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .where("id_key > first").distinct()
         .select("text_key", "id_key", F.array(F.lit(0)).alias("starts"), F.array("size").alias("ends"))
     )
-    keyed = rows.withColumns(keys)
-    return keyed.join(spans.union(copies), ["text_key", "id_key"], "left")
+    return spread.join(spans.union(copies), ["text_key", "id_key"], "left")
 
 
 def _grams(data: np.ndarray, length: int) -> np.ndarray:
@@ -174,6 +181,15 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
 
 
+def _places(prints: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The task that compares a fingerprint, and 32 bits that tell it from others there.
+
+    The more tasks, the fewer fingerprints meet in one, so chance meetings stay as
+    rare in a large corpus; they only cost a comparison.
+    """
+    return (prints % np.uint64(n_parts)).astype(np.int32), (prints >> np.uint64(32)).astype(np.uint32)
+
+
 def _fingerprints(n_parts: int):
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +201,7 @@ def _fingerprints(n_parts: int):
                     found.append(values[_runs(values)])
                     keys.append(np.full(len(found[-1]), key))
             values, owners = np.concatenate(found or [np.zeros(0, np.uint64)]), np.concatenate(keys or [np.zeros(0, np.int64)])
-            parts = (values % np.uint64(n_parts)).astype(np.int64)
+            parts, values = _places(values, n_parts)
             order = np.argsort(parts, kind="stable")
             bounds = np.searchsorted(parts[order], np.arange(n_parts + 1))
             rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
@@ -205,8 +221,9 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The fingerprints of each text that another text has as well."""
     owners, values = [], []
     for batch in batches:
-        owners += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
-        values += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(2)]
+        for part, keys, prints in zip(*(column.to_pylist() for column in batch.columns)):
+            owners.append(np.frombuffer(keys, np.int64))
+            values.append(np.frombuffer(prints, np.uint32).astype(np.uint64) | np.uint64(part << 32))
     if not values:
         return
     owner, value = np.concatenate(owners), np.concatenate(values)
@@ -226,24 +243,31 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(n_parts: int):
     """The bytes of all strings with a shared fingerprint, in runs of one fingerprint."""
-    for batch in batches:
-        columns: list[list] = [[], [], [], [], []]
-        for row in batch.to_pylist():
-            data = row["data"]
-            values = _prints(np.frombuffer(data, np.uint8))
-            starts = _runs(values)
-            ends = np.r_[starts[1:], len(values)]
-            chosen = np.isin(values[starts], np.frombuffer(b"".join(row["prints"]), np.uint64))
-            for value, a, b in zip(values[starts[chosen]].view(np.int64).tolist(), starts[chosen].tolist(), ends[chosen].tolist()):
-                for column, item in zip(columns, (value, row["text_key"], row["id_key"], a, data[a : b + LENGTH - 1])):
-                    column.append(item)
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(columns, kinds)],
-            names=["print", "text_key", "id_key", "start", "data"],
-        )
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list] = [[], [], [], [], []]
+            for row in batch.to_pylist():
+                data = row["data"]
+                values = _prints(np.frombuffer(data, np.uint8))
+                starts = _runs(values)
+                ends = np.r_[starts[1:], len(values)]
+                part, rest = _places(values[starts], n_parts)
+                places = rest.astype(np.uint64) | part.astype(np.uint64) << np.uint64(32)
+                chosen = np.isin(places, np.frombuffer(b"".join(row["prints"]), np.uint64))
+                found = (values[starts].view(np.int64), starts, ends)
+                for value, a, b in zip(*(column[chosen].tolist() for column in found)):
+                    for column, item in zip(columns, (value, row["text_key"], row["id_key"], a, data[a : b + LENGTH - 1])):
+                        column.append(item)
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(columns, kinds)],
+                names=["print", "text_key", "id_key", "start", "data"],
+            )
+
+    return stretches
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
