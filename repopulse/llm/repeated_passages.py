@@ -37,6 +37,8 @@ GRAM = 16
 NO_ID = 2**63 - 1  # stands for a null id
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# Fingerprints and the texts they belong to, packed by the task that gets them.
+DEALT = "part int, text_keys binary, prints binary"
 REPORT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 )
@@ -119,9 +121,9 @@ def _with_spans(rows: DataFrame) -> DataFrame:
     texts = rows.select("text_key", "id_key", _data(F.col("text")).alias("data")).where(F.octet_length("data") >= LENGTH)
     firsts = texts.groupBy("text_key").agg(F.min("id_key").alias("id_key"))
     shared = (
-        texts.select("text_key", "data").mapInArrow(_fingerprints(n), "part int, text_keys binary, prints binary")
-        .repartition(n, "part").mapInArrow(_shared, "text_key bigint, prints binary")
-        .groupBy("text_key").agg(F.collect_list("prints").alias("prints"))
+        texts.select("text_key", "data").mapInArrow(_fingerprints(n), DEALT)
+        .repartition(n, "part").mapInArrow(_shared(n), DEALT)
+        .repartition(n, "part").mapInArrow(_by_text, "text_key bigint, prints binary")
         .join(firsts, "text_key")
     )
     # Copies have other ids than the first, so a text with many copies is no hot key.
@@ -190,6 +192,20 @@ def _places(prints: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
     return (prints % np.uint64(n_parts)).astype(np.int32), (prints >> np.uint64(32)).astype(np.uint32)
 
 
+def _dealt(parts: np.ndarray, owners: np.ndarray, values: np.ndarray, n_parts: int) -> pa.RecordBatch:
+    order = np.argsort(parts, kind="stable")
+    bounds = np.searchsorted(parts[order], np.arange(n_parts + 1))
+    rows = [(part, order[a:b]) for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([part for part, _ in rows], pa.int32()),
+            pa.array([owners[chosen].tobytes() for _, chosen in rows], pa.binary()),
+            pa.array([values[chosen].tobytes() for _, chosen in rows], pa.binary()),
+        ],
+        names=["part", "text_keys", "prints"],
+    )
+
+
 def _fingerprints(n_parts: int):
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,45 +218,47 @@ def _fingerprints(n_parts: int):
                     keys.append(np.full(len(found[-1]), key))
             values, owners = np.concatenate(found or [np.zeros(0, np.uint64)]), np.concatenate(keys or [np.zeros(0, np.int64)])
             parts, values = _places(values, n_parts)
-            order = np.argsort(parts, kind="stable")
-            bounds = np.searchsorted(parts[order], np.arange(n_parts + 1))
-            rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([p for p, _ in rows], pa.int32()),
-                    pa.array([owners[chosen].tobytes() for _, chosen in rows], pa.binary()),
-                    pa.array([values[chosen].tobytes() for _, chosen in rows], pa.binary()),
-                ],
-                names=["part", "text_keys", "prints"],
-            )
+            yield _dealt(parts, owners, values, n_parts)
 
     return fingerprints
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The fingerprints of each text that another text has as well."""
+def _shared(n_parts: int):
+    """The fingerprints that several texts have, packed for the tasks of those texts."""
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, values = [], []
+        for batch in batches:
+            for part, keys, prints in zip(*(column.to_pylist() for column in batch.columns)):
+                owners.append(np.frombuffer(keys, np.int64))
+                values.append(np.frombuffer(prints, np.uint32).astype(np.uint64) | np.uint64(part << 32))
+        if owners:
+            owner, value = _sorted_by(np.concatenate(values), np.concatenate(owners))[::-1]
+            starts = _runs(value)
+            several = np.minimum.reduceat(owner, starts) < np.maximum.reduceat(owner, starts)
+            chosen = np.repeat(several, np.diff(np.r_[starts, len(value)]))
+            owner, value = owner[chosen], value[chosen]
+            yield _dealt(owner % n_parts, owner, value, n_parts)
+
+    return shared
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All shared fingerprints of each text in one row."""
     owners, values = [], []
     for batch in batches:
-        for part, keys, prints in zip(*(column.to_pylist() for column in batch.columns)):
-            owners.append(np.frombuffer(keys, np.int64))
-            values.append(np.frombuffer(prints, np.uint32).astype(np.uint64) | np.uint64(part << 32))
-    if not values:
-        return
-    owner, value = np.concatenate(owners), np.concatenate(values)
-    order = np.argsort(value)
-    owner, value = owner[order], value[order]
-    starts = _runs(value)
-    several = np.minimum.reduceat(owner, starts) < np.maximum.reduceat(owner, starts)
-    chosen = np.repeat(several, np.diff(np.r_[starts, len(value)]))
-    owner, value = owner[chosen], value[chosen]
-    order = np.argsort(owner, kind="stable")
-    owner, value = owner[order], value[order]
-    if len(owner):
+        owners += [np.frombuffer(keys, np.int64) for keys in batch.column(1).to_pylist()]
+        values += [np.frombuffer(prints, np.uint64) for prints in batch.column(2).to_pylist()]
+    if owners:
+        owner, value = _sorted_by(np.concatenate(owners), np.concatenate(values))
         starts = _runs(owner)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(owner[starts]), pa.array([part.tobytes() for part in np.split(value, starts[1:])], pa.binary())],
-            names=["text_key", "prints"],
-        )
+        prints = [part.tobytes() for part in np.split(value, starts[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(owner[starts]), pa.array(prints, pa.binary())], names=["text_key", "prints"])
+
+
+def _sorted_by(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    return keys[order], others[order]
 
 
 def _stretches(n_parts: int):
@@ -256,7 +274,7 @@ def _stretches(n_parts: int):
                 ends = np.r_[starts[1:], len(values)]
                 part, rest = _places(values[starts], n_parts)
                 places = rest.astype(np.uint64) | part.astype(np.uint64) << np.uint64(32)
-                chosen = np.isin(places, np.frombuffer(b"".join(row["prints"]), np.uint64))
+                chosen = np.isin(places, np.frombuffer(row["prints"], np.uint64))
                 found = (values[starts].view(np.int64), starts, ends)
                 for value, a, b in zip(*(column[chosen].tolist() for column in found)):
                     for column, item in zip(columns, (value, row["text_key"], row["id_key"], a, data[a : b + LENGTH - 1])):
