@@ -1,17 +1,21 @@
 """Quality of documents by a Kneser-Ney model of trusted text.
 
-The model predicts each UTF-8 byte from the two before it, with interpolated
-modified Kneser-Ney smoothing.  Spark counts the trigrams of the trusted
-documents, sharded by trigram.  There are 2**24 trigrams of bytes at most, whatever the
-corpus, so the counts have a fixed bound, fit into one table of 64 MB, and documents are joined with
-them by position in that table, where they lie.
-
-A document is kept if its perplexity is no higher than a quantile of the trusted
-documents in its language.  Languages without trusted documents share the quantile of all.
+The model predicts each UTF-8 byte from the four before it, with interpolated
+modified Kneser-Ney smoothing.  Spark counts the five-byte strings ("grams") of all
+documents and how many of each are in trusted ones, and prices every gram once, by joins
+and windows over the table of distinct grams.  Documents then get the sum of their grams'
+log-probabilities.  Grams that make up at least one in ``COMMON`` of the corpus, of which
+there are ``COMMON`` at most, are summed where the document lies; the others are joined
+with the table of prices.
+
+A document is kept if its perplexity is no higher than a quantile of trusted documents in
+its language.  One trusted document in ``HOLD_OUT`` is kept from the model and sets these
+quantiles, as a model knows its own texts too well.  Languages without such documents share
+the quantile of all.
 
 Odd input: a null or empty text is scored on its end mark alone; a null language is a
-language; without any trusted document everything is kept; rows that repeat a
-document id are scored one by one.
+language; without any document held out everything is kept; rows that share a
+document id and a language are scored as one document.
 """
 
 from __future__ import annotations
@@ -20,13 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.session import work_dir
 
-TRIGRAMS = 1 << 24
+ORDER = 5
 QUANTILE = 0.995
+HOLD_OUT = 5
+COMMON = 1 << 21
+# Ids that are sent to every executor at most, about 64 MB; more are joined by a shuffle.
+BROADCAST_IDS = 1 << 22
+SLICE = 1 << 21
 
 
 def judge_documents(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -35,16 +45,16 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame, quantile: float = Q
     ``docs`` has the columns ``doc_id``, ``text`` and ``lang``; ``trusted_ids`` lists
     the documents to learn from as ``doc_id``.
     """
-    trusted_ids = trusted_ids.select("doc_id").distinct()
-    model = train(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"))
-    path = work_dir(docs.sparkSession, "perplexity")
-    score_documents(docs, model).write.parquet(path)
-    scored = docs.sparkSession.read.parquet(path)
+    read, path = docs.sparkSession.read, work_dir(docs.sparkSession, "perplexity")
+    marked = mark_trusted(docs, trusted_ids)
+    count_grams(marked).write.parquet(f"{path}/grams")
+    price_grams(read.parquet(f"{path}/grams")).write.parquet(f"{path}/prices")
+    score_documents(marked, read.parquet(f"{path}/prices")).write.parquet(f"{path}/scores")
+    scored = read.parquet(f"{path}/scores")
 
-    trusted = scored.join(trusted_ids, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
-    by_language = trusted.groupBy(F.col("lang").alias("language")).agg(limit)
-    overall = trusted.agg(limit.alias("overall"))  # one row
+    by_language = scored.where("held_out").groupBy(F.col("lang").alias("language")).agg(limit)
+    overall = scored.where("held_out").agg(limit.alias("overall"))  # one row
     threshold = F.coalesce("threshold", "overall")
     return (
         scored.join(by_language, F.col("lang").eqNullSafe(F.col("language")), "left")
@@ -56,77 +66,129 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame, quantile: float = Q
     )
 
 
-def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The log-probability of the last byte of every trigram."""
-    counts = (
-        trusted.select(F.col(text_col).alias("text")).mapInArrow(_count_trigrams, "trigram int, n bigint")
-        .groupBy("trigram").agg(F.sum("n").alias("n"))
-        .toArrow()
+def mark_trusted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``text`` and whether a trusted document is ``held_out``, null for others."""
+    ids = trusted_ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    ids = ids.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HOLD_OUT)) == 0)
+    if ids.count() <= BROADCAST_IDS:  # saves a shuffle of all texts
+        ids = F.broadcast(ids)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
+    return texts.join(ids, "doc_id", "left")
+
+
+def count_grams(marked: DataFrame) -> DataFrame:
+    """Every ``gram`` of the documents, how often it is ``seen``, and how often in ``trusted`` ones to learn from."""
+    learned = F.coalesce(~F.col("held_out"), F.lit(False)).alias("trusted")
+    counts = marked.select(learned, "text").mapInArrow(_count, "gram bigint, trusted boolean, n bigint")
+    in_trusted = F.when(F.col("trusted"), F.col("n")).otherwise(0)
+    return counts.groupBy("gram").agg(F.sum("n").alias("seen"), F.sum(in_trusted).alias("trusted"))
+
+
+def price_grams(grams: DataFrame) -> DataFrame:
+    """``gram``, ``seen`` and ``log_p``, the log-probability of its last byte after the others."""
+    # For each length, how often a gram occurs; below the longest, after how many different bytes.
+    levels = [grams.select("gram", F.col("trusted").alias("n"))]
+    for size in range(ORDER - 1, 0, -1):
+        levels.insert(0, levels[0].groupBy(_last(size).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")))
+
+    priced = None
+    for size, (level, discount) in enumerate(zip(levels, _discounts(levels)), start=1):
+        if priced is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            shorter = priced.select(F.col("gram").alias("suffix"), F.col("p").alias("shorter"))
+            level = level.withColumn("suffix", _last(size - 1)).join(shorter, "suffix")
+        same_context = Window.partitionBy(F.shiftright("gram", 8))  # 256 rows at most
+        total, left = F.sum("n").over(same_context), F.sum(discount).over(same_context)
+        p = (F.col("n") - discount + left * F.col("shorter")) / F.nullif(total, F.lit(0))
+        priced = level.select("gram", F.coalesce(p, "shorter").alias("p"))
+    return grams.select("gram", "seen").join(priced, "gram").select("gram", "seen", F.log("p").alias("log_p"))
+
+
+def score_documents(marked: DataFrame, prices: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``held_out`` and the ``perplexity`` per byte of every document."""
+    total = prices.agg(F.sum("seen")).first()[0] or 0
+    common = prices.where(F.col("seen") * COMMON >= total).select("gram", "log_p").toArrow()
+    shared = marked.sparkSession.sparkContext.broadcast(
+        (common["gram"].to_numpy(), common["log_p"].to_numpy().astype(np.float32))
     )
-    return kneser_ney(counts["trigram"].to_numpy(), counts["n"].to_numpy())
-
-
-def score_documents(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang`` and the ``perplexity`` per byte of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, log_p = shared.value
+        grams = pa.array(grams)
         for batch in batches:
-            trigrams, starts = _trigrams(batch.column(2))
-            sizes = np.diff(np.r_[starts, len(trigrams)])
-            sums = np.add.reduceat(shared.value[trigrams].astype(np.float64), starts) if len(starts) else np.zeros(0)
+            sums, sizes = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
+            rare_grams, rare_owners = [], []
+            for codes, owners in _grams(batch.column("text")):
+                found = pc.index_in(pa.array(codes), value_set=grams).fill_null(-1).to_numpy()
+                rare = found < 0
+                sums += np.bincount(owners[~rare], log_p[found[~rare]], len(batch))
+                sizes += np.bincount(owners, minlength=len(batch))
+                rare_grams.append(codes[rare])
+                rare_owners.append(owners[rare])
+            # One row for the document itself, under a number that is no gram, then one for each rare gram.
+            owners = np.concatenate([np.arange(len(batch)), *rare_owners])
+            n_rare = len(owners) - len(batch)
+            columns = batch.select(["doc_id", "lang", "held_out"]).take(pa.array(owners)).columns
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.exp(-sums / sizes))], names=["doc_id", "lang", "perplexity"]
+                [
+                    *columns,
+                    pa.array(np.concatenate([-1 - np.arange(len(batch)), *rare_grams])),
+                    pa.array(np.r_[sums, np.zeros(n_rare)]),
+                    pa.array(np.r_[sizes, np.zeros(n_rare, np.int64)]),
+                ],
+                names=["doc_id", "lang", "held_out", "gram", "known", "size"],
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").mapInArrow(
-        score, "doc_id bigint, lang string, perplexity double"
+    parts = marked.mapInArrow(
+        score, "doc_id bigint, lang string, held_out boolean, gram bigint, known double, size bigint"
+    )
+    log_likelihood = F.sum(F.col("known") + F.coalesce("log_p", F.lit(0.0)))
+    return (
+        parts.join(prices.select("gram", "log_p"), "gram", "left")
+        .groupBy("doc_id", "lang", "held_out")
+        .agg(F.exp(-log_likelihood / F.sum("size")).alias("perplexity"))
     )
 
 
-def kneser_ney(trigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney estimates from the counts of seen trigrams."""
-    pairs = np.unique(trigrams & 0xFFFF, return_counts=True)  # bytes that precede each pair
-    singles = np.unique(pairs[0] & 0xFF, return_counts=True)
-    uniform = np.full((1, 256), 1 / 256)
-    one = _interpolate(*singles, uniform, contexts=1)
-    two = _interpolate(*pairs, one, contexts=256)
-    return np.log(_interpolate(trigrams, counts, two, contexts=256**2)).astype(np.float32).reshape(-1)
-
-
-def _interpolate(grams: np.ndarray, counts: np.ndarray, lower: np.ndarray, contexts: int) -> np.ndarray:
-    """Probabilities by (context, byte), from those with a context shorter by a byte."""
-    of_counts = np.array([np.count_nonzero(counts == n) for n in (1, 2, 3, 4)], float)
-    y = of_counts[0] / max(of_counts[0] + 2 * of_counts[1], 1)
-    ratios = of_counts[1:] / np.maximum(of_counts[:-1], 1)
-    discounts = np.clip([n - (n + 1) * y * ratio for n, ratio in zip((1, 2, 3), ratios)], 0.1, (0.9, 1.9, 2.9))
-    discount = np.r_[0, discounts][np.minimum(counts, 3)]
-
-    context = grams >> 8
-    totals = np.bincount(context, counts, contexts)
-    left = np.bincount(context, discount, contexts)
-    # A context never seen leaves everything to the shorter one.
-    weight = np.where(totals > 0, left / np.maximum(totals, 1), 1).astype(np.float32)
-    table = (weight.reshape(-1, len(lower), 1) * lower.astype(np.float32)).reshape(-1, 256)
-    table[context, grams & 0xFF] += (counts - discount) / totals[context]
-    return table
-
-
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of all texts, each from two start marks to an end mark."""
-    data = [(text.as_py() or "").encode("utf-8") for text in texts]
-    sizes = np.array([len(text) for text in data], np.int64)
-    flat = np.frombuffer(b"\0\0" + b"\0\0\0".join(data) + b"\0", np.uint8).astype(np.int32)
-    codes = flat[:-2] << 16 | flat[1:-1] << 8 | flat[2:]
-    starts = np.cumsum(sizes + 3) - (sizes + 3)
-    inside = np.ones(len(codes), bool)
-    for offset in (1, 2):  # those that hold two texts
-        inside[starts[1:] - offset] = False
-    return codes[inside], np.cumsum(sizes + 1) - (sizes + 1)
-
-
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _last(size: int) -> Column:
+    """The last ``size`` bytes of the gram."""
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
+
+
+def _discounts(levels: list[DataFrame]) -> list[Column]:
+    """What smoothing takes from a count of 1, 2, and 3 or more, for each length of gram."""
+    discounts = []
+    for level in levels:
+        once, twice, thrice, four = level.agg(*[F.count_if(F.col("n") == n) for n in (1, 2, 3, 4)]).first()
+        y = once / max(once + 2 * twice, 1)
+        ratios = (twice / max(once, 1), thrice / max(twice, 1), four / max(thrice, 1))
+        taken = [min(max(n - (n + 1) * y * ratio, 0.1), n - 0.1) for n, ratio in zip((1, 2, 3), ratios)]
+        n = F.col("n")
+        discounts.append(F.when(n == 0, 0.0).when(n == 1, taken[0]).when(n == 2, taken[1]).otherwise(taken[2]))
+    return discounts
+
+
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of all texts, from start marks to an end mark, and the text of each, in slices."""
+    data = [bytes(ORDER - 1) + (text.as_py() or "").encode("utf-8") + b"\0" for text in texts]
+    flat = np.frombuffer(b"".join(data), np.uint8)
+    owners = np.repeat(np.arange(len(data), dtype=np.int32), [len(text) for text in data])
+    for start in range(0, len(flat) - ORDER + 1, SLICE):
+        stop = min(start + SLICE, len(flat) - ORDER + 1)
+        codes = np.zeros(stop - start, np.int64)
+        for offset in range(ORDER):
+            codes = codes << 8 | flat[start + offset : stop + offset]
+        first, last = owners[start:stop], owners[start + ORDER - 1 : stop + ORDER - 1]
+        inside = first == last
+        yield codes[inside], first[inside]
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if len(batch):
-            codes, counts = np.unique(_trigrams(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["trigram", "n"])
+        trusted = batch.column("trusted").to_numpy(zero_copy_only=False)
+        for codes, owners in _grams(batch.column("text")):
+            marked, n = np.unique(codes << 1 | trusted[owners], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(marked >> 1), pa.array((marked & 1).astype(bool)), pa.array(n)], names=["gram", "trusted", "n"]
+            )

@@ -128,10 +128,18 @@ def test_passages_equal_brute_force(spark, odd_docs, no_docs, items):
     assert decontamination.find_passages(no_docs, benchmark).count() == 0
 
 
-def test_perplexity_model_is_a_distribution_and_finds_strange_text(spark, no_docs):
-    codes, counts = np.unique(np.random.default_rng(1).integers(0, 1 << 24, 5000), return_counts=True)
-    sums = np.exp(perplexity.kneser_ney(codes, counts).reshape(-1, 256).astype(float)).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-5)
+def test_perplexity_model_is_a_distribution_and_finds_strange_text(spark, no_docs, monkeypatch):
+    random = np.random.default_rng(1)
+    grams = [
+        (int(context) << 8 | last, 1, int(n))
+        for context in random.integers(0, 1 << 32, 40)
+        for last, n in enumerate(random.poisson(0.1, 256))
+    ]
+    priced = perplexity.price_grams(spark.createDataFrame(grams, "gram long, seen long, trusted long")).collect()
+    sums = collections.Counter()
+    for row in priced:
+        sums[row.gram >> 8] += np.exp(row.log_p)
+    assert len(priced) == len(grams) and np.allclose(list(sums.values()), 1)
     words = SENTENCE.split()
     rows = [(i, " ".join(words[(i * j) % len(words)] for j in range(1, 60)), "en") for i in range(1, 200)]
     rows += [(1000, "%%## @@!! ~~^^ " * 20, "en"), (1001, None, None)]
@@ -139,6 +147,10 @@ def test_perplexity_model_is_a_distribution_and_finds_strange_text(spark, no_doc
     judged = {row.doc_id: row for row in perplexity.judge_documents(docs, docs.where("doc_id <= 100")).collect()}
     assert not judged[1000].kept and len(judged) == len(rows)
     assert sum(judged[i].kept for i in range(101, 200)) >= 90  # not seen in training
+    monkeypatch.setattr(perplexity, "COMMON", 1)  # every gram is joined
+    monkeypatch.setattr(perplexity, "SLICE", 100)
+    for row in perplexity.judge_documents(docs, docs.where("doc_id <= 100")).collect():
+        assert row.perplexity == pytest.approx(judged[row.doc_id].perplexity, rel=1e-5)
     assert perplexity.judge_documents(no_docs, no_docs).count() == 0
 
 
