@@ -2,7 +2,7 @@
 
 Landing files are named ``<folder>/raw_<entity>_history.csv`` or
 ``<folder>/raw_<entity>_YYYY-MM-DD.csv``.  They are processed history first,
-then by date; on one date the regular folder comes before ``incremental/``.
+then by date; on one date regular folders come before ``incremental/`` and ``updates/`` comes last.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 HISTORY_BATCH = "history"
 INCREMENTAL_FOLDER = "incremental"
+UPDATES_FOLDER = "updates"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,12 +44,13 @@ def file_order(path: Column | str) -> Column:
     """Sortable processing rank of a landing file (a long).
 
     History files rank 0; a dated file ranks ``YYYYMMDD * 10`` plus one for
-    the incremental folder, so on one date the regular folder comes first.
+    the incremental folder or two for the updates folder, so on one date regular folders come first.
     Names without a recognisable batch sort after everything else.
     """
     batch = file_batch(path)
     day = F.try_to_date(batch, "yyyy-MM-dd")
-    folder_rank = F.when(file_folder(path) == INCREMENTAL_FOLDER, 1).otherwise(0)
+    folder = file_folder(path)
+    folder_rank = F.when(folder == INCREMENTAL_FOLDER, 1).when(folder == UPDATES_FOLDER, 2).otherwise(0)
     day_rank = (
         F.when(batch == HISTORY_BATCH, F.lit(0))
         .when(day.isNotNull(), F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day))

@@ -7,7 +7,7 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import checks, landing, loads, models, pipeline
+from repopulse.plans import checks, landing, loads, models, pipeline, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -19,7 +19,7 @@ def _takes_a_folder(function: Callable) -> bool:
 # Every public function of these modules that takes (spark, data_dir).
 JOBS: dict[str, Job] = {
     name: function
-    for module in (checks, landing, loads, models, pipeline)
+    for module in (checks, landing, loads, models, pipeline, reports)
     for name, function in getmembers(module, isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_") and _takes_a_folder(function)
 }

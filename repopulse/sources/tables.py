@@ -16,6 +16,7 @@ LANDING_TABLES = (
     "raw_commits",
     "raw_pull_requests",
     "raw_issues",
+    "raw_pull_request_updates",
     "api_payloads",
     "tracked_repositories",
     "landing_files",
@@ -29,6 +30,7 @@ LANDING_SCHEMAS = {
     "raw_commits": ddl("raw_commits"),
     "raw_pull_requests": ddl("raw_pull_requests"),
     "raw_issues": ddl("raw_issues"),
+    "raw_pull_request_updates": ddl("raw_pull_requests"),
     "api_payloads": (
         "payload_id bigint, endpoint string, repo_full_name string, "
         "fetched_at timestamp_ntz, payload string"
