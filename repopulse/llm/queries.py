@@ -89,6 +89,8 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How well every document fits a model of the documents labelled good and not toxic."""
-    trusted = _table(spark, sf_dir, "labels").where("quality = 1 AND toxic = 0")
-    return perplexity.judge_documents(_table(spark, sf_dir, "documents"), trusted)
+    """How well every document fits models of the documents labelled good and not toxic, and toxic."""
+    labels = _table(spark, sf_dir, "labels")
+    return perplexity.judge_documents(
+        _table(spark, sf_dir, "documents"), labels.where("quality = 1 AND toxic = 0"), toxic_ids=labels.where("toxic = 1")
+    )

@@ -154,6 +154,26 @@ def test_perplexity_model_is_a_distribution_and_finds_strange_text(spark, no_doc
     assert perplexity.judge_documents(no_docs, no_docs).count() == 0
 
 
+def test_a_few_toxic_words_in_a_long_text_are_found(spark, monkeypatch):
+    # Made-up texts; the insults are invented for the test.
+    words = SENTENCE.split()
+    text = lambda i: [words[(i * j + j * j // 7) % len(words)] for j in range(1, 300)]
+    rude = lambda i: " ".join(text(i)[:150] + ["you", "stupid", "worthless", "clown"] + text(i)[150:])
+    rows = [(i, " ".join(text(i)), "en") for i in range(200)] + [(i, rude(i), "en") for i in range(1000, 1040)]
+    rows += [(1039, rude(1039), "en"), (1038, "short", "en"), (2000, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judge = lambda: perplexity.judge_documents(
+        docs, docs.where("doc_id < 150"), toxic_ids=docs.where("doc_id BETWEEN 1000 AND 1019")
+    ).collect()
+    judged = {row.doc_id: row for row in judge()}
+    assert not any(judged[i].kept for i in range(1020, 1040))  # not seen in training
+    assert sum(judged[i].kept for i in range(150, 200)) >= 45
+    monkeypatch.setattr(perplexity, "COMMON", 3000)  # some grams are joined, some not
+    monkeypatch.setattr(perplexity, "SLICE", 100)
+    for row in judge():
+        assert row.suspicion == pytest.approx(judged[row.doc_id].suspicion, rel=1e-4, abs=1e-4)
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     random = np.random.default_rng(3)
     for _ in range(300):
