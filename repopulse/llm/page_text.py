@@ -8,6 +8,11 @@ neighbour may carry the same story, and lines in elements that are never main
 text (navigation, forms, adverts, reader comments) go, since neighbours may differ there.
 Where a page has an article element, nothing outside it is main text.
 
+Elements that are never text are also known by class, id or role.  Such labels say nothing
+on the page's frame ("has-sidebar" on the body, "category-social" on an article), so
+they are ignored there, and on elements around the article if no article text is left
+otherwise.  An article inside another, such as a reader's comment, is judged by its labels.
+
 A line is the text of one block element: markup removed, character references
 decoded, white space reduced to single spaces.
 
@@ -46,6 +51,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset("article main".split())
+FRAME = frozenset("html body main article".split())
 NEVER_TEXT = frozenset("nav header footer aside form button select menu dialog head".split())
 NEVER_TEXT_LABELS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -110,11 +116,15 @@ def nearest_lines(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_lines(page: str) -> list[tuple[str, bool | None]]:
-    """The page's lines; true if in an article, false if in an element that is never text."""
+def page_lines(page: str, unlabelled: frozenset[int] = frozenset()) -> list[tuple[str, bool | None]]:
+    """The page's lines; true if in an article, false if in an element that is never text.
+
+    Labels are ignored on the elements that begin at the positions ``unlabelled``.
+    """
     lines: list[tuple[str, bool | None]] = []
     pieces: list[str] = []
-    opened: list[tuple[str, bool | None]] = []
+    opened: list[tuple[str, bool | None, int | None]] = []  # with the position of labelled elements
+    around: list[int] | None = None  # the labelled elements around the least hidden article
     kind = None
 
     def end_line() -> None:
@@ -134,19 +144,31 @@ def page_lines(page: str) -> list[tuple[str, bool | None]]:
             continue
         end_line()
         if not match[2]:
-            opened.append((name, _kind(name, match[4], kind)))
-        elif any(name == other for other, _ in opened):
+            framed = name in FRAME and not (name == "article" and any(other == name for other, *_ in opened))
+            labelled = not framed and match.start() not in unlabelled and _is_labelled(match[4])
+            if name in ARTICLE and not any(other in NEVER_TEXT for other, *_ in opened):
+                hiding = [start for *_, start in opened if start is not None]
+                if hiding and (around is None or len(hiding) < len(around)):
+                    around = hiding
+            opened.append((name, _kind(name, labelled, kind), match.start() if labelled else None))
+        elif any(name == other for other, *_ in opened):
             while opened.pop()[0] != name:
                 pass
         kind = opened[-1][1] if opened else None
     pieces.append(page[at:])
     end_line()
+    if around and not any(kind for _, kind in lines):
+        return page_lines(page, unlabelled | frozenset(around))
     return lines
 
 
-def _kind(name: str, attributes: str, outer: bool | None) -> bool | None:
+def _is_labelled(attributes: str) -> bool:
     labels = {label for found in LABEL.findall(attributes) for label in re.split(r"[\s_-]+", found.lower())}
-    if name in NEVER_TEXT or labels & NEVER_TEXT_LABELS:
+    return bool(labels & NEVER_TEXT_LABELS)
+
+
+def _kind(name: str, labelled: bool, outer: bool | None) -> bool | None:
+    if name in NEVER_TEXT or labelled:
         return False
     return True if name in ARTICLE and outer is not False else outer
 

@@ -202,6 +202,16 @@ def test_main_text_of_pages(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><article><p>Story</article><div class='sidebar'>Links</div>",
+    "<body><article class='post category-social'><p>Story<article class='comment'>Nice!</article></article>",
+    "<main><div class='has-sidebar'><article>Story</article><div id='comments'><article>Nice!</article></div></div></main>",
+    "<html class='no-cookie'><body id='page-header'><p>Story<div class='ad'>Buy</div>",
+])
+def test_labels_of_the_page_frame_hide_no_text(page):
+    assert page_text.extract(page, None) == "Story"
+
+
 def test_nearest_page_is_found_across_partitions(spark):
     rows = [("h", f"/{i // 2:04d}/{i}", i, [i]) for i in range(300)] + [("g", "/0000/1", 999, [999])]
     pages = spark.createDataFrame(rows, "host string, path string, page_key long, lines array<long>")
