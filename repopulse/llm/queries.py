@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from repopulse.llm import (
     decontamination,
+    exact_duplicates,
     near_duplicates,
     page_text,
     perplexity,
     pieces,
     quality_rules,
+    ranked_search,
     repeated_passages,
     sharding,
+    source_divergence,
     token_files,
     web_archive,
 )
@@ -94,3 +97,20 @@ def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return perplexity.judge_documents(
         _table(spark, sf_dir, "documents"), labels.where("quality = 1 AND toxic = 0"), toxic_ids=labels.where("toxic = 1")
     )
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, found through a new index of all documents."""
+    path = work_dir(spark, "search-index")
+    ranked_search.build_index(_table(spark, sf_dir, "documents"), path)
+    return ranked_search.search(spark, path, _table(spark, sf_dir, "benchmark"))
+
+
+def exact_document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The document that stays for every document and its exact copies."""
+    return exact_duplicates.exact_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources lie apart, and the terms that mark each source."""
+    return source_divergence.source_divergence(_table(spark, sf_dir, "documents"))
