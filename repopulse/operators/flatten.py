@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions import cut
+from repopulse.schemas import REPOSITORY_COLUMNS
 
 # Placeholder login the extractors write when an account is missing.
 MISSING_LOGIN = "unknown"
@@ -121,8 +122,8 @@ def _label_names() -> Column:
     return F.coalesce(F.to_json(names), F.lit("[]"))
 
 
-def flatten_repositories(payloads: DataFrame) -> DataFrame:
-    """22 repository landing columns (plus ``payload_id``)."""
+def flatten_repositories(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """22 repository landing columns (plus ``payload_id`` and the payload columns of ``keep``)."""
     p = parse_payloads(payloads, "repos").where("valid")
     counters = ("stargazers_count", "watchers_count", "forks_count", "open_issues_count", "size")
     flags = ("has_wiki", "has_pages", "archived", "disabled")
@@ -143,9 +144,23 @@ def flatten_repositories(payloads: DataFrame) -> DataFrame:
         F.when(_has("topics"), F.to_json(F.col("j.topics"))).otherwise(F.lit("[]")).alias("topics"),
         _default_if_absent("network_count", 0).cast("long").alias("network_count"),
         _default_if_absent("subscribers_count", 0).cast("long").alias("subscribers_count"),
+        *keep,
     )
 
 
+def daily_repository_snapshots(payloads: DataFrame) -> DataFrame:
+    """One snapshot per repository and day: its last response of that day, taken whole.
+
+    The repository is the one that was asked for, and the day that of the answer.  Of
+    responses at one time, the greatest ``payload_id`` counts.
+    """
+    rows = flatten_repositories(payloads, keep=("repo_full_name", "fetched_at"))
+    columns = ["payload_id", *REPOSITORY_COLUMNS]
+    last = F.max_by(F.struct(*columns), F.struct("fetched_at", "payload_id")).alias("last")
+    by_day = rows.groupBy("repo_full_name", F.to_date("fetched_at").alias("snapshot_date")).agg(last)
+    return by_day.select("repo_full_name", "snapshot_date", "last.*")
+
+
 def flatten_commits(payloads: DataFrame) -> DataFrame:
     """Seven commit landing columns (plus ``payload_id``).
 

@@ -95,11 +95,14 @@ def open_backlog_daily(issues: DataFrame, pull_requests: DataFrame, first: dt.da
 
 
 def contributor_retention(commits: DataFrame, pull_requests: DataFrame) -> DataFrame:
-    """Contributors by the month of their first activity, and how many of them are active in each later month."""
+    """Contributors by the month of their first activity, and how many of them are active in each later month.
+
+    Rows without a sha or number are no activity, as in the contributor dimension.
+    """
     month = lambda at: F.trunc(F.to_date(at), "month").alias("month")
     activity = (
-        commits.select(F.col("author_login").alias("login"), month("author_date"))
-        .unionByName(pull_requests.select(F.col("user_login").alias("login"), month("created_at")))
+        commits.where("sha IS NOT NULL").select(F.col("author_login").alias("login"), month("author_date"))
+        .unionByName(pull_requests.where("pr_number IS NOT NULL").select(F.col("user_login").alias("login"), month("created_at")))
         .where(_is_contributor("login") & F.col("month").isNotNull())
     )
     active = (

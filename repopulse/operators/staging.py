@@ -8,6 +8,7 @@ Repeated landing rows stay repeated; nothing here deduplicates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,18 +106,20 @@ def clean_issues(raw: DataFrame, keep_repo: bool = False) -> DataFrame:
     return kept.select(*cols)
 
 
-def latest_snapshots(raw: DataFrame) -> DataFrame:
+def latest_snapshots(raw: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
     """Each repository's row from the latest landing file that holds it.
 
     Files order history first, then by date (regular folder before
     ``incremental/``).  One partial + final aggregation on ``full_name``:
     ``max`` over a struct led by the file rank picks the latest file's row,
-    deterministically among different rows of that file.  Exact repeats
-    collapse.  ``source_file`` is dropped.
+    deterministically among different rows of that file: by the columns of
+    ``first_by``, then by all others.  Exact repeats collapse.  ``source_file``
+    is dropped.
     """
     value_cols = [c for c in BRONZE_TYPES["raw_repositories"] if c != "full_name"]
     ranked = F.struct(
         file_order("source_file").alias("_rank"),
+        *[F.col(c).alias(f"_by_{c}") for c in first_by],
         *[F.col(c) for c in value_cols],
     )
     latest = raw.groupBy("full_name").agg(F.max(ranked).alias("_latest"))

@@ -7,11 +7,14 @@ folder of the session's checkpoint root and return what they report.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repopulse.functions.files import HISTORY_BATCH
 from repopulse.operators import flatten, routing
-from repopulse.schemas import COMMIT_COLUMNS, LANDING_COLUMNS
+from repopulse.schemas import COMMIT_COLUMNS, LANDING_COLUMNS, REPOSITORY_DAILY_COLUMNS
 from repopulse.session import work_dir
 from repopulse.sources import csv as csvio
 from repopulse.sources.store import TableStore
@@ -112,6 +115,17 @@ def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_batches(spark, routed, out_dir, COMMIT_COLUMNS, routing.batch_spine(spark))
 
 
+def routed_entities(payloads: DataFrame, tracked: DataFrame) -> Iterator[tuple[str, DataFrame, list[str]]]:
+    """Each entity's flattened rows of tracked repositories with their ``batch``, and its landing columns."""
+    for entity, flattener in flatten.FLATTENERS.items():
+        rows = flattener(payloads)
+        repo_col = "full_name" if entity == "repositories" else "repo_full_name"
+        rows = routing.select_repositories(rows, tracked, column=repo_col)
+        route = ROUTE_COLUMNS[entity]
+        routed = routing.split_history_daily(rows, route) if route else rows.withColumn("batch", F.lit(HISTORY_BATCH))
+        yield entity, routed, [c for c in LANDING_COLUMNS[entity] if c in rows.columns]
+
+
 def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing files per entity and batch from tracked repositories' payloads."""
     payloads = _payloads(spark, data_dir)
@@ -120,16 +134,7 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     TableStore(spark, root).replace("invalid_payloads", flatten.invalid_payloads(payloads))
     spine = routing.batch_spine(spark)
     parts = []
-    for entity, flattener in flatten.FLATTENERS.items():
-        rows = flattener(payloads)
-        repo_col = "full_name" if entity == "repositories" else "repo_full_name"
-        rows = routing.select_repositories(rows, tracked, column=repo_col)
-        route = ROUTE_COLUMNS[entity]
-        if route is None:
-            routed = rows.withColumn("batch", F.lit("history"))
-        else:
-            routed = routing.split_history_daily(rows, route)
-        columns = [c for c in LANDING_COLUMNS[entity] if c in rows.columns]
+    for entity, routed, columns in routed_entities(payloads, tracked):
         manifest = _write_batches(spark, routed, f"{root}/{entity}", columns, spine)
         parts.append(manifest.select(F.lit(entity).alias("entity"), "batch", "rows"))
     out = parts[0]
@@ -138,6 +143,18 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def payload_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated repository snapshots from raw responses, also written as one landing CSV per day."""
+    payloads = _payloads(spark, data_dir)
+    root = work_dir(spark, "payload_daily_snapshots")
+    store = TableStore(spark, root)
+    store.replace("invalid_payloads", flatten.invalid_payloads(payloads))
+    snapshots = store.replace("snapshots", flatten.daily_repository_snapshots(payloads))
+    batches = snapshots.withColumn("batch", F.col("snapshot_date"))
+    csvio.write_csv(batches, f"{root}/repositories", REPOSITORY_DAILY_COLUMNS, partition_by=("batch",))
+    return snapshots
+
+
 def daily_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {
         "repositories": read_table(spark, data_dir, "raw_repositories"),

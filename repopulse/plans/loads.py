@@ -11,9 +11,10 @@ final table or its report.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions import file_folder
@@ -46,22 +47,12 @@ class BronzeLoader:
     from every row seen (CREATE / FULL); otherwise ``replace`` rebuilds it
     (REPLACE), ``append_new`` adds rows with new or NULL-part keys (APPEND)
     and ``upsert`` replaces rows by key (UPSERT).  A table with no landed
-    rows is skipped and keeps its stored data (SKIP).  Row counts come from
-    observations on the writes, so a run costs one job per table.
+    rows is skipped and keeps its stored data (SKIP).  Row counts come with
+    the writes, so a run costs one job per table.
     """
 
     def __init__(self, store: TableStore):
         self.store = store
-        self.counts: dict[str, int] = {}
-
-    def _write(self, name: str, df: DataFrame, run: int, append: bool) -> int:
-        obs = Observation(f"{name}_load_{run}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if append:
-            self.store.append(name, observed, run)
-        else:
-            self.store.replace(name, observed, run)
-        return int(obs.get["rows"])
 
     def load(
         self,
@@ -81,77 +72,81 @@ class BronzeLoader:
         """
         store = self.store
         if seen is None:
-            return LoadReport(run, name, "SKIP", self.counts.get(name, 0))
+            return LoadReport(run, name, "SKIP", store.state(name).row_count if store.exists(name) else 0)
         strategy = BRONZE_STRATEGIES[name]
         if full_refresh or not store.exists(name):
             mode = "FULL" if full_refresh else "CREATE"
-            self.counts[name] = self._write(name, seen, run, append=False)
+            store.replace(name, seen, run)
         elif strategy == "replace":
             mode = "REPLACE"
-            self.counts[name] = self._write(name, seen, run, append=False)
+            store.replace(name, seen, run)
         elif strategy == "append_new":
             mode = "APPEND"
             incoming = seen if candidates is None else candidates
             added = loading.new_rows(store.read(name), incoming, BRONZE_KEYS[name])
-            self.counts[name] = self.counts.get(name, 0) + self._write(name, added, run, append=True)
+            store.append(name, added, run)
         elif strategy == "upsert":
             mode = "UPSERT"
             merged = loading.upsert(store.read(name), seen, BRONZE_KEYS[name])
-            self.counts[name] = self._write(name, merged, run, append=False)
+            store.replace(name, merged, run)
         else:
             raise ValueError(f"unknown strategy {strategy!r}")
-        return LoadReport(run, name, mode, self.counts[name])
-
-
-def _landed(spark: SparkSession, data_dir: str, tables=BRONZE_TABLES) -> dict[str, DataFrame]:
-    """Bronze tables with the daily run that first sees each row's file."""
-    out = {}
-    for name in tables:
-        raw = read_table(spark, data_dir, name)
-        out[name] = raw.withColumn("_seen_by", daily_run("source_file"))
-    return out
-
-
-def _runs_with_files(landed: Mapping[str, DataFrame]) -> dict[str, set[int]]:
-    """First-seen runs that hold files, per table (a few dozen values)."""
-    parts = [df.select(F.lit(name).alias("t"), "_seen_by").distinct() for name, df in landed.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    out: dict[str, set[int]] = {name: set() for name in landed}
-    for r in union.collect():
-        out[r["t"]].add(r["_seen_by"])
-    return out
-
-
-def replay_daily_loads(
-    store: TableStore,
-    landed: Mapping[str, DataFrame],
-    runs: range = range(DAILY_RUNS),
-    full_refresh: bool = False,
-) -> list[LoadReport]:
-    """Run the daily job for each run; run k sees every file first seen by
-    runs 0..k and re-reads them all."""
-    with_files = _runs_with_files(landed)
+        return LoadReport(run, name, mode, store.state(name).row_count)
+
+
+class Landing:
+    """Landed rows of the bronze tables, by the daily run that first sees their file.
+
+    The files of each run are listed once, so a run's filter names its files and
+    reaches the Parquet scan.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self.tables = dict(tables)
+        self._files: dict[str, dict[int, list[str]]] = {name: {} for name in self.tables}
+        listed = None
+        for name, df in self.tables.items():
+            files = df.select(F.lit(name).alias("name"), "source_file").distinct()
+            listed = files if listed is None else listed.unionByName(files)
+        for row in listed.withColumn("run", daily_run("source_file")).collect():
+            self._files[row["name"]].setdefault(row["run"], []).append(row["source_file"])
+
+    def files(self, name: str, runs: range) -> list[str]:
+        """Files first seen by any of ``runs``."""
+        return [file for run in runs for file in self._files[name].get(run, ())]
+
+    def seen(self, name: str, run: int) -> DataFrame | None:
+        """All rows that run ``run`` sees, or ``None`` when it sees no file."""
+        files = self.files(name, range(run + 1))
+        return self.tables[name].where(F.col("source_file").isin(files)) if files else None
+
+    def candidates(self, name: str, run: int) -> DataFrame:
+        """The rows seen by ``run`` that an APPEND may still add: those of new files, and
+        those whose key has a NULL part."""
+        null_key = F.lit(False)
+        for key in BRONZE_KEYS[name]:
+            null_key = null_key | F.col(key).isNull()
+        new, old = self.files(name, range(run, run + 1)), self.files(name, range(run))
+        return self.tables[name].where(
+            F.col("source_file").isin(new) | (F.col("source_file").isin(old) & null_key)
+        )
+
+
+def landing_of(spark: SparkSession, data_dir: str, tables=BRONZE_TABLES) -> Landing:
+    return Landing({name: read_table(spark, data_dir, name) for name in tables})
+
+
+def load_run(store: TableStore, landing: Landing, run: int) -> list[LoadReport]:
+    """One daily run: load every table from the files seen so far, side by side."""
     loader = BronzeLoader(store)
-    reports = []
-    for run in runs:
-        for name, df in landed.items():
-            has_files = any(r <= run for r in with_files[name])
-            seen = df.where(F.col("_seen_by") <= run).drop("_seen_by") if has_files else None
-            candidates = None
-            if seen is not None and run > 0:
-                null_key = None
-                for k in BRONZE_KEYS[name]:
-                    c = F.col(k).isNull()
-                    null_key = c if null_key is None else null_key | c
-                candidates = df.where(
-                    (F.col("_seen_by") == run) | ((F.col("_seen_by") < run) & null_key)
-                ).drop("_seen_by")
-            reports.append(
-                loader.load(name, seen, run, full_refresh=full_refresh, candidates=candidates)
-            )
-    return reports
+
+    def load(name: str) -> LoadReport:
+        seen = landing.seen(name, run)
+        candidates = landing.candidates(name, run) if seen is not None and run > 0 else None
+        return loader.load(name, seen, run, candidates=candidates)
+
+    with ThreadPoolExecutor(len(landing.tables)) as jobs:
+        return list(jobs.map(load, landing.tables))
 
 
 def _report_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
@@ -162,36 +157,26 @@ def _report_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily ingest job over runs 0..41 and report every load."""
     root = work_dir(spark, "load_bronze")
-    reports = replay_daily_loads(TableStore(spark, root), _landed(spark, data_dir))
-    return _report_frame(spark, reports)
+    store, landing = TableStore(spark, root), landing_of(spark, data_dir)
+    return _report_frame(spark, [report for run in range(DAILY_RUNS) for report in load_run(store, landing, run)])
 
 
 def load_bronze_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every bronze table from all landed files."""
     root = work_dir(spark, "load_bronze_full_refresh")
-    landed = _landed(spark, data_dir)
     loader = BronzeLoader(TableStore(spark, root))
     reports = [
-        loader.load(name, df.drop("_seen_by"), 0, full_refresh=True) for name, df in landed.items()
+        loader.load(name, read_table(spark, data_dir, name), 0, full_refresh=True) for name in BRONZE_TABLES
     ]
     return _report_frame(spark, reports).select("table_name", "mode", "row_count")
 
 
-def resume_commit_loads(store: TableStore, landed_commits: DataFrame) -> DataFrame:
-    """Daily commit loading that resumes after the last committed run.
-
-    A stopped run left no data files, so the first run without a committed
-    write is redone; runs that appended nothing are redone harmlessly,
-    since their input and the stored keys are unchanged.
-    """
-    done = store.committed_runs("raw_commits")
-    start = (max(done) + 1) if done else 0
-    replay_daily_loads(store, {"raw_commits": landed_commits}, runs=range(start, DAILY_RUNS))
-    return store.read("raw_commits")
-
-
-def landed_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _landed(spark, data_dir, tables=("raw_commits",))["raw_commits"]
+def resume_loads(store: TableStore, landing: Landing) -> None:
+    """All daily runs after the last committed one, each committed when its loads are done."""
+    done = [state.last_run for state in store.tables.values()]
+    for run in range(max(done, default=-1) + 1, DAILY_RUNS):
+        load_run(store, landing, run)
+        store.commit()
 
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,13 +256,12 @@ def high_water_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "raw_commits", staging.clean_commits, COMMIT_KEYS, "author_date",
         "high_water_rejects",
     )
-    # One row per later landing file: bounded by the number of files.
     marks = spark.createDataFrame(
         [(e.source, e.mark) for e in merge.log if not e.first],
         "source_file string, high_water_mark timestamp_ntz",
     )
     commits = read_table(spark, data_dir, "raw_commits").where(F.col("sha").isNotNull())
-    later = commits.join(F.broadcast(marks), "source_file")
+    later = commits.join(marks, "source_file")
     rejected = later.where(
         F.col("author_date").isNull()
         | F.col("high_water_mark").isNull()

@@ -15,16 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.functions.dates import iso_timestamp_utc
 from repopulse.functions.files import HISTORY_BATCH
-from repopulse.operators import flatten, history, quality, routing, staging
+from repopulse.operators import flatten, history, quality, staging
 from repopulse.operators.incremental import IncrementalMerge
 from repopulse.plans import warehouse
+from repopulse.plans.landing import routed_entities
 from repopulse.plans.loads import COMMIT_KEYS, PULL_REQUEST_KEYS, BronzeLoader
 from repopulse.plans.models import AS_OF
 from repopulse.schemas import BRONZE_TYPES, LANDING_COLUMNS
 from repopulse.session import work_dir
 from repopulse.sources import csv as csvio
+from repopulse.sources.csv_folder import typed
 from repopulse.sources.landing import FIRST_DAILY_DAY, LANDING_FILE, LandedFiles, daily_run
 from repopulse.sources.store import TableStore
 from repopulse.sources.tables import read_table
@@ -39,33 +40,16 @@ ENTITY_TABLES = {
 
 def _bronze_typed(landed: DataFrame, table: str) -> DataFrame:
     """Landing text columns cast to the bronze types (lenient for dates)."""
-    cols = []
-    for name, dtype in BRONZE_TYPES[table].items():
-        if name not in landed.columns:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-        elif dtype == "timestamp_ntz":
-            cols.append(iso_timestamp_utc(F.col(name)).alias(name))
-        elif dtype == "date":
-            cols.append(F.try_to_date(F.col(name), "yyyy-MM-dd").alias(name))
-        elif dtype == "boolean":
-            cols.append(F.lower(F.col(name)).try_cast("boolean").alias(name))
-        else:
-            cols.append(F.col(name).try_cast(dtype).alias(name))
+    cols = [
+        (typed(F.col(name), dtype) if name in landed.columns else F.lit(None).cast(dtype)).alias(name)
+        for name, dtype in BRONZE_TYPES[table].items()
+    ]
     return landed.select(*cols, "source_file")
 
 
 def extract_to_landing(spark: SparkSession, payloads: DataFrame, tracked: DataFrame, root: str) -> None:
     """Write landing CSV files per entity and batch from API payloads."""
-    for entity, flattener in flatten.FLATTENERS.items():
-        rows = flattener(payloads)
-        repo_col = "full_name" if entity == "repositories" else "repo_full_name"
-        rows = routing.select_repositories(rows, tracked, column=repo_col)
-        if entity == "repositories":
-            routed = rows.withColumn("batch", F.lit(HISTORY_BATCH))
-        else:
-            date_col = "author_date" if entity == "commits" else "created_at"
-            routed = routing.split_history_daily(rows, date_col)
-        columns = [c for c in LANDING_COLUMNS[entity] if c in rows.columns]
+    for entity, routed, columns in routed_entities(payloads, tracked):
         csvio.write_csv(routed, f"{root}/{entity}", columns, partition_by=("batch",))
 
 

@@ -88,6 +88,15 @@ BRONZE_ENTITIES = {
     "raw_issues": "issues",
 }
 
+# Other names of columns in landing files, the preferred one first; a tuple joins columns with '/'.
+COLUMN_ALIASES = {
+    "raw_repositories": {"license_name": ("license_name", "license_spdx_id", "license_key", "license")},
+    "raw_pull_requests": {
+        "repo_full_name": ("repo_full_name", "full_name", ("owner_login", "repo_name")),
+        "user_login": ("user_login", "author_login", "login"),
+    },
+}
+
 
 def ddl(table: str, with_source_file: bool = True) -> str:
     """Spark DDL schema string of a bronze table."""

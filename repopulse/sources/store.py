@@ -4,36 +4,78 @@ Plain Parquet has no transactions, and overwriting a path while reading it
 destroys the data.  A table is a folder of versions, each a folder of runs:
 ``<root>/<table>/version=N/_run=K/``.
 
-- ``replace`` writes the new state as a fresh version and only then points
+- ``replace`` writes the new state as another version and only then points
   readers at it: a failed write leaves the previous version in place.
-- ``append`` writes one run folder into the current version.  Spark's file
-  commit makes a job's files visible only when the job commits, so a run is
-  either stored whole or has no data files; a redone run overwrites only its
-  own folder.
-- Versions and committed runs are read back with Spark's partition
-  discovery, which is how a restarted job finds where to resume.
+- ``append`` writes one run folder into the current version; a redone run
+  overwrites only its own folder.
+- ``commit`` records every table's version, last run, row count and high-water
+  mark in one small file.  A store opened with ``existing=True`` starts from the
+  last record, so whatever an unfinished run wrote is never read, and the next
+  write takes its place.  Superseded versions are overwritten in the same way.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RUN_COLUMN = "_run"
 VERSION_COLUMN = "version"
+COMMIT_LOG = "commit_log"
+COMMIT_SCHEMA = (
+    "commit bigint, table_name string, version int, last_run int, row_count bigint, high_water_mark timestamp_ntz"
+)
+
+
+@dataclass
+class TableState:
+    """What is known of a stored table without reading it."""
+
+    version: int
+    last_run: int
+    row_count: int | None = None
+    high_water_mark: dt.datetime | None = None
 
 
 class TableStore:
     """Tables kept as Parquet folders under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, existing: bool = False):
-        """A store under ``root``; ``existing=True`` reopens one written
-        before (versions and runs are then discovered from storage)."""
+        """A store under ``root``; ``existing=True`` goes on from its last commit."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.existing = existing
-        self._version: dict[str, int] = {}
+        self.tables: dict[str, TableState] = {}
+        self._commits = 0
+        if existing:
+            self._open_last_commit()
+        # Versions that must not be overwritten: those of the last commit and all written since.
+        self._kept = {name: {state.version} for name, state in self.tables.items()}
+
+    def _open_last_commit(self) -> None:
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMIT_LOG}").collect()
+        except AnalysisException:  # nothing committed yet
+            return
+        self._commits = max((row["commit"] for row in log), default=0)
+        for row in log:
+            if row["commit"] == self._commits and row["table_name"]:
+                self.tables[row["table_name"]] = TableState(*row[2:6])
+
+    def commit(self) -> None:
+        """Make all that was written so far what a reopened store starts from."""
+        number = self._commits + 1
+        rows = [
+            (number, name, s.version, s.last_run, s.row_count, s.high_water_mark) for name, s in self.tables.items()
+        ] or [(number, None, None, None, None, None)]
+        # One file, so the record appears at once; the record before it stays in the other folder.
+        record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        record.write.mode("overwrite").parquet(f"{self.root}/{COMMIT_LOG}/slot={number % 2}")
+        self._commits = number
+        self._kept = {name: {state.version} for name, state in self.tables.items()}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -44,37 +86,23 @@ class TableStore:
     def _run_dir(self, name: str, version: int, run: int) -> str:
         return f"{self._version_dir(name, version)}/{RUN_COLUMN}={run}"
 
-    def current_version(self, name: str) -> int | None:
-        """The newest version with data, discovered from storage once."""
-        if name not in self._version:
-            if not self.existing:
-                return None
-            try:
-                versions = self.spark.read.parquet(self.table_dir(name)).select(VERSION_COLUMN)
-                latest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
-            except AnalysisException:
-                latest = None
-            if latest is None:
-                return None
-            self._version[name] = int(latest)
-        return self._version[name]
-
-    def version_dir(self, name: str) -> str:
-        """Folder of the current version, runs as ``_run=K`` partitions."""
-        version = self.current_version(name)
-        if version is None:
+    def exists(self, name: str) -> bool:
+        return name in self.tables
+
+    def state(self, name: str) -> TableState:
+        if name not in self.tables:
             raise KeyError(f"table {name!r} has not been written")
-        return self._version_dir(name, version)
+        return self.tables[name]
 
-    def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+    def runs(self, name: str) -> DataFrame:
+        """The current version's rows with the run that wrote each, in ``_run``."""
+        state = self.state(name)
+        rows = self.spark.read.parquet(self._version_dir(name, state.version))
+        return rows.where(F.col(RUN_COLUMN) <= state.last_run)
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
-        version = self.current_version(name)
-        if version is None:
-            raise KeyError(f"table {name!r} has not been written")
-        return self.spark.read.parquet(self._version_dir(name, version)).drop(RUN_COLUMN)
+        return self.runs(name).drop(RUN_COLUMN)
 
     def read_before(self, name: str, run: int) -> DataFrame | None:
         """Rows of the current version written by runs before ``run``.
@@ -82,44 +110,52 @@ class TableStore:
         A replayed run computes its input against this, so redoing it gives
         the same rows as the first attempt.  ``None`` when nothing is stored.
         """
-        version = self.current_version(name)
-        if version is None:
+        if not self.exists(name):
             return None
-        runs = self.spark.read.parquet(self._version_dir(name, version))
-        return runs.where(F.col(RUN_COLUMN) < run).drop(RUN_COLUMN)
+        return self.runs(name).where(F.col(RUN_COLUMN) < run).drop(RUN_COLUMN)
 
     def replace(self, name: str, df: DataFrame, run: int = 0) -> DataFrame:
-        """Write ``df`` as the table's next version, then swap it in."""
-        version = (self.current_version(name) or 0) + 1
-        df.write.mode("overwrite").parquet(self._run_dir(name, version, run))
-        self._version[name] = version
+        """Write ``df`` as another version of the table, then swap it in."""
+        kept = self._kept.setdefault(name, set())
+        version = min(set(range(len(kept) + 1)) - kept)
+        rows = self._write(df, self._version_dir(name, version), run)
+        kept.add(version)
+        self.tables[name] = TableState(version, run, rows)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame, run: int) -> None:
-        """Add ``df`` as run ``run`` of the current version (one atomic job).
+    def append(self, name: str, df: DataFrame, run: int) -> int:
+        """Add ``df`` as run ``run`` of the current version (one atomic job); the number of its rows.
 
         Redoing a run replaces only that run's folder, so an interrupted and
         repeated run is stored once.
         """
-        version = self.current_version(name)
-        if version is None:
+        if not self.exists(name):
             self.replace(name, df, run)
-            return
-        df.write.mode("overwrite").parquet(self._run_dir(name, version, run))
-
-    def append_runs(self, name: str, df: DataFrame) -> None:
-        """Add several runs in one job: ``df`` carries the run number in its
+            return self.tables[name].row_count
+        state = self.tables[name]
+        if run <= state.last_run:
+            # A redone run: its rows are already part of the count.
+            state.row_count = None
+        rows = self._write(df, self._version_dir(name, state.version), run)
+        state.last_run = max(run, state.last_run)
+        if state.row_count is not None:
+            state.row_count += rows
+        return rows
+
+    def _write(self, df: DataFrame, folder: str, run: int) -> int:
+        written = Observation()
+        observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("overwrite").parquet(f"{folder}/{RUN_COLUMN}={run}")
+        return int(written.get["rows"])
+
+    def append_runs(self, name: str, df: DataFrame, last_run: int) -> None:
+        """Add several runs up to ``last_run`` in one job: ``df`` carries the run number in its
         ``_run`` column, and each run lands in its own run folder."""
-        version = self.current_version(name)
-        if version is None:
-            version = 1
-            self._version[name] = version
-        df.write.mode("append").partitionBy(RUN_COLUMN).parquet(self._version_dir(name, version))
-
-    def committed_runs(self, name: str) -> list[int]:
-        """Runs of the current version whose write committed."""
-        version = self.current_version(name)
-        if version is None:
-            return []
-        runs = self.spark.read.parquet(self._version_dir(name, version)).select(RUN_COLUMN)
-        return sorted(r[0] for r in runs.distinct().collect())
+        if not self.exists(name):
+            kept = self._kept.setdefault(name, set())
+            version = min(set(range(len(kept) + 1)) - kept)
+            kept.add(version)
+            self.tables[name] = TableState(version, last_run)
+        state = self.tables[name]
+        df.write.mode("append").partitionBy(RUN_COLUMN).parquet(self._version_dir(name, state.version))
+        state.last_run, state.row_count = max(last_run, state.last_run), None
