@@ -19,6 +19,7 @@ rows and null ids pass through.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -27,25 +28,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.llm.packed_terms import slices
+
+SLICE_BYTES = 4 << 20  # text encoded at once
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
-def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the ``pieces`` of every document, as ids of the model."""
+def encode_documents(
+    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
+    """``doc_id`` and the ``pieces`` of every document, as ids of the model.
+
+    With ``decoded``, also the ``text`` that they stand for, from the same worker.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model_file)
         for batch in batches:
-            coded = coder.encode([text.as_py() or "" for text in batch.column(1)])
-            ends = np.cumsum([0, *map(len, coded)]) // 4
-            pieces = pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32))
-            )
-            yield pa.RecordBatch.from_arrays([batch.column(0), pieces], names=["doc_id", "pieces"])
+            for part in slices(batch, "text", SLICE_BYTES):
+                coded = coder.encode(part.column("text").to_pylist())
+                ends = np.cumsum([0, *map(len, coded)]) // 4
+                ids = np.frombuffer(b"".join(coded), np.int32)
+                columns = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+                if decoded:
+                    columns.append(pa.array([coder.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "pieces", "text"][: len(columns)])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, "doc_id bigint, pieces array<int>")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    return rows.mapInArrow(encode, "doc_id bigint, pieces array<int>" + ", text string" * decoded)
 
 
 def decode_documents(coded: DataFrame, model_file: str) -> DataFrame:
@@ -59,8 +70,10 @@ def decode_documents(coded: DataFrame, model_file: str) -> DataFrame:
 
 
 class PieceCoder:
-    MOST_WORDS = 600_000
-    MOST_PAIRS = 1_000_000
+    # Two generations of words, and the pairs, take about 50 megabytes each.
+    CACHE_BYTES = 50 << 20
+    WORD_BYTES = 200  # what Python needs for a word's entry besides its characters and pieces
+    MOST_PAIRS = 200_000
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -78,14 +91,21 @@ class PieceCoder:
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
+        self.size = 0
         self.apart: dict[tuple[str, str], bool] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The piece ids of each text, as 32-bit integers."""
         marked = [MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        if len(self.words) > self.MOST_WORDS:
-            self.words.clear()
-        self._walk(sorted(set(chain.from_iterable(marked)) - self.words.keys()))
+        if self.size > self.CACHE_BYTES:
+            # Words still in use come back from the older ones; the others go the next time.
+            self.words, self.older_words, self.size = {}, self.words, 0
+        new = set(chain.from_iterable(marked)) - self.words.keys()
+        known = new & self.older_words.keys()
+        self.words.update((word, self.older_words[word]) for word in known)
+        self._walk(sorted(new - known))
+        self.size += sum(self.WORD_BYTES + len(word) + len(self.words[word]) for word in new)
         return [b"".join(map(self.words.__getitem__, words)) for words in marked]
 
     def decode(self, pieces) -> str:
@@ -94,6 +114,7 @@ class PieceCoder:
 
     def _walk(self, words: list[str]) -> None:
         """Encode sorted words, each from where it leaves its predecessor."""
+        ids, apart, longest = self.ids, self.apart, self.longest
         before, last = "", [""]  # last[i]: the last piece of the first i characters
         for word in words:
             shared = 0
@@ -103,24 +124,24 @@ class PieceCoder:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_piece(word, end, last))
+                for start in range(max(0, end - longest), end - 1):
+                    piece = word[start:end]
+                    if piece in ids:
+                        pair = last[start], piece
+                        if apart[pair] if pair in apart else self._stay_apart(pair):
+                            break
+                else:
+                    piece = word[end - 1]
+                last.append(piece)
             self.words[word] = self._trace(last)
             before = word
 
-    def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        for start in range(max(0, end - self.longest), end - 1):
-            piece = word[start:end]
-            if piece in self.ids and self._stay_apart(last[start], piece):
-                return piece
-        return word[end - 1]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > self.MOST_PAIRS:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merged(left + right) == [x for x in (left, right) if x]
-        return known
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether the model leaves two pieces apart when it sees only them."""
+        if len(self.apart) > self.MOST_PAIRS:
+            self.apart.clear()
+        self.apart[pair] = self.merged("".join(pair)) == [piece for piece in pair if piece]
+        return self.apart[pair]
 
     def merged(self, text: str) -> list[str]:
         """The text's pieces by definition: join the best-scored neighbours, again and again."""
@@ -142,7 +163,7 @@ class PieceCoder:
             else:
                 found += [self.byte_ids[value] for value in reversed(piece.encode("utf-8"))]
             end -= len(piece)
-        return np.array(found[::-1], np.int32).tobytes()
+        return array("i", found[::-1]).tobytes()
 
 
 _CODERS: dict[str, PieceCoder] = {}

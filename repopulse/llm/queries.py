@@ -74,7 +74,7 @@ def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.decode_documents(pieces.encode_documents(_table(spark, sf_dir, "documents"), model), model)
+    return pieces.encode_documents(_table(spark, sf_dir, "documents"), model, decoded=True)
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
