@@ -48,9 +48,11 @@ def source_divergence(
         ]
     )
     path = work_dir(spark, "vocabulary")
-    _vocabulary(rows).write.parquet(path)
-    vocabulary = spark.read.parquet(path)
-    sources = _sources(rows, vocabulary)
+    _vocabulary(rows).write.parquet(f"{path}/terms")
+    vocabulary = spark.read.parquet(f"{path}/terms")
+    # Read back from a file, its size is known and Spark can broadcast it to a language's many terms.
+    _sources(rows, vocabulary).write.parquet(f"{path}/sources")
+    sources = spark.read.parquet(f"{path}/sources")
     shares = _shares(vocabulary, sources)
     return _pairs(shares, sources).unionByName(_characteristic_terms(shares))
 
@@ -74,7 +76,7 @@ def _sources(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     every = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
     entries = F.array_sort(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total"))))
     kept = vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("count").alias("lang_total"))
-    return every.groupBy("lang").agg(entries.alias("sources")).join(kept, "lang", "left").checkpoint()
+    return every.groupBy("lang").agg(entries.alias("sources")).join(kept, "lang", "left")
 
 
 def _shares(vocabulary: DataFrame, sources: DataFrame) -> DataFrame:
