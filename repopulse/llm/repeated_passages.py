@@ -65,7 +65,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *_keys(id_col, text_col))
     # Only the text and its keys, so that one shuffle of the texts serves both joins.
     doc_id = F.when(F.col("id_key") < NO_ID, F.col("id_key"))
-    return _with_spans(rows.select("text_key", "id_key", "text")).select(
+    return _with_spans(rows.select("text_key", "id_key", "text"), F.col("text")).select(
         doc_id.alias("doc_id"), _data(F.col("text")).alias("data"), "starts", "ends"
     ).mapInArrow(report, REPORT)
 
@@ -86,8 +86,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.when(F.col("starts").isNull(), F.col("doc")[text_col]).otherwise(
         without(F.coalesce(F.col("doc")[text_col], F.lit("")), F.coalesce("starts", F.array()), F.coalesce("ends", F.array()))
     )
-    packed = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), *_keys(id_col, text_col))
-    return _with_spans(packed).select(
+    packed = docs.select(F.struct("*").alias("doc"), *_keys(id_col, text_col))
+    return _with_spans(packed, F.col("doc")[text_col]).select(
         *[text.alias(name) if name == text_col else F.col("doc")[name].alias(name) for name in docs.columns]
     )
 
@@ -114,11 +114,11 @@ def _keys(id_col: str, text_col: str) -> list[Column]:
     ]
 
 
-def _with_spans(rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``starts`` and ``ends`` of what is to be cut, or nulls."""
+def _with_spans(rows: DataFrame, text: Column) -> DataFrame:
+    """``rows`` with the ``starts`` and ``ends`` of what is to be cut from their ``text``, or nulls."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = rows.repartition(n, "text_key", "id_key")
-    texts = rows.select("text_key", "id_key", _data(F.col("text")).alias("data")).where(F.octet_length("data") >= LENGTH)
+    texts = rows.select("text_key", "id_key", _data(text).alias("data")).where(F.octet_length("data") >= LENGTH)
     firsts = texts.groupBy("text_key").agg(F.min("id_key").alias("id_key"))
     shared = (
         texts.select("text_key", "data").mapInArrow(_fingerprints(n), DEALT)
@@ -129,7 +129,7 @@ def _with_spans(rows: DataFrame) -> DataFrame:
     # Copies have other ids than the first, so a text with many copies is no hot key.
     stretches = (
         spread.join(shared, ["text_key", "id_key"]).dropDuplicates(["text_key", "id_key"])
-        .select("text_key", "id_key", "prints", _data(F.col("text")).alias("data"))
+        .select("text_key", "id_key", "prints", _data(text).alias("data"))
     )
     spans = (
         stretches.mapInArrow(_stretches(n), "print bigint, text_key bigint, id_key bigint, start int, data binary")
