@@ -50,6 +50,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.tables: dict[str, TableState] = {}
         self._commits = 0
+        self._reopened = existing
         if existing:
             self._open_last_commit()
         # Versions that must not be overwritten: those of the last commit and all written since.
@@ -116,13 +117,22 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, run: int = 0) -> DataFrame:
         """Write ``df`` as another version of the table, then swap it in."""
-        kept = self._kept.setdefault(name, set())
-        version = min(set(range(len(kept) + 1)) - kept)
+        version = self._free_version(name)
         rows = self._write(df, self._version_dir(name, version), run)
-        kept.add(version)
+        self._kept[name].add(version)
         self.tables[name] = TableState(version, run, rows)
         return self.read(name)
 
+    def _free_version(self, name: str) -> int:
+        """A version that nobody reads, emptied of superseded or unfinished runs."""
+        kept = self._kept.setdefault(name, set())
+        version = min(set(range(len(kept) + 1)) - kept)
+        if self._reopened or self._commits:
+            nothing = self.spark.createDataFrame([], f"nothing int, {RUN_COLUMN} int")
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(RUN_COLUMN).parquet(self._version_dir(name, version))
+        return version
+
     def append(self, name: str, df: DataFrame, run: int) -> int:
         """Add ``df`` as run ``run`` of the current version (one atomic job); the number of its rows.
 
@@ -152,9 +162,8 @@ class TableStore:
         """Add several runs up to ``last_run`` in one job: ``df`` carries the run number in its
         ``_run`` column, and each run lands in its own run folder."""
         if not self.exists(name):
-            kept = self._kept.setdefault(name, set())
-            version = min(set(range(len(kept) + 1)) - kept)
-            kept.add(version)
+            version = self._free_version(name)
+            self._kept[name].add(version)
             self.tables[name] = TableState(version, last_run)
         state = self.tables[name]
         df.write.mode("append").partitionBy(RUN_COLUMN).parquet(self._version_dir(name, state.version))

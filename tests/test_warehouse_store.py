@@ -55,9 +55,9 @@ def test_superseded_versions_are_overwritten(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for n in range(6):
         store = reopened(store)
-        store.replace("t", spark.range(n))
+        store.replace("t", spark.range(n, 2 * n), run=n)
         store.commit()
-        assert len(numbers(reopened(store))) == n
+        assert numbers(reopened(store)) == list(range(n, 2 * n))
     assert len(list((tmp_path / "t").glob("version=*"))) == 2
 
 
@@ -110,3 +110,7 @@ def test_a_stopped_day_changes_nothing(spark, tmp_path, made_up_landing, monkeyp
         (0, 3, at(1, 3)), (1, 3, at(1, 3)), (2, 4, at(3, 5))
     ]
     assert [rows for _, name, rows, _ in smooth if name == "snap_repositories"] == [1, 2, 3]
+    stored = TableStore(spark, str(tmp_path / "stopped"), existing=True)
+    assert [(name, stored.read(name).count()) for name, state in stored.tables.items() if not name.startswith("stg_")] == [
+        (name, state.row_count) for name, state in stored.tables.items() if not name.startswith("stg_")
+    ]
