@@ -136,17 +136,17 @@ def landing_of(spark: SparkSession, data_dir: str, tables=BRONZE_TABLES) -> Land
     return Landing({name: read_table(spark, data_dir, name) for name in tables})
 
 
-def load_run(store: TableStore, landing: Landing, run: int) -> list[LoadReport]:
-    """One daily run: load every table from the files seen so far, side by side."""
-    loader = BronzeLoader(store)
+def load_table(store: TableStore, landing: Landing, run: int, name: str) -> LoadReport:
+    """Load one table from the files that a daily run sees."""
+    seen = landing.seen(name, run)
+    candidates = landing.candidates(name, run) if seen is not None and run > 0 else None
+    return BronzeLoader(store).load(name, seen, run, candidates=candidates)
 
-    def load(name: str) -> LoadReport:
-        seen = landing.seen(name, run)
-        candidates = landing.candidates(name, run) if seen is not None and run > 0 else None
-        return loader.load(name, seen, run, candidates=candidates)
 
+def load_run(store: TableStore, landing: Landing, run: int) -> list[LoadReport]:
+    """One daily run: load every table from the files seen so far, side by side."""
     with ThreadPoolExecutor(len(landing.tables)) as jobs:
-        return list(jobs.map(load, landing.tables))
+        return list(jobs.map(lambda name: load_table(store, landing, run, name), landing.tables))
 
 
 def _report_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
