@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from repopulse.operators import history, loading
-from repopulse.operators.incremental import IncrementalMerge
+from repopulse.operators.incremental import IncrementalMerge, one_row_per_key
 from repopulse.sources.store import TableStore
 
 SCHEMA = "sha string, v int"
@@ -103,3 +103,8 @@ def test_backfill_equals_file_by_file_merges(spark, sf_dir, tmp_path):
         loop = _merged(spark, sf_dir, tmp_path / f"{table}-{ts_col}", table, clean, keys, ts_col, False)
         once = _merged(spark, sf_dir, tmp_path / f"{table}-{ts_col}", table, clean, keys, ts_col, True)
         assert loop == once
+
+
+def test_the_newest_row_of_a_key_wins_before_other_columns(spark):
+    rows = spark.createDataFrame([("a", "z/z", d(1)), ("a", "b/b", d(2)), ("a", "a/a", d(2))], "sha string, repo string, at timestamp_ntz")
+    assert [tuple(r) for r in one_row_per_key(rows, ("sha",), "at").collect()] == [("a", "b/b", d(2))]

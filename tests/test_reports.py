@@ -94,3 +94,12 @@ def test_repository_bus_factor(spark):
 def test_issue_label_report(spark):
     found = {tuple(row) for row in reports.issue_label_report(issues(spark)).collect()}
     assert found == {("bug", 2, 0, 1, 26.5), ("Bug", 1, 0, 1, 48.0), (None, 2, 2, 1, None)}
+
+
+def test_rows_without_a_key_are_no_activity(spark):
+    commits = spark.createDataFrame(
+        [("a", "ann", jan(5)), (None, "bob", jan(5)), (None, "ann", jan(5, month=2))], "sha string, author_login string, author_date timestamp_ntz"
+    )
+    pulls = spark.createDataFrame([(None, "eve", jan(6))], "pr_number long, user_login string, created_at timestamp_ntz")
+    found = reports.contributor_retention(commits, pulls).collect()
+    assert [tuple(row) for row in found] == [(dt.date(2026, 1, 1), 0, 1, 1, 1.0)]
