@@ -14,8 +14,9 @@ Everything is keyed by a digest of the text: equal documents are examined once,
 and the result doesn't depend on their ids.
 
 Odd input: a null or wordless text has no words and no hits; a null or wordless
-item has no window; rows that repeat a document id get a row each; an empty
-benchmark leaves every document clean.
+item has no window; rows that repeat a document id get a row each; items that share an
+id count as one item with several texts, and items without an id share the empty one;
+an empty benchmark leaves every document clean.
 """
 
 from __future__ import annotations
@@ -71,7 +72,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "
 
 def _passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``digest``, ``n_hit`` and the sorted ``items`` of texts with a passage."""
-    items = benchmark.withColumn("words", _words(F.col("text"))).where(F.size("words") > 0)
+    items = benchmark.select(
+        F.coalesce("item_id", F.lit("")).alias("item_id"), _words(F.col("text")).alias("words")
+    ).where(F.size("words") > 0)
     items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
     # At most WINDOW different lengths, and usually one.
     lengths = sorted(row[0] for row in items.select("length").distinct().collect())
@@ -81,8 +84,13 @@ def _passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_windows = _each_length(
         lengths, lambda n: F.when(F.col("length") == n, _windows(F.col("words"), n))
     )
-    item_windows = items.select("item_id", F.explode(item_windows).alias("w")).select("item_id", "w.*")
-    fingerprints = item_windows.select("fingerprint").distinct()
+    # One row for each passage, however many items share it.
+    passages = (
+        items.select("item_id", "words", F.explode(item_windows).alias("w"))
+        .groupBy(_passage("words", "w.start", "w.end").alias("passage"), "w.fingerprint")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+    )
+    fingerprints = passages.select("fingerprint").distinct()
 
     hits = (
         texts.withColumn("words", _words(F.col("text")))
@@ -100,15 +108,11 @@ def _passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("words", _words(F.col("text")))
         .select("digest", "words", F.explode(around_hits).alias("w"))
         .select("digest", "w.start", "w.end", _passage("words", "w.start", "w.end").alias("passage"))
-        .join(
-            items.join(item_windows, "item_id")
-            .select("item_id", _passage("words", "start", "end").alias("passage")).distinct(),
-            "passage",
-        )
+        .join(passages.drop("fingerprint"), "passage")
     )
     return spans.groupBy("digest").agg(
         _covered(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
-        F.array_sort(F.collect_set("item_id")).alias("items"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items"),
     )
 
 

@@ -3,10 +3,10 @@
 Pages of a site share their menus, notices and footers.  Every page is paired with the
 page of the same host whose URL path is nearest to its own, the two are aligned
 line by line by their longest common subsequence, and the lines that they share are
-deleted.  Two corrections follow: lines inside an article element stay, since a
-neighbour may carry the same story, and lines in elements that are never main
-text (navigation, forms, adverts, reader comments) go, since neighbours may differ there.
-Where a page has an article element, nothing outside it is main text.
+deleted.  Two corrections follow: lines in elements that are never main text
+(navigation, forms, adverts, reader comments) go, since neighbours may differ there,
+and shared lines inside an article element come back, since a neighbour may carry the
+same story.  Where a page without any neighbour has an article element, that is its text.
 
 Elements that are never text are also known by class, id or role.  Such labels say nothing
 on the page's frame ("has-sidebar" on the body, "category-social" on an article), so
@@ -36,6 +36,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repopulse.session import checkpoint_root
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -52,6 +54,19 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset("article main".split())
 FRAME = frozenset("html body main article".split())
+# Elements whose end tag may be missing: they end where one of these begins.
+PARAGRAPH_ENDS = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre search section summary table ul".split()
+)
+CELLS, GROUPS = frozenset("td th".split()), frozenset("thead tbody tfoot".split())
+ENDED_BY = {
+    **{name: frozenset(["p"]) for name in PARAGRAPH_ENDS},
+    "li": frozenset("p li".split()), "dt": frozenset("p dt dd".split()), "dd": frozenset("p dt dd".split()),
+    "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}, **{name: CELLS | GROUPS | {"tr"} for name in GROUPS},
+}
+# Nothing outside these ends with an element inside them.
+ENCLOSING = frozenset("ol ul dl table td th button article section aside nav main body".split())
 NEVER_TEXT = frozenset("nav header footer aside form button select menu dialog head".split())
 NEVER_TEXT_LABELS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -84,6 +99,7 @@ def main_text(
 
 def nearest_lines(pages: DataFrame) -> DataFrame:
     """For each ``page_key``, the lines of the page with the nearest path on its host."""
+    checkpoint_root(pages.sparkSession)
     order = ["host", "path", "page_key"]
     ranged = pages.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
     page = F.struct(*order, "lines")
@@ -144,6 +160,8 @@ def page_lines(page: str, unlabelled: frozenset[int] = frozenset()) -> list[tupl
             continue
         end_line()
         if not match[2]:
+            del opened[_still_open(name, [other for other, *_ in opened]) :]
+            kind = opened[-1][1] if opened else None
             framed = name in FRAME and not (name == "article" and any(other == name for other, *_ in opened))
             labelled = not framed and match.start() not in unlabelled and _is_labelled(match[4])
             if name in ARTICLE and not any(other in NEVER_TEXT for other, *_ in opened):
@@ -162,6 +180,17 @@ def page_lines(page: str, unlabelled: frozenset[int] = frozenset()) -> list[tupl
     return lines
 
 
+def _still_open(name: str, opened: list[str]) -> int:
+    """How many of the ``opened`` elements go on when an element ``name`` begins."""
+    ended, count = ENDED_BY.get(name, ()), len(opened)
+    for i in reversed(range(len(opened))):
+        if opened[i] in ended:
+            count = i
+        elif opened[i] in ENCLOSING:
+            break
+    return count
+
+
 def _is_labelled(attributes: str) -> bool:
     labels = {label for found in LABEL.findall(attributes) for label in re.split(r"[\s_-]+", found.lower())}
     return bool(labels & NEVER_TEXT_LABELS)
@@ -201,11 +230,11 @@ def common_lines(lines: list[int], others: list[int]) -> set[int]:
 
 def extract(page: str, nearest: list[int] | None) -> str:
     lines = page_lines(page)
+    if nearest is None and any(kind for _, kind in lines):
+        return "\n".join(text for text, kind in lines if kind)
     shared = common_lines([_hash(text) for text, _ in lines], nearest or [])
-    has_article = any(kind for _, kind in lines)
     return "\n".join(
-        text for i, (text, kind) in enumerate(lines)
-        if kind or (kind is None and not has_article and i not in shared)
+        text for i, (text, kind) in enumerate(lines) if kind is not False and (kind or i not in shared)
     )
 
 

@@ -57,33 +57,29 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more in the text.
 
-    Each window becomes one number: its hash above, its position in the lowest
-    ``bits``.  After sorting, equal windows are neighbours.
+    Each window becomes its 64-bit hash and its position.  After sorting, equal windows
+    are neighbours.
     """
 
     def count(w: Column) -> Column:
         n = F.greatest(F.size(w) - 2, F.lit(0))
-        return bound(F.char_length(F.bin(n)), lambda bits: bound(windows(w, n, bits), lambda x: covered(x, bits)))
+        return bound(windows(w, n), covered)
 
-    def windows(w: Column, n: Column, bits: Column) -> Column:
+    def windows(w: Column, n: Column) -> Column:
         return F.sort_array(
             F.transform(
                 F.slice(w, F.lit(1), n),
-                lambda word, i: F.call_function(
-                    "shiftleft", F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2)), bits
-                ).bitwiseOR(i.cast("long")),
+                lambda word, i: F.struct(
+                    F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.alias("at")
+                ),
             )
         )
 
-    def covered(windows: Column, bits: Column) -> Column:
-        digest = lambda x: F.call_function("shiftright", x, bits)
-        position = lambda x: x - F.call_function("shiftleft", digest(x), bits)
+    def covered(windows: Column) -> Column:
+        before = lambda k: F.get(windows, k - 1)
         equal_pairs = F.array_compact(
             F.transform(
-                windows,
-                lambda x, k: F.when(
-                    digest(x) == digest(F.get(windows, k - 1)), F.array(position(x), position(F.get(windows, k - 1)))
-                ),
+                windows, lambda x, k: F.when(x["hash"] == before(k)["hash"], F.array(x["at"], before(k)["at"]))
             )
         )
         starts = F.sort_array(F.array_distinct(F.flatten(equal_pairs)))
@@ -120,7 +116,9 @@ STYLE_RULES = (SYMBOLS, DUPLICATE_LINES, UPPER_CASE, PLACEHOLDER)
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text") -> list[Rule]:
     """The rules by rejections per second on a sample, the best first."""
-    sample = docs.select(F.col(text_col).alias("text")).limit(SAMPLE_ROWS).persist()
+    # Reads only as many partitions as it takes to fill the sample.
+    texts = docs.select(F.col(text_col).alias("text"))
+    sample = docs.sparkSession.createDataFrame(texts.take(SAMPLE_ROWS), "text string").persist()
     sample.count()
 
     def rejections_per_second(rule: Rule) -> float:

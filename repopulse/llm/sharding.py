@@ -25,12 +25,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repopulse.session import checkpoint_root
+
 ROUNDS = 8
 ROW_BYTES = 16  # of a document besides its text
 
 
 def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ``shard`` and its ``slot`` there, counted from 0."""
+    checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),

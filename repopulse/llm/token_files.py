@@ -161,7 +161,7 @@ class _Encoder:
 
     The tokenizer never joins characters across a space that follows a visible
     character, so words can be encoded apart.  Texts with white space on both
-    sides of a space are encoded whole.
+    sides of a space are encoded whole, and so are texts that spell a special token.
     """
 
     MOST_WORDS = 1_200_000
@@ -171,7 +171,7 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.after_space: dict[str, bytes] = {}
         self.joined = re.compile(r"\s (?:\s|$)")
         # Tokens that begin with a space; the vocabulary writes it as this letter.
@@ -180,7 +180,7 @@ class _Encoder:
         self.begins_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
 
     def encode(self, text: str) -> bytes:
-        if self.joined.search(text):
+        if self.joined.search(text) or any(token in text for token in self.special):
             return self._ids(text)
         first, *words = text.split(" ")
         found = list(map(self.after_space.get, words))

@@ -5,8 +5,12 @@ An archive folder holds two Parquet tables:
 ``payloads``
     one row per distinct payload: its SHA-256 ``digest`` and its bytes;
 ``records``
-    one row per WARC record, in the exact bytes of its header, with the digest
-    of its payload and, for a revisit, the page whose record holds the response.
+    one row per WARC record, in the exact bytes of all that stands before its payload,
+    with the digest of the payload and, for a revisit, the page whose record holds the
+    response.
+
+A record of an http address holds an HTTP response: a short header, then the page.
+Digests and sizes are those of the page alone.
 
 Records are put together again by joining the two.  Reading recomputes each
 payload's digest and fails if the bytes have changed.
@@ -33,15 +37,24 @@ BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def write_archive(
     pages: DataFrame, path: str, least_bytes: int = 0,
-    id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+    id_col: str = "page_id", url_col: str = "url", html_col: str = "html", fetched: Column | None = None,
 ) -> None:
-    """Write a WARC record for every row of ``pages``."""
+    """Write a WARC record for every row of ``pages``.
+
+    ``fetched`` is the timestamp at which a page was captured; where it is missing or null,
+    the record carries the time of writing.
+    """
+    written = F.current_timestamp()
+    fetched = written if fetched is None else F.coalesce(fetched, written)
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = (
         pages.select(
             F.col(id_col).alias("page_id"),
             F.coalesce(F.col(url_col), F.lit("")).alias("url"),
             payload.alias("payload"),
+            F.date_format(
+                F.convert_timezone(None, F.lit("UTC"), fetched.cast("timestamp_ntz")), "yyyy-MM-dd'T'HH:mm:ss'Z'"
+            ).alias("date"),
         )
         .withColumn("digest", F.unhex(F.sha2("payload", 256)))
     )
@@ -49,7 +62,7 @@ def write_archive(
     holders = rows.groupBy("digest").agg(F.max("page_id").alias("holder"))
 
     described = rows.select(
-        "page_id", "url", "digest",
+        "page_id", "url", "digest", "date",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         sha1_base32(F.col("payload")).alias("payload_digest"),
     ).join(holders, "digest")
@@ -70,22 +83,31 @@ def write_archive(
 
 
 def record_header(refers_to: Column) -> Column:
-    """The header of a record, up to and with the empty line that ends it."""
+    """All of a record that stands before its payload, with the empty line that ends it."""
     revisit = refers_to.isNotNull()
+    http = F.when(
+        F.lower("url").rlike("^https?:"),
+        F.concat(
+            F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
+            F.col("payload_bytes"), F.lit("\r\n\r\n"),
+        ),
+    ).otherwise("")
+    block_bytes = F.octet_length(http) + F.when(revisit, F.lit(0)).otherwise(F.col("payload_bytes"))
     record_id = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     lines = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.1"),
         F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
         F.concat(F.lit("WARC-Record-ID: "), record_id(F.col("page_id"))),
+        F.concat(F.lit("WARC-Date: "), F.col("date")),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), record_id(refers_to))),
         F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-        F.lit("Content-Type: text/html"),
-        F.concat(F.lit("Content-Length: "), F.when(revisit, F.lit(0)).otherwise(F.col("payload_bytes"))),
+        F.when(http == "", "Content-Type: text/html").otherwise("Content-Type: application/http;msgtype=response"),
+        F.concat(F.lit("Content-Length: "), block_bytes),
     )
-    return F.encode(F.concat(lines, F.lit("\r\n\r\n")), "UTF-8")
+    return F.encode(F.concat(lines, F.lit("\r\n\r\n"), http), "UTF-8")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

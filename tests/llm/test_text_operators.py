@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from repopulse.llm import (
     decontamination, near_duplicates, page_text, perplexity, pieces, quality_rules, repeated_passages,
@@ -44,7 +45,9 @@ def test_token_file_holds_what_the_tokenizer_says(spark, odd_docs, no_docs, tmp_
 
     file = vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    spelled = [(70 + i, f"a  {token} b{token}c {token}") for i, token in enumerate(special)]
+    odd_docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(spelled, "doc_id long, text string"))
     token_files.write_token_file(odd_docs, str(tmp_path / "ids"), file, end_id=2)
     found = token_files.read_token_file(spark, str(tmp_path / "ids")).orderBy("start").collect()
     expected = collections.Counter(
@@ -62,13 +65,15 @@ def test_token_file_holds_what_the_tokenizer_says(spark, odd_docs, no_docs, tmp_
 
 
 # Made-up pages: copies, an empty and a missing payload, a repeated row.
-PAGES = [(1, "u1", "<p>a"), (2, "u2", "<p>a"), (3, None, "é"), (4, "u4", None), (5, "u5", ""), (5, "u5", ""), (None, "u", "z")]
+PAGES = [(1, "http://h/1", "<p>a"), (2, "https://h/2", "<p>a"), (3, None, "é"), (4, "u4", None), (5, "u5", ""), (5, "u5", ""), (None, "u", "z")]
 
 
 @pytest.mark.parametrize("least", [0, 3])
 def test_archive_gives_back_every_record(spark, tmp_path, least):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
-    web_archive.write_archive(pages, str(tmp_path / "a"), least_bytes=least)
+    pages = pages.withColumns({"digest": F.lit(7), "payload": F.lit("other")})
+    fetched = F.when(F.col("page_id") != 3, F.lit("2024-05-06 07:08:09").cast("timestamp"))
+    web_archive.write_archive(pages, str(tmp_path / "a"), least_bytes=least, fetched=fetched)
     assert spark.read.parquet(str(tmp_path / "a" / "payloads")).count() == 4
     largest = {"<p>a": 2, "é": 3, "": 5, "z": None}
     expected = []
@@ -80,8 +85,18 @@ def test_archive_gives_back_every_record(spark, tmp_path, least):
     assert counted(index.select("page_id", "payload_bytes", "record_type", "refers_to").collect()) == counted(expected)
     for record in web_archive.read_records(spark, str(tmp_path / "a")).collect():
         header, _, block = bytes(record.record).partition(b"\r\n\r\n")
-        length = int(re.search(rb"Content-Length: (\d+)", header)[1])
-        assert block == (bytes(record.payload) if length else b"") + b"\r\n\r\n"
+        fields = dict(line.split(b": ", 1) for line in header.split(b"\r\n")[1:])
+        assert len(block) == int(fields[b"Content-Length"]) + 4 and block.endswith(b"\r\n\r\n")
+        assert re.fullmatch(rb"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields[b"WARC-Date"])
+        assert (fields[b"WARC-Date"] == b"2024-05-06T07:08:09Z") == (record.page_id not in (3, None))
+        block = block[:-4]
+        if fields[b"WARC-Target-URI"].startswith(b"http"):
+            assert fields[b"Content-Type"] == b"application/http;msgtype=response"
+            http, _, block = block.partition(b"\r\n\r\n")
+            assert http.startswith(b"HTTP/1.1 200 OK\r\n") and http.endswith(b"Content-Length: %d" % len(record.payload))
+        assert block == (b"" if fields[b"WARC-Type"] == b"revisit" else bytes(record.payload))
+    web_archive.write_archive(pages.limit(0), str(tmp_path / "none"))
+    assert web_archive.archive_index(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_archive_notices_damage(spark, tmp_path):
@@ -101,6 +116,8 @@ def benchmark_words(text):
 
 @pytest.mark.parametrize("items", [
     [(1, SENTENCE), (2, "Lazy dog"), (3, None), (4, "!"), (5, "word1x1 word2x2 word3x3 word4x4"), (5, "fox jumps")],
+    # Two texts of one id, of which the documents hold parts, and an item without an id.
+    [(1, SENTENCE + " and some more words"), (1, "other words before it " + SENTENCE), (None, "quiet river bank"), (2, SENTENCE)],
     [],
 ])
 def test_passages_equal_brute_force(spark, odd_docs, no_docs, items):
@@ -110,7 +127,7 @@ def test_passages_equal_brute_force(spark, odd_docs, no_docs, items):
         words = benchmark_words(text)
         size = min(len(words), 10)
         for i in range(len(words) - size + 1 if size else 0):
-            windows[tuple(words[i : i + size])].add(str(item_id))
+            windows[tuple(words[i : i + size])].add("" if item_id is None else str(item_id))
     expected = []
     for doc_id, text in texts_of(odd_docs):
         words, hit, found = benchmark_words(text), set(), set()
@@ -196,7 +213,7 @@ def test_main_text_of_pages(spark):
         (4, None, "<p>Alone<script>var a='<p>';</script>"), (5, "http://g/a/1", None), (5, "not a url", ""),
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    texts = [(1, "First & bold text\nMore"), (2, "Second"), (3, "Title\nMy site"), (4, "Alone"), (5, ""), (5, "")]
+    texts = [(1, "First & bold text\nMore"), (2, "Second"), (3, "Title\nMy site\nx"), (4, "Alone"), (5, ""), (5, "")]
     expected = [(*rows[i - 1][:2], text, len(text)) for i, text in texts[:-1]] + [(5, "not a url", "", 0)]
     assert counted(page_text.main_text(pages).collect()) == counted(expected)
     assert page_text.main_text(pages.limit(0)).count() == 0
@@ -212,6 +229,25 @@ def test_labels_of_the_page_frame_hide_no_text(page):
     assert page_text.extract(page, None) == "Story"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p class='ad'>Buy now<p>Story one<p>Story two</article>", "Story one\nStory two"),
+    ("<article><ul><li class='ad'>Buy<ul><li>now</ul><li>Story</ul><p class='ad'>Buy<div>End</div></article>", "Story\nEnd"),
+    ("<article><table><tr><td class='ad'>Buy<td>a<tr class='ad'><td>Buy<tbody><tr><th>b</table>", "a\nb"),
+    ("<article><dl><dt class='ad'>Buy<dd>a<dt>b</dl><table><td class='ad'><ul><li>Buy</ul><p>now</table>", "a\nb"),
+])
+def test_elements_without_an_end_tag_hide_nothing_after_them(page, text):
+    assert page_text.extract(page, None) == text
+
+
+def test_the_neighbour_shows_what_to_delete():
+    # Made-up pages: unlabelled lines around the article, and a story that both carry.
+    page = "<div>My site</div><article><p>Same story</article><div>Written by Ann</div><div>All rights</div>"
+    other = "<div>My site</div><article><p>Same story</article><div>All rights</div>"
+    nearest = [page_text._hash(line) for line, _ in page_text.page_lines(other)]
+    assert page_text.extract(page, nearest) == "Same story\nWritten by Ann"
+    assert page_text.extract(page, None) == "Same story"
+
+
 def test_nearest_page_is_found_across_partitions(spark):
     rows = [("h", f"/{i // 2:04d}/{i}", i, [i]) for i in range(300)] + [("g", "/0000/1", 999, [999])]
     pages = spark.createDataFrame(rows, "host string, path string, page_key long, lines array<long>")
@@ -232,6 +268,16 @@ def test_shards_are_even_and_keep_copies_together(spark, odd_docs, shards):
     counts = [len(slots[shard]) for shard in range(shards)]
     assert sum(counts) == len(placed) and max(counts) - min(counts) <= 1
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
+    assert sharding.balanced_shards(docs.limit(0), shards).count() == 0
+
+
+def test_copies_stay_together_where_shards_have_room(spark):
+    rows = [(i, f"copy {i % 20}") for i in range(60)] + [(i, f"text {i}") for i in range(60, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shards = collections.defaultdict(set)
+    for row in sharding.balanced_shards(docs, 5).collect():
+        shards[rows[row.doc_id][1]].add(row.shard)
+    assert len(shards) == 360 and all(len(found) == 1 for found in shards.values())
 
 
 def test_pieces_are_those_of_the_library_and_decode_exactly(odd_docs, no_docs):
