@@ -14,6 +14,11 @@ theirs, which leaves about one fingerprint for eighteen bytes.
    report those that an earlier document holds, as spans.
 4. The spans are cut from the texts.
 
+A passage that very many texts hold would bring all of them to one task.  A sample
+shows which fingerprints are that frequent.  Their strings are first compared within
+each batch of texts, and only the earliest of each string goes on, routed by its own
+hash.  The sample decides the route alone, never the result.
+
 Equal texts take part once, as the document with the smallest id; the others go
 whole if they have ``LENGTH`` bytes.
 
@@ -29,16 +34,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
 GRAM = 16
+SAMPLE_TEXTS = 5_000  # about as many texts show which fingerprints are frequent
+FREQUENT = 10  # texts of the sample
 NO_ID = 2**63 - 1  # stands for a null id
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Fingerprints and the texts they belong to, packed by the task that gets them.
 DEALT = "part int, text_keys binary, prints binary"
+# A stretch has its bytes, a single string only its hash as ``print``, a known repeat its end.
+STRETCHES = pa.schema([
+    ("print", pa.int64()), ("text_key", pa.int64()), ("id_key", pa.int64()),
+    ("start", pa.int32()), ("end", pa.int32()), ("data", pa.binary()),
+])
 REPORT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 )
@@ -120,9 +133,10 @@ def _with_spans(rows: DataFrame, text: Column) -> DataFrame:
     spread = rows.repartition(n, "text_key", "id_key")
     texts = rows.select("text_key", "id_key", _data(text).alias("data")).where(F.octet_length("data") >= LENGTH)
     firsts = texts.groupBy("text_key").agg(F.min("id_key").alias("id_key"))
+    frequent = _frequent(texts.select("text_key", "data"), rows.count())
     shared = (
-        texts.select("text_key", "data").mapInArrow(_fingerprints(n), DEALT)
-        .repartition(n, "part").mapInArrow(_shared(n), DEALT)
+        texts.select("text_key", "data").mapInArrow(_fingerprints(n, frequent), DEALT)
+        .repartition(n, "part").mapInArrow(_shared(n, frequent), DEALT)
         .repartition(n, "part").mapInArrow(_by_text, "text_key bigint, prints binary")
         .join(firsts, "text_key")
     )
@@ -132,7 +146,9 @@ def _with_spans(rows: DataFrame, text: Column) -> DataFrame:
         .select("text_key", "id_key", "prints", _data(text).alias("data"))
     )
     spans = (
-        stretches.mapInArrow(_stretches(n), "print bigint, text_key bigint, id_key bigint, start int, data binary")
+        stretches.mapInArrow(
+            _stretches(n, frequent), "print bigint, text_key bigint, id_key bigint, start int, end int, data binary"
+        )
         .repartition(n, "print").mapInArrow(_repeats, "text_key bigint, id_key bigint, start int, end int")
         .groupBy("text_key", "id_key")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -146,6 +162,32 @@ def _with_spans(rows: DataFrame, text: Column) -> DataFrame:
     return spread.join(spans.union(copies), ["text_key", "id_key"], "left")
 
 
+def _frequent(texts: DataFrame, total: int) -> np.ndarray:
+    """The fingerprints that many texts of a sample have, sorted."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = dict(zip(batch.column(0).to_pylist(), batch.column(1)))
+            found = [np.unique(_prints(np.frombuffer(data.as_buffer(), np.uint8))) for data in texts.values()]
+            values, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["print", "n"])
+
+    sample = texts.where(F.pmod("text_key", F.lit(max(1, total // SAMPLE_TEXTS))) == 0)
+    found = (
+        sample.mapInArrow(counts, "print bigint, n bigint")
+        .groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
+        .select("print").collect()  # a tenth of the sample's fingerprints at most
+    )
+    return np.sort(np.array([row[0] for row in found], np.int64).view(np.uint64))
+
+
+def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``chosen``."""
+    if not len(chosen):
+        return np.zeros(len(values), bool)
+    return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
+
+
 def _grams(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each position on."""
     # Hashes of 1, 2, 4, ... bytes, put together to the length.
@@ -183,13 +225,24 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
 
 
-def _places(prints: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+def _neighbours(owners: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring positions of one owner: the owner, the first and the last position."""
+    begins = np.flatnonzero(np.r_[True, (positions[1:] != positions[:-1] + 1) | (owners[1:] != owners[:-1])])
+    return owners[begins], positions[begins], positions[np.r_[begins[1:], len(positions)] - 1]
+
+
+def _places(
+    prints: np.ndarray, owners: np.ndarray, n_parts: int, frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The task that compares a fingerprint, and 32 bits that tell it from others there.
 
     The more tasks, the fewer fingerprints meet in one, so chance meetings stay as
-    rare in a large corpus; they only cost a comparison.
+    rare in a large corpus; they only cost a comparison.  Frequent fingerprints are
+    spread by the texts that own them.
     """
-    return (prints % np.uint64(n_parts)).astype(np.int32), (prints >> np.uint64(32)).astype(np.uint32)
+    with np.errstate(over="ignore"):
+        spread = np.where(_among(prints, frequent), prints + owners.view(np.uint64), prints)
+    return (spread % np.uint64(n_parts)).astype(np.int32), (prints >> np.uint64(32)).astype(np.uint32)
 
 
 def _dealt(parts: np.ndarray, owners: np.ndarray, values: np.ndarray, n_parts: int) -> pa.RecordBatch:
@@ -206,7 +259,7 @@ def _dealt(parts: np.ndarray, owners: np.ndarray, values: np.ndarray, n_parts: i
     )
 
 
-def _fingerprints(n_parts: int):
+def _fingerprints(n_parts: int, frequent: np.ndarray):
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, keys, seen = [], [], set()
@@ -217,14 +270,15 @@ def _fingerprints(n_parts: int):
                     found.append(values[_runs(values)])
                     keys.append(np.full(len(found[-1]), key))
             values, owners = np.concatenate(found or [np.zeros(0, np.uint64)]), np.concatenate(keys or [np.zeros(0, np.int64)])
-            parts, values = _places(values, n_parts)
+            parts, values = _places(values, owners, n_parts, frequent)
             yield _dealt(parts, owners, values, n_parts)
 
     return fingerprints
 
 
-def _shared(n_parts: int):
+def _shared(n_parts: int, frequent: np.ndarray):
     """The fingerprints that several texts have, packed for the tasks of those texts."""
+    always = np.unique(frequent >> np.uint64(32))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, values = [], []
@@ -236,6 +290,7 @@ def _shared(n_parts: int):
             owner, value = _sorted_by(np.concatenate(values), np.concatenate(owners))[::-1]
             starts = _runs(value)
             several = np.minimum.reduceat(owner, starts) < np.maximum.reduceat(owner, starts)
+            several |= _among(value[starts] & np.uint64(2**32 - 1), always)
             chosen = np.repeat(several, np.diff(np.r_[starts, len(value)]))
             owner, value = owner[chosen], value[chosen]
             yield _dealt(owner % n_parts, owner, value, n_parts)
@@ -261,65 +316,110 @@ def _sorted_by(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[order], others[order]
 
 
-def _stretches(n_parts: int):
-    """The bytes of all strings with a shared fingerprint, in runs of one fingerprint."""
+def _stretches(n_parts: int, frequent: np.ndarray):
+    """The bytes of all strings with a shared fingerprint, in runs of one fingerprint.
+
+    Strings with a frequent fingerprint go singly, as hashes.
+    """
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
-            for row in batch.to_pylist():
+            columns: list[list] = [[] for _ in STRETCHES]
+            single: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+            rows = batch.to_pylist()
+            for number, row in enumerate(rows):
                 data = row["data"]
                 values = _prints(np.frombuffer(data, np.uint8))
                 starts = _runs(values)
                 ends = np.r_[starts[1:], len(values)]
-                part, rest = _places(values[starts], n_parts)
+                part, rest = _places(values[starts], np.array([row["text_key"]]), n_parts, frequent)
                 places = rest.astype(np.uint64) | part.astype(np.uint64) << np.uint64(32)
-                chosen = np.isin(places, np.frombuffer(row["prints"], np.uint64))
+                often = _among(values[starts], frequent)
+                if often.any():
+                    at = np.flatnonzero(np.repeat(often, ends - starts))
+                    single.append((_grams(np.frombuffer(data, np.uint8), LENGTH)[at], np.full(len(at), number), at))
+                chosen = np.isin(places, np.frombuffer(row["prints"], np.uint64)) & ~often
                 found = (values[starts].view(np.int64), starts, ends)
                 for value, a, b in zip(*(column[chosen].tolist() for column in found)):
-                    for column, item in zip(columns, (value, row["text_key"], row["id_key"], a, data[a : b + LENGTH - 1])):
+                    stretch = (value, row["text_key"], row["id_key"], a, None, data[a : b + LENGTH - 1])
+                    for column, item in zip(columns, stretch):
                         column.append(item)
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds)],
-                names=["print", "text_key", "id_key", "start", "data"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STRETCHES)], schema=STRETCHES)
+            if single:
+                keys = [np.array([row[name] for row in rows]) for name in ("text_key", "id_key")]
+                yield from _single_strings(*map(np.concatenate, zip(*single)), *keys)
 
     return stretches
 
 
+def _single_strings(
+    hashes: np.ndarray, rows: np.ndarray, at: np.ndarray, text_keys: np.ndarray, id_keys: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The earliest of equal strings by their hashes, and the others as known repeats."""
+
+    def batch(prints: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(prints), pa.array(text_keys[rows]), pa.array(id_keys[rows]),
+                pa.array(starts.astype(np.int32)), ends, pa.nulls(len(rows), pa.binary()),
+            ],
+            schema=STRETCHES,
+        )
+
+    repeated = _have_earlier(hashes, id_keys[rows])
+    first = ~repeated
+    yield batch(hashes[first].view(np.int64), rows[first], at[first], pa.nulls(int(first.sum()), pa.int32()))
+    if repeated.any():
+        owners, starts, lasts = _neighbours(rows[repeated], at[repeated])
+        yield batch(text_keys[owners], owners, starts, pa.array((lasts + LENGTH).astype(np.int32)))
+
+
+def _have_earlier(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which values also occur with a smaller id."""
+    order = np.argsort(values)
+    runs = _runs(values[order])
+    earliest = np.minimum.reduceat(ids[order], runs)
+    found = np.zeros(len(values), bool)
+    found[order] = np.repeat(earliest, np.diff(np.r_[runs, len(values)])) < ids[order]
+    return found
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of the strings that a document with a smaller id has as well."""
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if table is None or not len(table):
+    names = ["text_key", "id_key", "start", "end"]
+    received = []
+    for batch in batches:
+        known = batch.column("end").is_valid()
+        yield batch.filter(known).select(names)
+        received.append(batch.filter(pc.invert(known)))
+    table = pa.Table.from_batches(received, STRETCHES)
+    if not len(table):
         return
-    text_key, id_key, start = (table[name].to_numpy() for name in ("text_key", "id_key", "start"))
-    pieces = table["data"].to_pylist()
-    sizes = np.array([len(piece) for piece in pieces])
-    hashes = _grams(np.frombuffer(b"".join(pieces), np.uint8), LENGTH)
-    # Strings that begin in one stretch and end in the next are none.
-    piece = np.repeat(np.arange(len(pieces)), sizes - LENGTH + 1)
-    first = np.cumsum(sizes) - sizes
-    strings_before = np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1)
-    offset = np.arange(len(piece)) - strings_before[piece]
-    value = hashes[first[piece] + offset]
-
-    order = np.argsort(value)
-    runs = _runs(value[order])
-    earliest = np.minimum.reduceat(id_key[piece[order]], runs)
-    repeated = np.zeros(len(value), bool)
-    repeated[order] = np.repeat(earliest, np.diff(np.r_[runs, len(value)])) < id_key[piece[order]]
-
-    at = np.flatnonzero(repeated)
-    if len(at):
-        begins = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (piece[at[1:]] != piece[at[:-1]])])
-        lasts = np.r_[begins[1:], len(at)] - 1
-        owner, begin, last = piece[at[begins]], offset[at[begins]], offset[at[lasts]]
+    text_key, id_key, start = (table[name].to_numpy() for name in names[:3])
+    alone = table["data"].is_null().to_numpy()
+    # The strings: their hash, the row that has them, and where in its bytes.
+    value, row = table["print"].to_numpy()[alone].view(np.uint64), np.flatnonzero(alone)
+    offset = np.zeros(len(row), np.int64)
+    if not alone.all():
+        pieces = table["data"].drop_null().to_pylist()
+        sizes = np.array([len(piece) for piece in pieces])
+        hashes = _grams(np.frombuffer(b"".join(pieces), np.uint8), LENGTH)
+        # Strings that begin in one stretch and end in the next are none.
+        piece = np.repeat(np.arange(len(pieces)), sizes - LENGTH + 1)
+        first = np.cumsum(sizes) - sizes
+        strings_before = np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1)
+        within = np.arange(len(piece)) - strings_before[piece]
+        value = np.r_[value, hashes[first[piece] + within]]
+        row, offset = np.r_[row, np.flatnonzero(~alone)[piece]], np.r_[offset, within]
+
+    repeated = _have_earlier(value, id_key[row])
+    if repeated.any():
+        owner, begin, last = _neighbours(row[repeated], offset[repeated])
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(text_key[owner]), pa.array(id_key[owner]),
                 pa.array((start[owner] + begin).astype(np.int32)),
                 pa.array((start[owner] + last + LENGTH).astype(np.int32)),
             ],
-            names=["text_key", "id_key", "start", "end"],
+            names=names,
         )

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -340,7 +341,9 @@ def test_one_row_stays_of_each_group(odd_docs):
     assert ids == collections.Counter([1, 3, 6, 7, 8, 8, 9, None])
 
 
-def test_repeated_passages_equal_brute_force(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("frequent", [1, 3, repeated_passages.FREQUENT])
+def test_repeated_passages_equal_brute_force(spark, odd_docs, no_docs, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
     block = "".join(chr(97 + i * i % 23) for i in range(120))
     extra = [(50, block), (51, "x" + block[:60] + "é" + block[50:]), (52, "a" * 200), (53, "b" + "a" * 80), (54, block[20:90] * 2)]
     docs = odd_docs.where("doc_id != 8").select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id long, text string"))
@@ -363,3 +366,15 @@ def test_repeated_passages_equal_brute_force(spark, odd_docs, no_docs):
     cut = {row.doc_id: row.text for row in repeated_passages.cut_repeated_passages(docs).collect()}
     assert all(len((cut[i] or "").encode()) <= len(data) - expected[i][2] for i, data in texts.items())
     assert repeated_passages.repeated_passages(no_docs).count() == 0
+
+
+def test_a_passage_in_every_text_meets_in_no_single_task(spark):
+    passage = "".join(map(chr, np.random.default_rng(5).integers(97, 123, 400)))
+    rows = [(i, f"{i * 7919:050d}{passage}{i * 104729:050d}".encode()) for i in range(1000)]
+    texts = spark.createDataFrame(rows, "text_key long, data binary")
+    frequent = repeated_passages._frequent(texts, len(rows))
+    prints = repeated_passages._prints(np.frombuffer(rows[0][1], np.uint8))
+    assert np.isin(prints[50:400], frequent).all()
+    batch = pa.RecordBatch.from_pylist([{"text_key": i, "id_key": i, "prints": b"", "data": data} for i, data in rows])
+    sent = pa.Table.from_batches(repeated_passages._stretches(8, frequent)(iter([batch])))
+    assert max(collections.Counter(sent["print"].to_pylist()).values()) < 10
