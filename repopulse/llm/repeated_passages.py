@@ -40,17 +40,19 @@ from pyspark.sql import functions as F
 
 LENGTH = 50
 GRAM = 16
-SAMPLE_TEXTS = 5_000  # about as many texts show which fingerprints are frequent
-FREQUENT = 10  # texts of the sample
+# A fingerprint is frequent if more texts have it than this many tasks' share of all texts.
+# Its stretches would then make up a good part of the task that compares them.
+SHARES = 10
+FREQUENT = 20  # texts of the sample that must have it
 NO_ID = 2**63 - 1  # stands for a null id
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Fingerprints and the texts they belong to, packed by the task that gets them.
 DEALT = "part int, text_keys binary, prints binary"
-# A stretch has its bytes, a single string only its hash as ``print``, a known repeat its end.
+# A stretch has its bytes, a single string only its hash as ``print``.  ``place`` is where they
+# start; a known repeat also has its end there, above the lowest 32 bits.
 STRETCHES = pa.schema([
-    ("print", pa.int64()), ("text_key", pa.int64()), ("id_key", pa.int64()),
-    ("start", pa.int32()), ("end", pa.int32()), ("data", pa.binary()),
+    ("print", pa.int64()), ("text_key", pa.int64()), ("id_key", pa.int64()), ("place", pa.int64()), ("data", pa.binary()),
 ])
 REPORT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
@@ -133,7 +135,7 @@ def _with_spans(rows: DataFrame, text: Column) -> DataFrame:
     spread = rows.repartition(n, "text_key", "id_key")
     texts = rows.select("text_key", "id_key", _data(text).alias("data")).where(F.octet_length("data") >= LENGTH)
     firsts = texts.groupBy("text_key").agg(F.min("id_key").alias("id_key"))
-    frequent = _frequent(texts.select("text_key", "data"), rows.count())
+    frequent = _frequent(texts.select("text_key", "data"), SHARES * rows.count() // n)
     shared = (
         texts.select("text_key", "data").mapInArrow(_fingerprints(n, frequent), DEALT)
         .repartition(n, "part").mapInArrow(_shared(n, frequent), DEALT)
@@ -147,7 +149,7 @@ def _with_spans(rows: DataFrame, text: Column) -> DataFrame:
     )
     spans = (
         stretches.mapInArrow(
-            _stretches(n, frequent), "print bigint, text_key bigint, id_key bigint, start int, end int, data binary"
+            _stretches(n, frequent), "print bigint, text_key bigint, id_key bigint, place bigint, data binary"
         )
         .repartition(n, "print").mapInArrow(_repeats, "text_key bigint, id_key bigint, start int, end int")
         .groupBy("text_key", "id_key")
@@ -162,8 +164,8 @@ def _with_spans(rows: DataFrame, text: Column) -> DataFrame:
     return spread.join(spans.union(copies), ["text_key", "id_key"], "left")
 
 
-def _frequent(texts: DataFrame, total: int) -> np.ndarray:
-    """The fingerprints that many texts of a sample have, sorted."""
+def _frequent(texts: DataFrame, share: int) -> np.ndarray:
+    """The fingerprints that about ``share`` texts have or more, sorted, judged by a sample."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,11 +174,11 @@ def _frequent(texts: DataFrame, total: int) -> np.ndarray:
             values, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["print", "n"])
 
-    sample = texts.where(F.pmod("text_key", F.lit(max(1, total // SAMPLE_TEXTS))) == 0)
+    sample = texts.where(F.pmod("text_key", F.lit(max(1, share // FREQUENT))) == 0)
     found = (
         sample.mapInArrow(counts, "print bigint, n bigint")
         .groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
-        .select("print").collect()  # a tenth of the sample's fingerprints at most
+        .select("print").collect()  # as many for each task as a text has, at most
     )
     return np.sort(np.array([row[0] for row in found], np.int64).view(np.uint64))
 
@@ -341,7 +343,7 @@ def _stretches(n_parts: int, frequent: np.ndarray):
                 chosen = np.isin(places, np.frombuffer(row["prints"], np.uint64)) & ~often
                 found = (values[starts].view(np.int64), starts, ends)
                 for value, a, b in zip(*(column[chosen].tolist() for column in found)):
-                    stretch = (value, row["text_key"], row["id_key"], a, None, data[a : b + LENGTH - 1])
+                    stretch = (value, row["text_key"], row["id_key"], a, data[a : b + LENGTH - 1])
                     for column, item in zip(columns, stretch):
                         column.append(item)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STRETCHES)], schema=STRETCHES)
@@ -357,21 +359,16 @@ def _single_strings(
 ) -> Iterator[pa.RecordBatch]:
     """The earliest of equal strings by their hashes, and the others as known repeats."""
 
-    def batch(prints: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(prints), pa.array(text_keys[rows]), pa.array(id_keys[rows]),
-                pa.array(starts.astype(np.int32)), ends, pa.nulls(len(rows), pa.binary()),
-            ],
-            schema=STRETCHES,
-        )
+    def batch(prints: np.ndarray, rows: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(column) for column in (prints, text_keys[rows], id_keys[rows], places)]
+        return pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.binary())], schema=STRETCHES)
 
     repeated = _have_earlier(hashes, id_keys[rows])
     first = ~repeated
-    yield batch(hashes[first].view(np.int64), rows[first], at[first], pa.nulls(int(first.sum()), pa.int32()))
+    yield batch(hashes[first].view(np.int64), rows[first], at[first])
     if repeated.any():
         owners, starts, lasts = _neighbours(rows[repeated], at[repeated])
-        yield batch(text_keys[owners], owners, starts, pa.array((lasts + LENGTH).astype(np.int32)))
+        yield batch(text_keys[owners], owners, starts | lasts + LENGTH << 32)
 
 
 def _have_earlier(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -384,24 +381,13 @@ def _have_earlier(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the strings that a document with a smaller id has as well."""
-    names = ["text_key", "id_key", "start", "end"]
-    received = []
-    for batch in batches:
-        known = batch.column("end").is_valid()
-        yield batch.filter(known).select(names)
-        received.append(batch.filter(pc.invert(known)))
-    table = pa.Table.from_batches(received, STRETCHES)
-    if not len(table):
-        return
-    text_key, id_key, start = (table[name].to_numpy() for name in names[:3])
-    alone = table["data"].is_null().to_numpy()
-    # The strings: their hash, the row that has them, and where in its bytes.
-    value, row = table["print"].to_numpy()[alone].view(np.uint64), np.flatnonzero(alone)
+def _strings(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every string in ``rows``, the row that has it, and where in its bytes."""
+    alone = rows.column("data").is_null().to_numpy(zero_copy_only=False)
+    value, row = rows.column("print").to_numpy()[alone].view(np.uint64), np.flatnonzero(alone)
     offset = np.zeros(len(row), np.int64)
     if not alone.all():
-        pieces = table["data"].drop_null().to_pylist()
+        pieces = rows.column("data").drop_null().to_pylist()
         sizes = np.array([len(piece) for piece in pieces])
         hashes = _grams(np.frombuffer(b"".join(pieces), np.uint8), LENGTH)
         # Strings that begin in one stretch and end in the next are none.
@@ -411,15 +397,40 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         within = np.arange(len(piece)) - strings_before[piece]
         value = np.r_[value, hashes[first[piece] + within]]
         row, offset = np.r_[row, np.flatnonzero(~alone)[piece]], np.r_[offset, within]
+    return value, row, offset
+
 
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the strings that a document with a smaller id has as well."""
+    received: list[pa.RecordBatch] = []
+    strings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    n_rows = 0
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        known = pa.array(place >> 32 > 0)
+        repeats = batch.filter(known)
+        ends = repeats.column("place").to_numpy()
+        yield _spans(repeats.column("text_key"), repeats.column("id_key"), ends & 2**32 - 1, ends >> 32)
+        rows = batch.filter(pc.invert(known))
+        value, row, offset = _strings(rows)
+        strings.append((value, (row + n_rows).astype(np.int32), offset.astype(np.int32)))
+        received.append(rows.select(["text_key", "id_key", "place"]))  # without the bytes
+        n_rows += len(rows)
+    if not n_rows:
+        return
+    text_key, id_key, start = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
+    value, row, offset = map(np.concatenate, zip(*strings))
+    strings.clear()
     repeated = _have_earlier(value, id_key[row])
     if repeated.any():
         owner, begin, last = _neighbours(row[repeated], offset[repeated])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(text_key[owner]), pa.array(id_key[owner]),
-                pa.array((start[owner] + begin).astype(np.int32)),
-                pa.array((start[owner] + last + LENGTH).astype(np.int32)),
-            ],
-            names=names,
+        yield _spans(
+            pa.array(text_key[owner]), pa.array(id_key[owner]), start[owner] + begin, start[owner] + last + LENGTH
         )
+
+
+def _spans(text_keys: pa.Array, id_keys: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [text_keys, id_keys, pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))],
+        names=["text_key", "id_key", "start", "end"],
+    )

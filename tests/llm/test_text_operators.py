@@ -372,7 +372,7 @@ def test_a_passage_in_every_text_meets_in_no_single_task(spark):
     passage = "".join(map(chr, np.random.default_rng(5).integers(97, 123, 400)))
     rows = [(i, f"{i * 7919:050d}{passage}{i * 104729:050d}".encode()) for i in range(1000)]
     texts = spark.createDataFrame(rows, "text_key long, data binary")
-    frequent = repeated_passages._frequent(texts, len(rows))
+    frequent = repeated_passages._frequent(texts, share=100)
     prints = repeated_passages._prints(np.frombuffer(rows[0][1], np.uint8))
     assert np.isin(prints[50:400], frequent).all()
     batch = pa.RecordBatch.from_pylist([{"text_key": i, "id_key": i, "prints": b"", "data": data} for i, data in rows])
