@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -193,15 +194,54 @@ ASSERTIONS: tuple[Assertion, ...] = (
 )
 
 
+COLUMN_CHECKS = ("unique", "not_null", "accepted_values")
+
+
+def _column_failures(assertions: Sequence[Assertion], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Failures of all checks on single columns, from one scan of each table.
+
+    The checked columns are stacked as (table, column, value) and counted by value.  Where
+    only NULLs matter, all other values count as one, so they don't reach the shuffle.
+    """
+    checks: dict[str, dict[str, dict[str, Assertion]]] = {}
+    for a in assertions:
+        checks.setdefault(a.table_name, {}).setdefault(a.column_name, {})[a.check_name] = a
+    stacked = []
+    for table, columns in checks.items():
+        values = []
+        for column, wanted in columns.items():
+            value = F.col(column).cast("string")
+            if wanted.keys() == {"not_null"}:
+                value = F.when(F.col(column).isNotNull(), "")
+            accepted = F.lit(True)
+            if "accepted_values" in wanted:
+                accepted = F.col(column).isin(*wanted["accepted_values"].values)
+            values.append(F.struct(F.lit(column).alias("column_name"), value.alias("value"), accepted.alias("accepted")))
+        stacked.append(tables[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*values))))
+    key = ["table_name", "column_name"]
+    present = F.col("value").isNotNull()
+    failures = {
+        "unique": F.count_if(present & (F.col("n") > 1)),
+        "not_null": F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)),
+        "accepted_values": F.count_if(present & ~F.col("accepted")),
+    }
+    counted = (
+        reduce(DataFrame.unionByName, stacked)
+        .groupBy(*key, "value", "accepted").agg(F.count("*").alias("n"))
+        .groupBy(*key).agg(*[count.alias(name) for name, count in failures.items()])
+    )
+    # Every assertion has a row, also over an empty table.
+    declared = tables[assertions[0].table_name].sparkSession.createDataFrame(
+        [(a.check_name, a.table_name, a.column_name) for a in assertions],
+        "check_name string, table_name string, column_name string",
+    )
+    found = F.coalesce(*[F.when(F.col("check_name") == name, F.col(name)) for name in failures], F.lit(0))
+    return declared.join(counted, key, "left").select("check_name", *key, found.alias("failures"))
+
+
 def _assertion_rows(a: Assertion, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violations of one assertion, as a DataFrame whose row count is failures."""
     df = tables[a.table_name]
-    if a.check_name == "unique":
-        return check_unique(df, a.table_name, a.column_name)
-    if a.check_name == "not_null":
-        return df.where(F.col(a.column_name).isNull())
-    if a.check_name == "accepted_values":
-        return check_accepted_values(df, a.table_name, a.column_name, a.values)
     if a.check_name == "relationships":
         parent_table, field = a.parent
         return df.where(F.col(a.column_name).isNotNull()).join(
@@ -225,22 +265,18 @@ def quality_report(
 ) -> DataFrame:
     """One row per assertion: check, table, column, failures and passed.
 
-    Every assertion runs, whatever the others find: the report is one union
-    of per-assertion counts, so a failing check never stops the rest.
+    Every assertion runs, whatever the others find: a failing check never stops the rest.
     """
-    parts = []
+    on_columns = [a for a in assertions if a.check_name in COLUMN_CHECKS]
+    parts = [_column_failures(on_columns, tables)] if on_columns else []
     for a in assertions:
-        failures = _assertion_rows(a, tables).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(
-            failures.select(
-                F.lit(a.check_name).alias("check_name"),
-                F.lit(a.table_name).alias("table_name"),
-                F.lit(a.column_name).cast("string").alias("column_name"),
-                F.col("failures").cast("long"),
-                (F.col("failures") == 0).alias("passed"),
+        if a.check_name not in COLUMN_CHECKS:
+            parts.append(
+                _assertion_rows(a, tables).agg(F.count(F.lit(1)).alias("failures")).select(
+                    F.lit(a.check_name).alias("check_name"),
+                    F.lit(a.table_name).alias("table_name"),
+                    F.lit(a.column_name).cast("string").alias("column_name"),
+                    "failures",
+                )
             )
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)

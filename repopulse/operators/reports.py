@@ -132,11 +132,7 @@ def repository_bus_factor(commits: DataFrame) -> DataFrame:
     Authors are summed up by their number of commits first, so that a repository
     with very many authors still makes few rows.
     """
-    by_author = (
-        commits.where(F.col("sha").isNotNull() & _is_contributor("author_login"))
-        .select(F.col("repo_full_name").alias("repo_id"), "author_login", "sha").distinct()
-        .groupBy("repo_id", "author_login").agg(F.count("*").alias("each"))
-    )
+    by_author = _commits_by_author(commits)
     repository = Window.partitionBy("repo_id")
     busiest_first = repository.orderBy(F.desc("each"))
     return (
@@ -158,6 +154,49 @@ def repository_bus_factor(commits: DataFrame) -> DataFrame:
     )
 
 
+def repository_profiles(
+    repositories: DataFrame, ranks: DataFrame, commits: DataFrame, backlog: DataFrame, first_week: dt.date, last_week: dt.date
+) -> DataFrame:
+    """One nested row per ranked repository: rank, leading authors, weekly commits and open work.
+
+    ``repositories`` is the repository dimension, ``ranks`` and ``backlog`` hold one day.
+    Weeks are named by their Monday; a week without commits counts 0.
+    """
+    most_first = Window.partitionBy("repo_id").orderBy(F.desc("each"), "author_login")
+    author = F.struct("place", F.col("author_login").alias("login"), F.col("each").alias("commits"))
+    authors = (
+        _commits_by_author(commits).withColumn("place", F.row_number().over(most_first)).where("place <= 5")
+        .groupBy("repo_id").agg(F.sort_array(F.collect_list(author)).alias("authors"))
+        .select("repo_id", F.transform("authors", lambda a: F.struct(a["login"].alias("login"), a["commits"].alias("commits"))).alias("top_authors"))
+    )
+    week = F.trunc(F.to_date("author_date"), "week")
+    weeks = (
+        commits.select(F.col("repo_full_name").alias("repo_id"), week.alias("week"), "sha")
+        .where(F.col("sha").isNotNull() & F.col("week").between(first_week, last_week))
+        .groupBy("repo_id", "week").agg(F.count_distinct("sha").alias("commits"))
+        .groupBy("repo_id").agg(F.map_from_entries(F.collect_list(F.struct("week", "commits"))).alias("weeks"))
+    )
+    open_work = backlog.groupBy(F.col("repo_full_name").alias("repo_id")).agg(
+        F.sum(F.when(F.col("kind") == "issue", F.col("open_items"))).alias("issues"),
+        F.sum(F.when(F.col("kind") == "pull_request", F.col("open_items"))).alias("pull_requests"),
+    )
+    calendar = F.sequence(F.lit(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))
+    none = F.lit(0).cast("long")
+    in_week = lambda day: F.struct(
+        day.alias("week_start"), F.coalesce(F.try_element_at("weeks", day), none).alias("commits")
+    )
+    rows = ranks.join(repositories, "repo_id")
+    for part in (authors, weeks, open_work):
+        rows = rows.join(part, "repo_id", "left")
+    return rows.select(
+        "repo_id", "description", "language", "stars_count", "score_global", "repo_rank",
+        F.coalesce("top_authors", F.array().cast("array<struct<login:string,commits:bigint>>")).alias("top_authors"),
+        F.transform(calendar, in_week).alias("weekly_commits"),
+        F.coalesce("issues", none).alias("open_issues"),
+        F.coalesce("pull_requests", none).alias("open_pull_requests"),
+    )
+
+
 def issue_label_report(issues: DataFrame) -> DataFrame:
     """Per label: its issues, those still open, their repositories and the median hours to close.
 
@@ -186,6 +225,15 @@ def _issues_only(issues: DataFrame) -> DataFrame:
     return issues.where(F.col("issue_number").isNotNull() & ~is_truthy_flag("is_pull_request"))
 
 
+def _commits_by_author(commits: DataFrame) -> DataFrame:
+    """Each author's number of different commits in a repository, as ``each``."""
+    return (
+        commits.where(F.col("sha").isNotNull() & _is_contributor("author_login"))
+        .select(F.col("repo_full_name").alias("repo_id"), "author_login", "sha").distinct()
+        .groupBy("repo_id", "author_login").agg(F.count("*").alias("each"))
+    )
+
+
 def _is_contributor(login: str) -> Column:
     return F.col(login).isNotNull() & ~F.col(login).isin(*EXCLUDED_LOGINS)
 

@@ -19,7 +19,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,7 +73,11 @@ RANK_COLUMNS = tuple(DESCENDING_ORDERINGS)
 
 
 def repository_metrics(
-    dim_repo: DataFrame, fact: DataFrame, as_of: dt.date, window_days: int = RECENT_DAYS
+    dim_repo: DataFrame,
+    fact: DataFrame,
+    as_of: dt.date | Column,
+    window_days: int = RECENT_DAYS,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
     """Per-repository inputs of the ranking.
 
@@ -81,10 +85,11 @@ def repository_metrics(
     bound.  Recent contributors sum daily distinct authors (author-days);
     the recent close time averages the daily averages.  The merge ratio is
     0.0 without pull requests.  Fact rows of repositories outside the
-    dimension are ignored.
+    dimension are ignored.  ``groups`` names columns of both tables, such as
+    a reporting day, that keep separate rankings apart.
     """
     recent = F.col("activity_date") >= F.date_sub(F.lit(as_of), window_days)
-    per_repo = fact.groupBy("repo_id").agg(
+    per_repo = fact.groupBy(*groups, "repo_id").agg(
         F.sum(F.when(recent, F.col("commits_count"))).alias("recent_commits"),
         F.sum(F.when(recent, F.col("prs_merged"))).alias("recent_merged_prs"),
         F.sum(F.when(recent, F.col("unique_committers"))).alias("recent_contributors"),
@@ -93,14 +98,16 @@ def repository_metrics(
         F.sum("prs_merged").alias("merged_prs"),
     )
     joined = dim_repo.select(
+        *groups,
         "repo_id",
         F.col("stars_count").alias("stargazers_count"),
         "forks_count",
         "watchers_count",
-    ).join(per_repo, "repo_id", "left")
+    ).join(per_repo, [*groups, "repo_id"], "left")
     total = F.coalesce(F.col("total_prs"), F.lit(0)).cast("long")
     merged = F.coalesce(F.col("merged_prs"), F.lit(0)).cast("long")
     return joined.select(
+        *groups,
         "repo_id",
         F.col("stargazers_count").cast("int").alias("stargazers_count"),
         F.col("forks_count").cast("int").alias("forks_count"),
@@ -132,7 +139,7 @@ def bucket_of(position: Column, n: Column, buckets: int = BUCKETS) -> Column:
 
 
 def _distributed_ranks(
-    metrics: DataFrame, orderings: Mapping[str, Ordering], partitions: int
+    metrics: DataFrame, orderings: Mapping[str, Ordering], partitions: int, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Exact ten-bucket splits without an unpartitioned window.
 
@@ -158,10 +165,11 @@ def _distributed_ranks(
                 F.coalesce(signed, F.lit(0.0)).alias("sort_value"),
             )
         )
-    long = metrics.select("repo_id", F.explode(F.array(*stacked_rows)).alias("k")).select(
-        "repo_id", "k.metric", "k.null_flag", "k.sort_value"
+    long = metrics.select(*groups, "repo_id", F.explode(F.array(*stacked_rows)).alias("k")).select(
+        *groups, "repo_id", "k.metric", "k.null_flag", "k.sort_value"
     )
-    keys = ["metric", "null_flag", "sort_value", "repo_id"]
+    metric = [*groups, "metric"]
+    keys = [*metric, "null_flag", "sort_value", "repo_id"]
     tagged = (
         long.repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
@@ -174,41 +182,46 @@ def _distributed_ranks(
     )
     # Rows are sorted by metric first, so one metric's rows in a partition
     # are contiguous, starting at that metric's smallest local position.
-    counts = tagged.groupBy("metric", "pid").agg(
+    counts = tagged.groupBy(*metric, "pid").agg(
         F.count(F.lit(1)).alias("cnt"), F.min("local_pos").alias("first_pos")
     )
-    before = Window.partitionBy("metric").orderBy("pid").rowsBetween(
+    before = Window.partitionBy(*metric).orderBy("pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    whole = Window.partitionBy("metric")
+    whole = Window.partitionBy(*metric)
     offsets = counts.select(
-        "metric",
+        *metric,
         "pid",
         "first_pos",
         F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"),
         F.sum("cnt").over(whole).alias("n"),
     )
-    # One row per (metric, partition): bounded by 7 x partitions.
-    positioned = tagged.join(F.broadcast(offsets), ["metric", "pid"]).select(
+    # One row per metric in a partition: the ranges are sorted by metric, so there
+    # are at most as many as partitions and metrics together.
+    positioned = tagged.join(F.broadcast(offsets), [*metric, "pid"]).select(
+        *groups,
         "repo_id",
         "metric",
         bucket_of(
             F.col("offset") + F.col("local_pos") - F.col("first_pos") + 1, F.col("n")
         ).alias("bucket"),
     )
-    return positioned.groupBy("repo_id").agg(
+    return positioned.groupBy(*groups, "repo_id").agg(
         *[F.max(F.when(F.col("metric") == i, F.col("bucket"))).alias(n) for i, n in enumerate(names)]
     )
 
 
 def decile_ranks(
-    metrics: DataFrame, polarity: str = "descending", partitions: int | None = None
+    metrics: DataFrame,
+    polarity: str = "descending",
+    partitions: int | None = None,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Seven independent ten-bucket ranks per repository, ties by ``repo_id``."""
+    """Seven independent ten-bucket ranks per repository, ties by ``repo_id``, within each of ``groups``."""
     spark = metrics.sparkSession
     checkpoint_root(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return _distributed_ranks(metrics, POLARITIES[polarity], partitions)
+    return _distributed_ranks(metrics, POLARITIES[polarity], partitions, groups)
 
 
 def _component_sums() -> dict[str, Column]:
@@ -227,11 +240,12 @@ POINT_WEIGHTS = {"P": 4, "A": 9, "R": 18, "C": 12}
 POINT_DIVISOR = 6
 
 
-def weighted_scores(ranks: DataFrame, with_points: bool = False) -> DataFrame:
+def weighted_scores(ranks: DataFrame, with_points: bool = False, groups: Sequence[str] = ()) -> DataFrame:
     """Four component scores and the weighted total per repository."""
     s = _component_sums()
     points = sum((F.lit(w) * s[k] for k, w in POINT_WEIGHTS.items()), F.lit(0))
     cols = [
+        *[F.col(c) for c in groups],
         F.col("repo_id"),
         (s["P"].cast("double") * 100 / 30).alias("score_popularity"),
         (s["A"].cast("double") * 100 / 20).alias("score_activity"),
@@ -244,7 +258,7 @@ def weighted_scores(ranks: DataFrame, with_points: bool = False) -> DataFrame:
     return ranks.select(*cols)
 
 
-def rank_scores(scores: DataFrame) -> DataFrame:
+def rank_scores(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``repo_rank`` = 1 + repositories with strictly more points.
 
     Ties share a rank and leave gaps.  The counts per point value (a few
@@ -253,12 +267,12 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     """
     checkpoint_root(scores.sparkSession)
     scores = scores.checkpoint(eager=True)
-    per_value = scores.groupBy("points").agg(F.count(F.lit(1)).alias("cnt"))
-    higher = Window.orderBy(F.col("points").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_value = scores.groupBy(*groups, "points").agg(F.count(F.lit(1)).alias("cnt"))
+    higher = Window.partitionBy(*groups).orderBy(F.col("points").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_value.select(
-        "points", (F.coalesce(F.sum("cnt").over(higher), F.lit(0)) + 1).cast("long").alias("repo_rank")
+        *groups, "points", (F.coalesce(F.sum("cnt").over(higher), F.lit(0)) + 1).cast("long").alias("repo_rank")
     )
-    return scores.join(F.broadcast(ranks), "points")
+    return scores.join(F.broadcast(ranks), [*groups, "points"])
 
 
 SCORE_COLUMNS = (

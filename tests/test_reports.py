@@ -103,3 +103,22 @@ def test_rows_without_a_key_are_no_activity(spark):
     pulls = spark.createDataFrame([(None, "eve", jan(6))], "pr_number long, user_login string, created_at timestamp_ntz")
     found = reports.contributor_retention(commits, pulls).collect()
     assert [tuple(row) for row in found] == [(dt.date(2026, 1, 1), 0, 1, 1, 1.0)]
+
+
+def test_repository_profiles(spark):
+    repositories = spark.createDataFrame(
+        [(name, "text", "Go", 5) for name in ("a/b", "c/d", "e/f")], "repo_id string, description string, language string, stars_count int"
+    )
+    ranks = spark.createDataFrame([("a/b", 50.0, 1), ("c/d", 40.0, 2)], "repo_id string, score_global double, repo_rank long")
+    backlog = spark.createDataFrame(
+        [("a/b", "issue", 3), ("a/b", "pull_request", 1)], "repo_full_name string, kind string, open_items long"
+    )
+    weeks = dt.date(2025, 12, 29), dt.date(2026, 1, 12)
+    found = reports.repository_profiles(repositories, ranks, commits(spark), backlog, *weeks).collect()
+    page = {row.repo_id: row for row in found}
+    assert page.keys() == {"a/b", "c/d"}
+    assert [tuple(a) for a in page["a/b"].top_authors] == [("ann", 2), ("dee", 2), ("bob", 1), ("cid", 1)]
+    assert [tuple(w) for w in page["a/b"].weekly_commits] == [(weeks[0], 3), (dt.date(2026, 1, 5), 0), (weeks[1], 0)]
+    assert (page["a/b"].open_issues, page["a/b"].open_pull_requests) == (3, 1)
+    assert [tuple(a) for a in page["c/d"].top_authors] == [("ann", 1)]  # by a commit without a date
+    assert (page["c/d"].open_issues, [w.commits for w in page["c/d"].weekly_commits]) == (0, [0, 0, 0])
