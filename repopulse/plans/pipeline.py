@@ -128,7 +128,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) -> D
     earlier = [n for n, run in landed["raw_repositories"].file_runs() if run < today]
     store.replace(
         "snap_repositories",
-        history.backfill_versions(landed["raw_repositories"].files_rows(earlier)),
+        history.opened_versions(landed["raw_repositories"].files_rows(earlier)),
     )
 
     report = []
@@ -150,11 +150,12 @@ def daily_refresh(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) -> D
     for name in warehouse.GOLD_TABLES:
         report.append(("gold", name, "rebuilt", gold[name].count()))
     # Snapshot: the day's repository files against the stored versions.
-    snap = store.read("snap_repositories")
-    for n, run in landed["raw_repositories"].file_runs():
-        if run == today:
-            snap = store.replace("snap_repositories", history.apply_snapshot(snap, landed["raw_repositories"].file(n)))
-    report.append(("snapshot", "snap_repositories", "versions", snap.count()))
+    todays = [n for n, run in landed["raw_repositories"].file_runs() if run == today]
+    opened = history.opened_versions(
+        landed["raw_repositories"].files_rows(todays), store.read_before("snap_repositories", today)
+    )
+    store.append("snap_repositories", opened, today)
+    report.append(("snapshot", "snap_repositories", "versions", store.state("snap_repositories").row_count))
     steps = spark.createDataFrame(report, "step string, table_name string, detail string, row_count bigint")
     tests = quality.quality_report({**bronze, **silver, **gold}).select(
         F.lit("test").alias("step"), "table_name", F.col("check_name").alias("detail"),

@@ -51,7 +51,7 @@ def test_high_water_merge_drops_late_and_tied_rows(spark, tmp_path):
     assert merge.mark == d(5, 1)
 
 
-def test_history_day_by_day_equals_backfill(spark):
+def test_history_day_by_day_equals_backfill(spark, tmp_path):
     schema = "full_name string, updated_at timestamp_ntz, stargazers_count bigint, source_file string"
     rows = [
         ("a/x", t(1), 1, "raw/raw_repositories_history.csv"),
@@ -65,10 +65,12 @@ def test_history_day_by_day_equals_backfill(spark):
     raw = spark.createDataFrame(rows, schema)
     values = ("updated_at", "stargazers_count")
     backfill = sorted(tuple(r) for r in history.backfill_versions(raw, values).collect())
-    state = None
-    for f in [r[3] for r in rows if r[3].endswith("history.csv")] + sorted({r[3] for r in rows if "2026" in r[3]}):
-        state = history.apply_snapshot(state, raw.where(raw.source_file == f), values).checkpoint()
-    daily = sorted(tuple(r) for r in state.select(*history.VERSION_COLUMNS[:4], *values).collect())
+    store = TableStore(spark, str(tmp_path))
+    files = [r[3] for r in rows if r[3].endswith("history.csv")] + sorted({r[3] for r in rows if "2026" in r[3]})
+    for run, f in enumerate(files):
+        opened = history.opened_versions(raw.where(raw.source_file == f), store.read_before("versions", run), values)
+        assert store.append("versions", opened, run) == [1, 0, 2, 1][run]  # only what changed is written
+    daily = sorted(tuple(r) for r in history.with_ends(store.read("versions")).collect())
     assert backfill == daily
     assert [(r[0], r[1], r[5]) for r in backfill] == [("a/x", 1, 1), ("a/x", 2, 3), ("b/y", 1, 5), ("b/y", 2, 7)]
 
