@@ -19,6 +19,8 @@ shows which fingerprints are that frequent.  Their strings are first compared wi
 each batch of texts, and only the earliest of each string goes on, routed by its own
 hash.  The sample decides the route alone, never the result.
 
+Texts and stretches are shuffled compressed.
+
 Equal texts take part once, as the document with the smallest id; the others go
 whole if they have ``LENGTH`` bytes.
 
@@ -54,6 +56,8 @@ DEALT = "part int, text_keys binary, prints binary"
 STRETCHES = pa.schema([
     ("print", pa.int64()), ("text_key", pa.int64()), ("id_key", pa.int64()), ("place", pa.int64()), ("data", pa.binary()),
 ])
+# The stretches of one batch of texts for one task.
+PACKED = "part int, packed binary"
 REPORT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 )
@@ -65,7 +69,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, data, starts, ends in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc_id, text, starts, ends in zip(*(column.to_pylist() for column in batch.columns)):
+                data = _expanded(text)
                 kept, spans = cut(data, starts or [], ends or [])
                 digest = hashlib.sha256(kept).hexdigest()
                 rows.append((doc_id, len(data), len(data) - len(kept), spans, digest))
@@ -77,11 +82,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 + [("kept_sha256", pa.string())]
             ))
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *_keys(id_col, text_col))
-    # Only the text and its keys, so that one shuffle of the texts serves both joins.
     doc_id = F.when(F.col("id_key") < NO_ID, F.col("id_key"))
-    return _with_spans(rows.select("text_key", "id_key", "text"), F.col("text")).select(
-        doc_id.alias("doc_id"), _data(F.col("text")).alias("data"), "starts", "ends"
+    return _with_spans(docs.select(id_col, text_col), id_col, text_col).select(
+        doc_id.alias("doc_id"), F.col("doc")[text_col].alias("text"), "starts", "ends"
     ).mapInArrow(report, REPORT)
 
 
@@ -91,18 +94,18 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Characters that a cut divides are dropped.
     """
 
-    @F.pandas_udf("string")
-    def without(text, starts, ends):
-        return text.combine(
-            starts.combine(ends, lambda a, b: (a, b)),
-            lambda value, span: cut(value.encode("utf-8"), *span)[0].decode("utf-8", "ignore"),
-        )
-
-    text = F.when(F.col("starts").isNull(), F.col("doc")[text_col]).otherwise(
-        without(F.coalesce(F.col("doc")[text_col], F.lit("")), F.coalesce("starts", F.array()), F.coalesce("ends", F.array()))
-    )
-    packed = docs.select(F.struct("*").alias("doc"), *_keys(id_col, text_col))
-    return _with_spans(packed, F.col("doc")[text_col]).select(
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        left = []
+        for text, *span in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
+            data = None if text is None else _expanded(text)
+            if data and span[0]:
+                data = cut(data, *span)[0].decode("utf-8", "ignore").encode("utf-8")
+            left.append(data)
+        return pa.array(left, pa.binary()).cast(pa.string(), safe=False)
+
+    text = without(F.col("doc")[text_col], F.col("starts"), F.col("ends"))
+    return _with_spans(docs, id_col, text_col).select(
         *[text.alias(name) if name == text_col else F.col("doc")[name].alias(name) for name in docs.columns]
     )
 
@@ -129,29 +132,47 @@ def _keys(id_col: str, text_col: str) -> list[Column]:
     ]
 
 
-def _with_spans(rows: DataFrame, text: Column) -> DataFrame:
-    """``rows`` with the ``starts`` and ``ends`` of what is to be cut from their ``text``, or nulls."""
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartition(n, "text_key", "id_key")
-    texts = rows.select("text_key", "id_key", _data(text).alias("data")).where(F.octet_length("data") >= LENGTH)
+def _compressed(data: bytes | pa.Buffer) -> bytes:
+    """``data`` after its length, which decompression needs."""
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _expanded(data: bytes | None) -> bytes:
+    return pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True) if data else b""
+
+
+def _with_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` as structs ``doc`` with their text compressed, their keys, and the ``starts`` and
+    ``ends`` of what is to be cut from the text, or nulls."""
+
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        return pa.array([_compressed(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary())
+
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = [compressed(name).alias(name) if name == text_col else F.col(name) for name in docs.columns]
+    # Both joins take whole documents, so that one shuffle of them serves both.
+    spread = docs.select(*_keys(id_col, text_col), F.struct(*columns).alias("doc")).repartition(n, "text_key", "id_key")
+    rows = docs.select(*_keys(id_col, text_col), _data(F.col(text_col)).alias("data"))
+    texts = rows.where(F.octet_length("data") >= LENGTH)
     firsts = texts.groupBy("text_key").agg(F.min("id_key").alias("id_key"))
-    frequent = _frequent(texts.select("text_key", "data"), SHARES * rows.count() // n)
+    frequent = _frequent(texts.select("text_key", "data"), SHARES * docs.count() // n)
     shared = (
         texts.select("text_key", "data").mapInArrow(_fingerprints(n, frequent), DEALT)
-        .repartition(n, "part").mapInArrow(_shared(n, frequent), DEALT)
-        .repartition(n, "part").mapInArrow(_by_text, "text_key bigint, prints binary")
+        .repartitionById(n, "part").mapInArrow(_shared(n, frequent), DEALT)
+        .repartitionById(n, "part").mapInArrow(_by_text, "text_key bigint, prints binary")
         .join(firsts, "text_key")
     )
     # Copies have other ids than the first, so a text with many copies is no hot key.
     stretches = (
         spread.join(shared, ["text_key", "id_key"]).dropDuplicates(["text_key", "id_key"])
-        .select("text_key", "id_key", "prints", _data(text).alias("data"))
+        .select("text_key", "id_key", "prints", "doc")
     )
+    cut_out = _stretches(n, frequent)
     spans = (
-        stretches.mapInArrow(
-            _stretches(n, frequent), "print bigint, text_key bigint, id_key bigint, place bigint, data binary"
-        )
-        .repartition(n, "print").mapInArrow(_repeats, "text_key bigint, id_key bigint, start int, end int")
+        stretches.mapInArrow(lambda batches: _packed(n, cut_out(_texts(text_col, batches))), PACKED)
+        .repartitionById(n, "part")
+        .mapInArrow(lambda batches: _repeats(_unpacked(batches)), "text_key bigint, id_key bigint, start int, end int")
         .groupBy("text_key", "id_key")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     )
@@ -354,6 +375,36 @@ def _stretches(n_parts: int, frequent: np.ndarray):
     return stretches
 
 
+def _texts(text_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of whole documents, expanded, with their keys and fingerprints."""
+    for batch in batches:
+        texts = batch.column("doc").field(text_col).to_pylist()
+        yield batch.select(["text_key", "id_key", "prints"]).append_column(
+            "data", pa.array(map(_expanded, texts), pa.binary())
+        )
+
+
+def _packed(n_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches by the task that compares them, compressed together."""
+    for batch in batches:
+        parts = batch.column("print").to_numpy().view(np.uint64) % np.uint64(n_parts)
+        order = np.argsort(parts, kind="stable")
+        # Only single strings are compared by what stands in ``print``.
+        prints = pc.if_else(pc.is_null(batch.column("data")), batch.column("print"), 0)
+        rows = batch.set_column(0, STRETCHES.field("print"), prints).take(pa.array(order))
+        bounds = np.searchsorted(parts[order], np.arange(n_parts + 1))
+        packed = {part: _compressed(rows.slice(a, b - a).serialize()) for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(packed.keys(), pa.int32()), pa.array(packed.values(), pa.binary())], names=["part", "packed"]
+        )
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch.column("packed"):
+            yield pa.ipc.read_record_batch(pa.py_buffer(_expanded(packed.as_py())), STRETCHES)
+
+
 def _single_strings(
     hashes: np.ndarray, rows: np.ndarray, at: np.ndarray, text_keys: np.ndarray, id_keys: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
