@@ -12,20 +12,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``.  Each round takes the smallest label
     among a node's neighbours and then the label of that label, so long chains
     shorten by half.  Rounds are checkpointed, so a lost executor repeats one.
+    All joins merge sorted rows: broadcast tables of every round would pile up in the
+    driver's memory.
     """
     both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("nearest"))
     labels = labels.select("node", F.least("node", "nearest").alias("label")).checkpoint()
     while True:
         nearest = (
-            both.join(labels, both["b"] == labels["node"])
+            both.join(labels.hint("merge"), both["b"] == labels["node"])
             .groupBy("a").agg(F.min("label").alias("nearest"))
         )
-        closer = labels.join(nearest, labels["node"] == nearest["a"]).select(
+        closer = labels.join(nearest.hint("merge"), labels["node"] == nearest["a"]).select(
             "node", F.col("label").alias("before"), F.least("label", "nearest").alias("via")
         )
         jump = labels.select(F.col("node").alias("via"), "label")
-        moved = closer.join(jump, "via").select("node", "before", F.least("via", "label").alias("label"))
+        moved = closer.join(jump.hint("merge"), "via").select("node", "before", F.least("via", "label").alias("label"))
         moved = moved.checkpoint()
         labels = moved.select("node", "label")
         if moved.where("label < before").isEmpty():

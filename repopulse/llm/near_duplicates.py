@@ -12,6 +12,7 @@ grow beyond 65,536 of them, however large the corpus.  Pairs that meet are
 verified bit by bit.
 
 Equal fingerprints are one entry of the index, so copies are never paired.
+Tables grow with the corpus, so joins merge sorted rows and never broadcast one.
 
 Odd input: a null or wordless text has the fingerprint zero and is linked like
 any other; a text of one or two words is one shingle; rows that repeat a
@@ -46,8 +47,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     marked, groups = _grouped(docs, id_col, text_col)
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(ids, "fingerprint").select(
+    ids = groups.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(ids.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -58,14 +59,14 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     row_key = F.struct("known_id", "digest")
     chosen = (
         marked.groupBy("fingerprint").agg(F.min(row_key).alias("row"))
-        .join(groups, "fingerprint")
+        .join(groups.hint("merge"), "fingerprint")
         .groupBy("component").agg(F.min("row").alias("row"))
         .select("row.*")
     )
     keyed = docs.select(
         F.struct("*").alias("doc"), _known(F.col(id_col)).alias("known_id"), _digest(F.col(text_col)).alias("digest")
     )
-    kept = keyed.join(chosen, ["known_id", "digest"], "left_semi").dropDuplicates(["known_id", "digest"])
+    kept = keyed.join(chosen.hint("merge"), ["known_id", "digest"], "left_semi").dropDuplicates(["known_id", "digest"])
     return kept.select("doc.*")
 
 
@@ -80,7 +81,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Da
 
     entries = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     linked = connected_components(_links(entries.select("fingerprint")))
-    groups = entries.join(linked, entries["fingerprint"] == linked["node"], "left").select(
+    groups = entries.join(linked.hint("merge"), entries["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("component")
     )
     return marked, groups
@@ -100,7 +101,7 @@ def _links(entries: DataFrame) -> DataFrame:
         "fingerprint",
     )
     pairs = index.select("positions", "bytes", F.col("fingerprint").alias("a")).join(
-        index.select("positions", "bytes", F.col("fingerprint").alias("b")), ["positions", "bytes"]
+        index.select("positions", "bytes", F.col("fingerprint").alias("b")).hint("merge"), ["positions", "bytes"]
     )
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return pairs.where((F.col("a") < F.col("b")) & (differing <= MOST_BITS)).select("a", "b")

@@ -334,6 +334,15 @@ def test_near_duplicate_groups_equal_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_no_table_of_fingerprints_is_gathered_by_the_driver(spark, odd_docs):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast table is too large
+    try:
+        assert near_duplicates.near_duplicate_groups(odd_docs).count() == odd_docs.count()
+        assert near_duplicates.keep_one_of_each(odd_docs).count() == 8
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_one_row_stays_of_each_group(odd_docs):
     kept = near_duplicates.keep_one_of_each(odd_docs.union(odd_docs))
     assert kept.columns == odd_docs.columns
