@@ -387,3 +387,21 @@ def test_a_passage_in_every_text_meets_in_no_single_task(spark):
     batch = pa.RecordBatch.from_pylist([{"text_key": i, "id_key": i, "prints": b"", "data": data} for i, data in rows])
     sent = pa.Table.from_batches(repeated_passages._stretches(8, frequent)(iter([batch])))
     assert max(collections.Counter(sent["print"].to_pylist()).values()) < 10
+
+
+def test_stretches_travel_compressed_and_come_back_whole():
+    words = np.random.default_rng(7).choice([f"word{i}" for i in range(300)], (40, 200))
+    rows = [
+        {"text_key": i * 7919, "id_key": i, "prints": b"", "data": " ".join(line).encode()} for i, line in enumerate(words)
+    ]
+    prints = np.concatenate([repeated_passages._prints(np.frombuffer(row["data"], np.uint8)) for row in rows])
+    none = np.zeros(0, np.uint64)
+    part, rest = repeated_passages._places(np.unique(prints), np.zeros(1, np.int64), 4, none)
+    shared = (rest.astype(np.uint64) | part.astype(np.uint64) << np.uint64(32)).tobytes()
+    batch = pa.RecordBatch.from_pylist([row | {"prints": shared} for row in rows])
+    sent = pa.Table.from_batches(repeated_passages._stretches(4, none)(iter([batch])))
+    packed = list(repeated_passages._packed(4, iter(sent.to_batches())))
+    assert sum(b.nbytes for b in packed) < sent.nbytes / 2
+    columns = ["text_key", "id_key", "place", "data"]
+    back = pa.Table.from_batches(repeated_passages._unpacked(iter(packed))).select(columns)
+    assert sorted(map(str, back.to_pylist())) == sorted(map(str, sent.select(columns).to_pylist()))
