@@ -6,7 +6,7 @@ with a smaller id.  Matching is exact, on UTF-8 bytes, and never crosses documen
 Comparing all strings of a corpus would shuffle many times its size, so strings
 are routed by a fingerprint: the smallest hash of the ``GRAM``-byte grams inside
 them.  Equal strings have equal fingerprints, and neighbouring strings mostly share
-theirs, which leaves about one fingerprint for eighteen bytes.
+theirs, which leaves about one fingerprint for fourteen bytes.
 
 1. Tasks gather the fingerprints by value and report those that several texts hold.
 2. Each text cuts out its stretches with a shared fingerprint.
@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24  # shorter ones are shared by ever more texts that have no string in common
 # A fingerprint is frequent if more texts have it than this many tasks' share of all texts.
 # Its stretches would then make up a good part of the task that compares them.
 SHARES = 10
@@ -69,7 +69,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, starts, ends in zip(*(column.to_pylist() for column in batch.columns)):
+            texts = batch.column("doc").field(text_col)
+            columns = (batch.column("doc_id"), texts, batch.column("starts"), batch.column("ends"))
+            for doc_id, text, starts, ends in zip(*(column.to_pylist() for column in columns)):
                 data = _expanded(text)
                 kept, spans = cut(data, starts or [], ends or [])
                 digest = hashlib.sha256(kept).hexdigest()
@@ -84,7 +86,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     doc_id = F.when(F.col("id_key") < NO_ID, F.col("id_key"))
     return _with_spans(docs.select(id_col, text_col), id_col, text_col).select(
-        doc_id.alias("doc_id"), F.col("doc")[text_col].alias("text"), "starts", "ends"
+        doc_id.alias("doc_id"), "doc", "starts", "ends"
     ).mapInArrow(report, REPORT)
 
 
@@ -95,16 +97,16 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
 
     @F.arrow_udf("string")
-    def without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    def without(documents: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         left = []
-        for text, *span in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
+        for text, *span in zip(documents.field(text_col).to_pylist(), starts.to_pylist(), ends.to_pylist()):
             data = None if text is None else _expanded(text)
             if data and span[0]:
                 data = cut(data, *span)[0].decode("utf-8", "ignore").encode("utf-8")
             left.append(data)
         return pa.array(left, pa.binary()).cast(pa.string(), safe=False)
 
-    text = without(F.col("doc")[text_col], F.col("starts"), F.col("ends"))
+    text = without(F.col("doc"), F.col("starts"), F.col("ends"))
     return _with_spans(docs, id_col, text_col).select(
         *[text.alias(name) if name == text_col else F.col("doc")[name].alias(name) for name in docs.columns]
     )
@@ -143,7 +145,10 @@ def _expanded(data: bytes | None) -> bytes:
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` as structs ``doc`` with their text compressed, their keys, and the ``starts`` and
-    ``ends`` of what is to be cut from the text, or nulls."""
+    ``ends`` of what is to be cut from the text, or nulls.
+
+    Pass ``doc`` on whole: taking only fields of it makes Spark shuffle the documents twice.
+    """
 
     @F.arrow_udf("binary")
     def compressed(texts: pa.Array) -> pa.Array:
@@ -316,7 +321,7 @@ def _shared(n_parts: int, frequent: np.ndarray):
             several |= _among(value[starts] & np.uint64(2**32 - 1), always)
             chosen = np.repeat(several, np.diff(np.r_[starts, len(value)]))
             owner, value = owner[chosen], value[chosen]
-            yield _dealt(owner % n_parts, owner, value, n_parts)
+            yield _dealt(owner % n_parts, owner, value.astype(np.uint32), n_parts)
 
     return shared
 
@@ -326,7 +331,7 @@ def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     owners, values = [], []
     for batch in batches:
         owners += [np.frombuffer(keys, np.int64) for keys in batch.column(1).to_pylist()]
-        values += [np.frombuffer(prints, np.uint64) for prints in batch.column(2).to_pylist()]
+        values += [np.frombuffer(prints, np.uint32) for prints in batch.column(2).to_pylist()]
     if owners:
         owner, value = _sorted_by(np.concatenate(owners), np.concatenate(values))
         starts = _runs(owner)
@@ -355,13 +360,12 @@ def _stretches(n_parts: int, frequent: np.ndarray):
                 values = _prints(np.frombuffer(data, np.uint8))
                 starts = _runs(values)
                 ends = np.r_[starts[1:], len(values)]
-                part, rest = _places(values[starts], np.array([row["text_key"]]), n_parts, frequent)
-                places = rest.astype(np.uint64) | part.astype(np.uint64) << np.uint64(32)
+                short = (values[starts] >> np.uint64(32)).astype(np.uint32)
                 often = _among(values[starts], frequent)
                 if often.any():
                     at = np.flatnonzero(np.repeat(often, ends - starts))
                     single.append((_grams(np.frombuffer(data, np.uint8), LENGTH)[at], np.full(len(at), number), at))
-                chosen = np.isin(places, np.frombuffer(row["prints"], np.uint64)) & ~often
+                chosen = np.isin(short, np.frombuffer(row["prints"], np.uint32)) & ~often
                 found = (values[starts].view(np.int64), starts, ends)
                 for value, a, b in zip(*(column[chosen].tolist() for column in found)):
                     stretch = (value, row["text_key"], row["id_key"], a, data[a : b + LENGTH - 1])

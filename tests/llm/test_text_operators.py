@@ -405,3 +405,15 @@ def test_stretches_travel_compressed_and_come_back_whole():
     columns = ["text_key", "id_key", "place", "data"]
     back = pa.Table.from_batches(repeated_passages._unpacked(iter(packed))).select(columns)
     assert sorted(map(str, back.to_pylist())) == sorted(map(str, sent.select(columns).to_pylist()))
+
+
+@pytest.mark.parametrize("operator", [repeated_passages.repeated_passages, repeated_passages.cut_repeated_passages])
+def test_documents_are_shuffled_once_for_both_joins(spark, operator):
+    docs = spark.createDataFrame([(i, f"text {i} " * 20, "en") for i in range(4)], "doc_id long, text string, lang string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else shuffles are only shared while the query runs
+    try:
+        plan = operator(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    whole = [line for line in plan.splitlines() if "Exchange hashpartitioning(text_key" in line and "REPARTITION_BY_NUM" in line]
+    assert len([line for line in whole if "ReusedExchange" not in line]) == 1
