@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions import file_order
+from repopulse.operators.loading import likely_matches
 from repopulse.operators.staging import MISSING_AUTHOR, pull_request_close_hours
 from repopulse.sources.store import RUN_COLUMN, TableStore
 
@@ -71,12 +72,9 @@ def _replacements(store: TableStore, landed: DataFrame, run: int) -> DataFrame:
     row = lambda name, sign: F.struct(*[F.col(f"{name}.{c}").alias(c) for c in COUNTED], F.lit(sign).alias("sign"))
     if not store.exists(ITEMS):
         return new.select(*ITEM, F.inline(F.array(row("new", 1))))
-    stored = store.runs(ITEMS).where((F.col(RUN_COLUMN) < run) & (F.col("sign") > 0)).alias("stored")
+    stored = store.runs(ITEMS).where((F.col(RUN_COLUMN) < run) & (F.col("sign") > 0))
     same_item = lambda left, right: [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in ITEM]
-    old = (
-        stored.join(new.alias("landed"), same_item("stored", "landed"), "left_semi")
-        .groupBy(*ITEM).agg(F.max_by(F.struct(*COUNTED), RUN_COLUMN).alias("old"))
-    )
+    old = likely_matches(stored, new, ITEM).groupBy(*ITEM).agg(F.max_by(F.struct(*COUNTED), RUN_COLUMN).alias("old"))
     changed = new.alias("landed").join(old.alias("before"), same_item("landed", "before"), "left").where(
         ~F.col("new").eqNullSafe(F.col("old"))
     )
@@ -87,8 +85,7 @@ def _replacements(store: TableStore, landed: DataFrame, run: int) -> DataFrame:
 def _changed_facts(items: DataFrame, run: int) -> DataFrame:
     """The facts of the days that ``run`` touched, where they differ from those before it."""
     dated = items.where("activity_date IS NOT NULL")
-    touched = dated.where(F.col(RUN_COLUMN) == run).select(*DAY).distinct().alias("touched")
-    same_day = [F.col(f"item.{c}").eqNullSafe(F.col(f"touched.{c}")) for c in DAY]
+    touched = dated.where(F.col(RUN_COLUMN) == run)
     before = F.when(F.col(RUN_COLUMN) < run, F.col("sign")).otherwise(0)
     sums = {}
     for when, sign in (("old", before), ("new", F.col("sign"))):
@@ -97,7 +94,7 @@ def _changed_facts(items: DataFrame, run: int) -> DataFrame:
         sums[f"{when}_hours"] = F.sum(F.coalesce(F.col("close_hours") * sign, F.lit(0)))
         sums[f"{when}_closed"] = F.sum(F.when(F.col("close_hours").isNotNull(), sign).otherwise(0))
     by_committer = (
-        dated.alias("item").join(touched, same_day, "left_semi")
+        likely_matches(dated, touched, DAY)  # other days come out the same as before
         .groupBy(*DAY, "kind", "committer").agg(*[total.alias(name) for name, total in sums.items()])
     )
     is_commit = F.col("kind") == "commit"

@@ -29,6 +29,13 @@ def test_append_new_keeps_stored_rows_and_null_keys(spark):
     assert [tuple(r) for r in again.collect()] == [(None, 2)]
 
 
+def test_likely_matches_keeps_all_matches_and_little_else(spark):
+    stored = spark.range(20_000).selectExpr("nullif(id, 7) AS n", "'x' AS repo")
+    run = spark.createDataFrame([(5, "x"), (19_999, "x"), (None, "x"), (5, "y")], "n int, repo string")
+    kept = [row.n for row in loading.likely_matches(stored, run, ["n", "repo"]).collect()]
+    assert {5, 19_999, None} <= set(kept) and len(kept) < 20
+
+
 def test_upsert_replaces_by_composite_key(spark):
     schema = "repo string, n long, state string"
     stored = spark.createDataFrame([("x/a", 1, "open"), ("x/a", 2, "open"), ("x/b", 1, "open"), ("x/a", None, "open")], schema)
