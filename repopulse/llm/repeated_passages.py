@@ -48,6 +48,9 @@ SHARES = 10
 FREQUENT = 20  # texts of the sample that must have it
 NO_ID = 2**63 - 1  # stands for a null id
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# What a task holds expanded at once; the hashes of all strings in it take several times as much.
+TEXT_BYTES = 2**25
+STRETCH_BYTES = 2**21
 
 # Fingerprints and the texts they belong to, packed by the task that gets them.
 DEALT = "part int, text_keys binary, prints binary"
@@ -352,40 +355,48 @@ def _stretches(n_parts: int, frequent: np.ndarray):
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[] for _ in STRETCHES]
+            found: list[tuple[np.ndarray, ...]] = []
             single: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-            rows = batch.to_pylist()
-            for number, row in enumerate(rows):
-                data = row["data"]
-                values = _prints(np.frombuffer(data, np.uint8))
+            keys = [batch.column(name).to_numpy() for name in ("text_key", "id_key")]
+            for number, (text, prints) in enumerate(zip(batch.column("data"), batch.column("prints"))):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                values = _prints(data)
                 starts = _runs(values)
                 ends = np.r_[starts[1:], len(values)]
                 short = (values[starts] >> np.uint64(32)).astype(np.uint32)
                 often = _among(values[starts], frequent)
                 if often.any():
                     at = np.flatnonzero(np.repeat(often, ends - starts))
-                    single.append((_grams(np.frombuffer(data, np.uint8), LENGTH)[at], np.full(len(at), number), at))
-                chosen = np.isin(short, np.frombuffer(row["prints"], np.uint32)) & ~often
-                found = (values[starts].view(np.int64), starts, ends)
-                for value, a, b in zip(*(column[chosen].tolist() for column in found)):
-                    stretch = (value, row["text_key"], row["id_key"], a, data[a : b + LENGTH - 1])
-                    for column, item in zip(columns, stretch):
-                        column.append(item)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STRETCHES)], schema=STRETCHES)
+                    single.append((_grams(data, LENGTH)[at], np.full(len(at), number), at))
+                chosen = np.isin(short, np.frombuffer(prints.as_buffer(), np.uint32)) & ~often
+                begins, sizes = starts[chosen], (ends - starts)[chosen] + LENGTH - 1
+                shift = begins - (np.cumsum(sizes) - sizes)  # from a byte's place among the stretches to that in the text
+                pieces = data[np.arange(sizes.sum()) + np.repeat(shift, sizes)]
+                found.append((values[begins].view(np.int64), np.full(len(begins), number), begins, sizes, pieces))
+            if found:
+                value, row, begins, sizes, pieces = map(np.concatenate, zip(*found))
+                found.clear()
+                bounds = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+                data = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(pieces)])
+                columns = [pa.array(column) for column in (value, *(key[row] for key in keys), begins)]
+                yield pa.RecordBatch.from_arrays([*columns, data], schema=STRETCHES)
             if single:
-                keys = [np.array([row[name] for row in rows]) for name in ("text_key", "id_key")]
                 yield from _single_strings(*map(np.concatenate, zip(*single)), *keys)
 
     return stretches
 
 
 def _texts(text_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of whole documents, expanded, with their keys and fingerprints."""
+    """The texts of whole documents, expanded, with their keys and fingerprints, about ``TEXT_BYTES`` at a time."""
     for batch in batches:
-        texts = batch.column("doc").field(text_col).to_pylist()
-        yield batch.select(["text_key", "id_key", "prints"]).append_column(
-            "data", pa.array(map(_expanded, texts), pa.binary())
-        )
+        keys = batch.select(["text_key", "id_key", "prints"])
+        data, size, done = [], 0, 0
+        for text in batch.column("doc").field(text_col):
+            data.append(_expanded(text.as_py()))
+            size += len(data[-1])
+            if size >= TEXT_BYTES or done + len(data) == len(batch):
+                yield keys.slice(done, len(data)).append_column("data", pa.array(data, pa.binary()))
+                data, size, done = [], 0, done + len(data)
 
 
 def _packed(n_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -393,8 +404,8 @@ def _packed(n_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     for batch in batches:
         parts = batch.column("print").to_numpy().view(np.uint64) % np.uint64(n_parts)
         order = np.argsort(parts, kind="stable")
-        # Only single strings are compared by what stands in ``print``.
-        prints = pc.if_else(pc.is_null(batch.column("data")), batch.column("print"), 0)
+        # Only single strings are compared by what stands in ``print``; of others, ``_shares`` needs a byte.
+        prints = pc.if_else(pc.is_null(batch.column("data")), batch.column("print"), pc.bit_wise_and(batch.column("print"), 255 << 24))
         rows = batch.set_column(0, STRETCHES.field("print"), prints).take(pa.array(order))
         bounds = np.searchsorted(parts[order], np.arange(n_parts + 1))
         packed = {part: _compressed(rows.slice(a, b - a).serialize()) for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b}
@@ -458,30 +469,33 @@ def _strings(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of the strings that a document with a smaller id has as well."""
     received: list[pa.RecordBatch] = []
-    strings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    n_rows = 0
     for batch in batches:
         place = batch.column("place").to_numpy()
         known = pa.array(place >> 32 > 0)
         repeats = batch.filter(known)
         ends = repeats.column("place").to_numpy()
         yield _spans(repeats.column("text_key"), repeats.column("id_key"), ends & 2**32 - 1, ends >> 32)
-        rows = batch.filter(pc.invert(known))
+        received.append(batch.filter(pc.invert(known)))
+    for rows in _shares(received):
+        text_key, id_key, start = (rows.column(name).to_numpy() for name in ("text_key", "id_key", "place"))
         value, row, offset = _strings(rows)
-        strings.append((value, (row + n_rows).astype(np.int32), offset.astype(np.int32)))
-        received.append(rows.select(["text_key", "id_key", "place"]))  # without the bytes
-        n_rows += len(rows)
-    if not n_rows:
-        return
-    text_key, id_key, start = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
-    value, row, offset = map(np.concatenate, zip(*strings))
-    strings.clear()
-    repeated = _have_earlier(value, id_key[row])
-    if repeated.any():
-        owner, begin, last = _neighbours(row[repeated], offset[repeated])
-        yield _spans(
-            pa.array(text_key[owner]), pa.array(id_key[owner]), start[owner] + begin, start[owner] + last + LENGTH
-        )
+        repeated = _have_earlier(value, id_key[row])
+        if repeated.any():
+            owner, begin, last = _neighbours(row[repeated], offset[repeated])
+            yield _spans(
+                pa.array(text_key[owner]), pa.array(id_key[owner]), start[owner] + begin, start[owner] + last + LENGTH
+            )
+
+
+def _shares(received: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows in shares of about ``STRETCH_BYTES``; equal strings have equal fingerprints, so they stay together."""
+    received = pa.Table.from_batches(received, STRETCHES).combine_chunks().to_batches()
+    n = 1 + sum(rows.nbytes for rows in received) // STRETCH_BYTES
+    shares = [(rows.column("print").to_numpy() >> 24 & 255) % n for rows in received]
+    for number in range(min(n, 256)):
+        chosen = [rows.filter(pa.array(share == number)) for rows, share in zip(received, shares)]
+        if any(map(len, chosen)):
+            yield pa.concat_batches(chosen)
 
 
 def _spans(text_keys: pa.Array, id_keys: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:

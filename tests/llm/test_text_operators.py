@@ -407,6 +407,37 @@ def test_stretches_travel_compressed_and_come_back_whole():
     assert sorted(map(str, back.to_pylist())) == sorted(map(str, sent.select(columns).to_pylist()))
 
 
+def test_strings_are_compared_in_shares_of_bounded_size(monkeypatch):
+    random = np.random.default_rng(11)
+    passages = [random.integers(0, 256, 300, np.uint8).tobytes() for _ in range(40)]
+    texts = [b"".join(passages[i] for i in random.integers(0, 40, 6)) for _ in range(60)]
+    prints = np.unique(np.concatenate([repeated_passages._prints(np.frombuffer(text, np.uint8)) for text in texts]))
+    shared = (prints >> np.uint64(32)).astype(np.uint32).tobytes()
+    batch = pa.RecordBatch.from_pylist(
+        [{"text_key": i * 7919, "id_key": i, "prints": shared, "data": text} for i, text in enumerate(texts)]
+    )
+    # Every other fingerprint is a frequent one, whose strings travel singly.
+    packed = list(repeated_passages._packed(1, repeated_passages._stretches(1, prints[::2])(iter([batch]))))
+    compared, strings = [], repeated_passages._strings
+
+    def counted_strings(rows):
+        found = strings(rows)
+        compared.append(len(found[0]))
+        return found
+
+    def covered():
+        spans = pa.Table.from_batches(repeated_passages._repeats(repeated_passages._unpacked(iter(packed)))).to_pylist()
+        return {(span["id_key"], at) for span in spans for at in range(span["start"], span["end"])}
+
+    monkeypatch.setattr(repeated_passages, "_strings", counted_strings)
+    whole = covered()
+    monkeypatch.setattr(repeated_passages, "STRETCH_BYTES", 20_000)
+    total = sum(compared)
+    compared.clear()
+    assert covered() == whole and len(whole) > 10_000
+    assert sum(compared) == total and max(compared) < total / 4
+
+
 @pytest.mark.parametrize("operator", [repeated_passages.repeated_passages, repeated_passages.cut_repeated_passages])
 def test_documents_are_shuffled_once_for_both_joins(spark, operator):
     docs = spark.createDataFrame([(i, f"text {i} " * 20, "en") for i in range(4)], "doc_id long, text string, lang string")
