@@ -36,6 +36,13 @@ def test_likely_matches_keeps_all_matches_and_little_else(spark):
     assert {5, 19_999, None} <= set(kept) and len(kept) < 20
 
 
+def test_likely_matches_of_a_large_run_let_few_others_pass(spark, monkeypatch):
+    monkeypatch.setattr(loading, "SHORT_HASHES", 2**10)
+    stored, run = spark.range(20_000), spark.range(19_700, 20_000)
+    kept = {row.id for row in loading.likely_matches(stored, run, ["id"]).collect()}
+    assert kept >= set(range(19_700, 20_000)) and len(kept) < 300 + 19_700 * 0.05
+
+
 def test_upsert_replaces_by_composite_key(spark):
     schema = "repo string, n long, state string"
     stored = spark.createDataFrame([("x/a", 1, "open"), ("x/a", 2, "open"), ("x/b", 1, "open"), ("x/a", None, "open")], schema)
