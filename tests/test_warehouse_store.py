@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from repopulse.operators.incremental import IncrementalMerge
@@ -114,3 +115,10 @@ def test_a_stopped_day_changes_nothing(spark, tmp_path, made_up_landing, monkeyp
     assert [(name, stored.read(name).count()) for name, state in stored.tables.items() if not name.startswith("stg_")] == [
         (name, state.row_count) for name, state in stored.tables.items() if not name.startswith("stg_")
     ]
+
+
+def test_a_large_file_has_several_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("repopulse.sources.store.ROW_GROUP_BYTES", 2**17)
+    TableStore(spark, str(tmp_path)).replace("t", spark.range(100_000).selectExpr("hex(hash(id)) AS n").coalesce(1))
+    (file,) = (tmp_path / "t").rglob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
