@@ -26,6 +26,7 @@ as toxic counts as toxic; without toxic documents only the perplexity decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repopulse.llm.packed_terms import slices
 from repopulse.session import work_dir
 
 ORDER = 5
@@ -41,7 +43,9 @@ HOLD_OUT = 5
 COMMON = 1 << 21
 # Ids that are sent to every executor at most, about 64 MB; more are joined by a shuffle.
 BROADCAST_IDS = 1 << 22
+# Bytes of text that a task counts or scores at once; larger slices have fewer distinct grams in all, but take more memory.
 SLICE = 1 << 21
+SCORED = 1 << 19
 BLOCK = 8
 STRETCH = 3
 
@@ -144,56 +148,17 @@ def score_documents(marked: DataFrame, prices: DataFrame) -> DataFrame:
     fitting = counts["seen"].to_numpy()[np.cumsum(counts["count"].to_numpy()) <= COMMON]
     least = int(fitting[-1]) if len(fitting) else 2**63 - 1
     common = prices.where(F.col("seen") >= least).select("gram", "log_p", "suspicion").toArrow()
-    shared = marked.sparkSession.sparkContext.broadcast(
-        (common["gram"].to_numpy(), *(common[name].to_numpy().astype(np.float32) for name in ("log_p", "suspicion")))
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, log_p, suspicion = shared.value
-        grams = pa.array(grams)
-        for batch in batches:
-            n = len(batch)
-            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64) + 1
-            n_blocks = np.maximum(-(-sizes // BLOCK), STRETCH)
-            first_gram, first_block = np.cumsum(sizes) - sizes, np.cumsum(n_blocks) - n_blocks
-            sums, blocks, done = np.zeros(n), np.zeros(n_blocks.sum()), 0
-            rare_grams, rare_owners, rare_blocks = [], [], []
-            for codes, owners in _grams(batch.column("text")):
-                found = pc.index_in(pa.array(codes), value_set=grams).fill_null(-1).to_numpy()
-                block = (np.arange(done, done + len(codes)) - first_gram[owners]) // BLOCK
-                done += len(codes)
-                rare = found < 0
-                sums += np.bincount(owners[~rare], log_p[found[~rare]], n)
-                if len(codes):
-                    place = first_block[owners] + block
-                    low, high = place[0], place[-1] + 1
-                    blocks[low:high] += np.bincount(place[~rare] - low, suspicion[found[~rare]], high - low)
-                rare_grams.append(codes[rare])
-                rare_owners.append(owners[rare])
-                rare_blocks.append(block[rare])
-            # One row for the document itself, under a number that is no gram, then one for each rare gram.
-            rare_owners = np.concatenate([np.zeros(0, np.int64), *rare_owners])
-            rare_blocks = np.concatenate([np.zeros(0, np.int64), *rare_blocks])
-            highest, unsettled = _stretches(blocks, n_blocks, first_block[rare_owners] + rare_blocks)
-            n_rare = len(rare_owners)
-            names = ["doc_id", "lang", "held_out"]
-            columns = [pa.concat_arrays([column, pa.nulls(n_rare, column.type)]) for column in batch.select(names).columns]
-            values = [
-                batch.column("text_key").take(pa.array(np.r_[np.arange(n), rare_owners])),
-                pa.array(np.concatenate([-1 - np.arange(n), *rare_grams])),
-                pa.array(np.r_[sums, np.zeros(n_rare)]),
-                pa.array(np.r_[sizes, np.zeros(n_rare, np.int64)]),
-                pa.concat_arrays([pa.array(highest), pa.nulls(n_rare, pa.float64())]),
-                pa.concat_arrays([unsettled, pa.nulls(n_rare, unsettled.type)]),
-                pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(rare_blocks.astype(np.int32))]),
-            ]
-            names += ["text_key", "gram", "known", "size", "highest", "unsettled", "block"]
-            yield pa.RecordBatch.from_arrays([*columns, *values], names=names)
+    order = np.argsort(common["gram"].to_numpy())
+    # Sorted, and with a number at the end that is larger than any gram, so that a search always ends at a place.
+    shared = marked.sparkSession.sparkContext.broadcast((
+        np.append(common["gram"].to_numpy()[order], 2**63 - 1),
+        *(np.append(common[name].to_numpy()[order], 0).astype(np.float32) for name in ("log_p", "suspicion")),
+    ))
 
     # Texts under one id have stretches of their own, so a hash of the row tells them apart.
     text_key = F.xxhash64("doc_id", "lang", "text").alias("text_key")
     parts = marked.select("doc_id", "lang", "held_out", text_key, "text").mapInArrow(
-        score,
+        lambda batches: _score(batches, *shared.value),
         "doc_id bigint, lang string, held_out boolean, text_key bigint, gram bigint, known double, size bigint, "
         "highest double, unsettled array<float>, block int",
     )
@@ -220,6 +185,52 @@ def score_documents(marked: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def _score(
+    batches: Iterator[pa.RecordBatch], grams: np.ndarray, log_p: np.ndarray, suspicion: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """What the common ``grams`` add to each text, and a row for each of its other grams."""
+    n_before = 0
+    for batch in chain.from_iterable(slices(batch, "text", SCORED) for batch in batches):
+        n = len(batch)
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64) + 1
+        n_blocks = np.maximum(-(-sizes // BLOCK), STRETCH)
+        first_gram, first_block = np.cumsum(sizes) - sizes, np.cumsum(n_blocks) - n_blocks
+        sums, blocks, done = np.zeros(n), np.zeros(n_blocks.sum()), 0
+        rare_grams, rare_owners, rare_blocks = [], [], []
+        for codes, owners in _grams(batch.column("text"), SCORED):
+            found = np.searchsorted(grams, codes)
+            block = (np.arange(done, done + len(codes)) - first_gram[owners]) // BLOCK
+            done += len(codes)
+            rare = grams[found] != codes
+            sums += np.bincount(owners[~rare], log_p[found[~rare]], n)
+            if len(codes):
+                place = first_block[owners] + block
+                low, high = place[0], place[-1] + 1
+                blocks[low:high] += np.bincount(place[~rare] - low, suspicion[found[~rare]], high - low)
+            rare_grams.append(codes[rare])
+            rare_owners.append(owners[rare])
+            rare_blocks.append(block[rare])
+        # One row for the document itself, under a number that is no gram, then one for each rare gram.
+        rare_owners = np.concatenate([np.zeros(0, np.int64), *rare_owners])
+        rare_blocks = np.concatenate([np.zeros(0, np.int64), *rare_blocks])
+        highest, unsettled = _stretches(blocks, n_blocks, first_block[rare_owners] + rare_blocks)
+        n_rare = len(rare_owners)
+        names = ["doc_id", "lang", "held_out"]
+        columns = [pa.concat_arrays([column, pa.nulls(n_rare, column.type)]) for column in batch.select(names).columns]
+        values = [
+            batch.column("text_key").take(pa.array(np.r_[np.arange(n), rare_owners])),
+            pa.array(np.concatenate([-1 - np.arange(n_before, n_before + n), *rare_grams])),
+            pa.array(np.r_[sums, np.zeros(n_rare)]),
+            pa.array(np.r_[sizes, np.zeros(n_rare, np.int64)]),
+            pa.concat_arrays([pa.array(highest), pa.nulls(n_rare, pa.float64())]),
+            pa.concat_arrays([unsettled, pa.nulls(n_rare, unsettled.type)]),
+            pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(rare_blocks.astype(np.int32))]),
+        ]
+        names += ["text_key", "gram", "known", "size", "highest", "unsettled", "block"]
+        n_before += n
+        yield pa.RecordBatch.from_arrays([*columns, *values], names=names)
+
+
 def _stretches(blocks: np.ndarray, n_blocks: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The highest stretch without a rare gram of each text, and the sums so far of those with one.
 
@@ -286,13 +297,13 @@ def _discounts(level: DataFrame, models: list[str]) -> list[Column]:
     return discounts
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The grams of all texts, from start marks to an end mark, and the text of each, in slices."""
+def _grams(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of all texts, from start marks to an end mark, and the text of each, ``size`` at a time."""
     data = [bytes(ORDER - 1) + (text.as_py() or "").encode("utf-8") + b"\0" for text in texts]
     flat = np.frombuffer(b"".join(data), np.uint8)
     owners = np.repeat(np.arange(len(data), dtype=np.int32), [len(text) for text in data])
-    for start in range(0, len(flat) - ORDER + 1, SLICE):
-        stop = min(start + SLICE, len(flat) - ORDER + 1)
+    for start in range(0, len(flat) - ORDER + 1, size):
+        stop = min(start + size, len(flat) - ORDER + 1)
         codes = np.zeros(stop - start, np.int64)
         for offset in range(ORDER):
             codes = codes << 8 | flat[start + offset : stop + offset]
@@ -302,9 +313,9 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(slices(batch, "text", SLICE) for batch in batches):
         labels = batch.column("label").to_numpy()
-        for codes, owners in _grams(batch.column("text")):
+        for codes, owners in _grams(batch.column("text"), SLICE):
             marked, n = np.unique(codes << 2 | labels[owners], return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(marked >> 2), pa.array((marked & 3).astype(np.int32)), pa.array(n)], names=["gram", "label", "n"]

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -172,6 +173,25 @@ def test_perplexity_model_is_a_distribution_and_finds_strange_text(spark, no_doc
     assert perplexity.judge_documents(no_docs, no_docs).count() == 0
 
 
+def test_scoring_many_texts_takes_little_memory():
+    text = SENTENCE * (2000 // len(SENTENCE))
+    n = 5000
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": range(n), "lang": ["en"] * n, "held_out": pa.nulls(n, pa.bool_()), "text_key": range(n), "text": [text] * n,
+    })
+    codes = np.unique(np.concatenate([codes for codes, _ in perplexity._grams(pa.array([text]), 1000)]))
+    prices = np.append(-np.ones(len(codes), np.float32), np.float32(0))
+    tracemalloc.start()
+    try:
+        scored = [row for part in perplexity._score(iter([batch]), np.append(codes, 2**63 - 1), prices, prices)
+                  for row in zip(*(part.column(name).to_pylist() for name in ("doc_id", "gram", "known")))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored == [(i, -1 - i, -len(text) - 1.0) for i in range(n)]
+    assert peak < 5 * batch.nbytes
+
+
 def test_a_few_toxic_words_in_a_long_text_are_found(spark, monkeypatch):
     # Made-up texts; the insults are invented for the test.
     words = SENTENCE.split()
