@@ -45,15 +45,18 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model_file)
-        for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                coded = coder.encode(part.column("text").to_pylist())
-                ends = np.cumsum([0, *map(len, coded)]) // 4
-                ids = np.frombuffer(b"".join(coded), np.int32)
-                columns = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
-                if decoded:
-                    columns.append(pa.array([coder.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "pieces", "text"][: len(columns)])
+        try:
+            for batch in batches:
+                for part in slices(batch, "text", SLICE_BYTES):
+                    coded = coder.encode(part.column("text").to_pylist())
+                    ends = np.cumsum([0, *map(len, coded)]) // 4
+                    ids = np.frombuffer(b"".join(coded), np.int32)
+                    columns = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+                    if decoded:
+                        columns.append(pa.array([coder.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "pieces", "text"][: len(columns)])
+        finally:
+            coder.forget_words()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return rows.mapInArrow(encode, "doc_id bigint, pieces array<int>" + ", text string" * decoded)
@@ -88,25 +91,29 @@ class PieceCoder:
             model.id_to_piece(i): i for i in ids
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
         }
+        self.names = {piece: piece for piece in self.ids}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        self.words: dict[str, bytes] = {}
-        self.older_words: dict[str, bytes] = {}
-        self.size = 0
+        self.forget_words()
         self.apart: dict[tuple[str, str], bool] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The piece ids of each text, as 32-bit integers."""
-        marked = [MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        # Found again for each text, as the words of all texts take ten times the texts' memory.
+        marked = lambda text: MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else []
         if self.size > self.CACHE_BYTES:
             # Words still in use come back from the older ones; the others go the next time.
             self.words, self.older_words, self.size = {}, self.words, 0
-        new = set(chain.from_iterable(marked)) - self.words.keys()
+        new = set(chain.from_iterable(map(marked, texts))) - self.words.keys()
         known = new & self.older_words.keys()
         self.words.update((word, self.older_words[word]) for word in known)
         self._walk(sorted(new - known))
         self.size += sum(self.WORD_BYTES + len(word) + len(self.words[word]) for word in new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in marked]
+        return [b"".join(map(self.words.__getitem__, marked(text))) for text in texts]
+
+    def forget_words(self) -> None:
+        """Free what the words take, as Spark keeps a worker, with all its memory, for later tasks."""
+        self.words, self.older_words, self.size = {}, {}, 0
 
     def decode(self, pieces) -> str:
         data = b"".join(map(self.bytes_of.__getitem__, pieces.tolist()))
@@ -140,6 +147,7 @@ class PieceCoder:
         """Whether the model leaves two pieces apart when it sees only them."""
         if len(self.apart) > self.MOST_PAIRS:
             self.apart.clear()
+        pair = tuple(self.names.get(piece, piece) for piece in pair)  # the vocabulary's own strings, not copies
         self.apart[pair] = self.merged("".join(pair)) == [piece for piece in pair if piece]
         return self.apart[pair]
 

@@ -312,6 +312,15 @@ def test_pieces_are_those_of_the_library_and_decode_exactly(odd_docs, no_docs):
     assert pieces.encode_documents(no_docs, file).count() == 0
 
 
+def test_workers_keep_no_words_between_tasks(spark, odd_docs):
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(len(coder.words) for coder in pieces._CODERS.values())]})
+
+    pieces.encode_documents(odd_docs, vocabulary("piece_bpe_32k.model")).collect()
+    assert {row.n for row in spark.range(20).mapInArrow(held, "n long").collect()} == {0}
+
+
 def test_quality_counts_equal_brute_force(spark, odd_docs, no_docs):
     extra = spark.createDataFrame(
         [(20, "a b c a b c\nx\nx\n \nx"), (21, "r " * 300), (22, "## | $$ %% " * 30)], "doc_id long, text string"
